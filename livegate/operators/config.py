@@ -17,10 +17,11 @@ Winning before removing is what keeps a replaced row from coming back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
+from livegate.sources.topics import number_in_order
 
 CONFIG_TABLE = "customer_config"
 ALL_TABLES = "*"
@@ -402,3 +403,142 @@ def keys_of(df: DataFrame) -> DataFrame:
     """Distinct non-NULL customer keys of a keyed DataFrame."""
     return df.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
+
+
+# ------------------------------------------------------------------ history
+
+
+def _next_refresh(classified: DataFrame, table_ok: Column) -> tuple[DataFrame, DataFrame]:
+    """Ranks that find "the first effective refresh after seq s" with equi-joins only.
+
+    Returns ``epochs`` (``seq, epoch``: effective refreshes at or before each
+    non-refresh notification) and ``refreshes`` (``r_rank, r_seq``).  The refresh
+    after ``s`` is the one of rank ``epoch + 1``; for the start it is rank 1.
+    Three distributed numberings replace a global running window.
+    """
+    flagged = classified.select("seq", ((F.col("outcome") == REFRESH) & table_ok).alias("_is_refresh"))
+    ranked = number_in_order(flagged, ["seq"], "_all_rank")
+    others = number_in_order(ranked.where(~F.col("_is_refresh")), ["seq"], "_other_rank")
+    epochs = others.select("seq", (F.col("_all_rank") - F.col("_other_rank")).alias("epoch"))
+    refreshes = number_in_order(ranked.where(F.col("_is_refresh")).select("seq"), ["seq"], "r_rank").select(
+        "r_rank", F.col("seq").alias("r_seq")
+    )
+    return epochs, refreshes
+
+
+def config_history(state: DataFrame, classified: DataFrame, table: DataFrame) -> DataFrame:
+    """The entry of every customer before and after each notification that can change it.
+
+    Output: ``customer_id, seq`` and ``before_id, before_settings, after_id,
+    after_settings`` (NULL ids where there is no entry), for the start (``seq 0``)
+    and for each notification that touches the customer: its usable upserts, the
+    deletes of any row id it has held, and the first effective refresh after the
+    start and after each of those (later refreshes before any new touch leave the
+    entry as the previous refresh set it).  Windows run per customer over these
+    few events only, never over the event stream.
+    """
+    table_ok = _table_is_valid(table)
+    latest = latest_config_per_customer(table)
+    usable = _usable_rows(
+        resolve_changed_rows(classified.where(F.col("outcome") == UPSERT), table)
+    )
+    deletes = classified.where(F.col("outcome") == DELETE).select(
+        F.col("object_id").alias("_deleted_id"), "seq"
+    )
+    epochs, refreshes = _next_refresh(classified, table_ok)
+    any_refresh = refreshes.select(F.count(F.lit(1)) > 0).scalar()
+
+    held_ids = (
+        state.select("customer_id", "id")
+        .unionByName(usable.select("customer_id", "id"))
+        .unionByName(latest.select("customer_id", "id").where(any_refresh))
+        .distinct()
+    )
+    matched = deletes.join(held_ids, F.col("_deleted_id") == F.col("id")).select(
+        "customer_id", "seq", F.col("_deleted_id")
+    )
+    anchors = (
+        state.select("customer_id", F.lit(0).cast("long").alias("epoch"))
+        .unionByName(latest.select("customer_id", F.lit(0).cast("long").alias("epoch")).where(any_refresh))
+        .unionByName(usable.select("customer_id", "seq").join(epochs, "seq").select("customer_id", "epoch"))
+        .unionByName(matched.select("customer_id", "seq").join(epochs, "seq").select("customer_id", "epoch"))
+        .distinct()
+    )
+    refresh_points = (
+        anchors.join(refreshes, F.col("r_rank") == F.col("epoch") + 1)
+        .select("customer_id", F.col("r_seq").alias("seq"))
+        .distinct()
+    )
+    refresh_setters = refresh_points.join(latest, "customer_id", "left").select(
+        "customer_id", "seq", "id", "settings_json"
+    )
+
+    def setter(df: DataFrame) -> DataFrame:
+        return df.select(
+            "customer_id", "seq", "id", "settings_json",
+            F.lit(True).alias("_setter"), F.lit(None).cast("long").alias("_deleted_id"),
+        )
+
+    events = (
+        setter(state.select("customer_id", F.lit(0).cast("long").alias("seq"), "id", "settings_json"))
+        .unionByName(setter(usable))
+        .unionByName(setter(refresh_setters))
+        .unionByName(
+            matched.select(
+                "customer_id", "seq", F.lit(None).cast("long").alias("id"),
+                F.lit(None).cast("string").alias("settings_json"), F.lit(False).alias("_setter"), "_deleted_id",
+            )
+        )
+    )
+    by_customer = Window.partitionBy("customer_id").orderBy("seq")
+    running = by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    segmented = events.withColumn("_segment", F.sum(F.col("_setter").cast("int")).over(running))
+    in_segment = Window.partitionBy("customer_id", "_segment").orderBy("seq")
+    seg_running = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_setter = segmented.select(
+        "customer_id",
+        "seq",
+        "_segment",
+        "_deleted_id",
+        F.first("id").over(in_segment).alias("_set_id"),
+        F.first("settings_json").over(in_segment).alias("_set_settings"),
+    )
+    killed = F.max(
+        F.coalesce(F.col("_deleted_id") == F.col("_set_id"), F.lit(False)).cast("int")
+    ).over(seg_running)
+    after = with_setter.select(
+        "customer_id",
+        "seq",
+        F.when(killed == 0, F.col("_set_id")).alias("after_id"),
+        F.when(killed == 0, F.col("_set_settings")).alias("after_settings"),
+    )
+    return after.select(
+        "customer_id",
+        "seq",
+        F.lag("after_id").over(by_customer).alias("before_id"),
+        F.lag("after_settings").over(by_customer).alias("before_settings"),
+        "after_id",
+        "after_settings",
+    )
+
+
+def config_change_log(state: DataFrame, classified: DataFrame, table: DataFrame) -> DataFrame:
+    """Every effective change: ``seq, customer_id, change, old_id, new_id``.
+
+    ``change`` is ``added``, ``removed`` or ``replaced``; a notification that leaves
+    an entry as it was gives no row.
+    """
+    history = config_history(state, classified, table).where(F.col("seq") > 0)
+    before, after = F.col("before_id").isNotNull(), F.col("after_id").isNotNull()
+    same = F.col("before_id").eqNullSafe(F.col("after_id")) & F.col("before_settings").eqNullSafe(
+        F.col("after_settings")
+    )
+    change = (
+        F.when(~before & after, F.lit("added"))
+        .when(before & ~after, F.lit("removed"))
+        .otherwise(F.lit("replaced"))
+    )
+    return history.where(~same).select(
+        "seq", "customer_id", change.alias("change"), F.col("before_id").alias("old_id"),
+        F.col("after_id").alias("new_id"),
+    )

@@ -7,7 +7,7 @@ parsed once per operator by a single ``from_json`` over the members the rules ne
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
@@ -212,3 +212,44 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
         error.alias("error"),
     )
     return one_per_position(out)
+
+
+# Salt buckets that split one customer's records in the as-of gate.
+AS_OF_SALTS = 64
+
+
+def gate_as_of(
+    rows: DataFrame, presence: DataFrame, salts: int = AS_OF_SALTS
+) -> DataFrame:
+    """Keep rows whose customer was configured at the row's ``arrival_ts``.
+
+    ``presence`` holds the configuration's changes: ``customer_id, at, seq,
+    present`` (``at`` NULL for the state at start).  A change at the same instant
+    as a row counts as already applied.  The as-of lookup is a window per customer
+    over the union of rows and changes; rows of a customer are spread over
+    ``salts`` buckets by position and the few changes are copied into every
+    bucket, so one busy customer never lands in a single task.
+    """
+    changes = presence.select(
+        "customer_id",
+        F.coalesce(F.col("at"), F.lit("0001-01-01 00:00:00").cast("timestamp")).alias("_at"),
+        F.lit(0).alias("_kind"),
+        F.col("seq").alias("_seq"),
+        F.col("present").alias("_present"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+    )
+    keyed = rows.where(F.col("customer_id").isNotNull()).select(
+        "*",
+        F.col("arrival_ts").alias("_at"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("long").alias("_seq"),
+        F.lit(None).cast("boolean").alias("_present"),
+        F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int").alias("_salt"),
+    )
+    both = keyed.unionByName(changes, allowMissingColumns=True)
+    order = Window.partitionBy("customer_id", "_salt").orderBy("_at", "_kind", "_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    seen = both.withColumn("_configured", F.last("_present", ignorenulls=True).over(order))
+    kept = seen.where((F.col("_kind") == 1) & F.coalesce(F.col("_configured"), F.lit(False)))
+    return kept.select(*rows.columns)

@@ -193,3 +193,9 @@ def config_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_table_settings")
     )
     return both.where(differs).select("customer_id", "state_id", "table_id")
+
+
+def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every effective change to the configuration as notifications apply, with old and new row ids."""
+    t = Tables(spark, data_dir)
+    return C.config_change_log(t.start_configuration, t.classified(), t.config_table(CONFIG_NOW))

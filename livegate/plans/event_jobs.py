@@ -15,7 +15,8 @@ from livegate.functions import payload as P
 from livegate.functions.render import event_json, event_legacy_text
 from livegate.functions.timestamps import seconds_between, utc_date, utc_hour
 from livegate.operators import events as E
-from livegate.plans.tables import ACTIVITY_TOPIC, Tables
+from livegate.operators import config as C
+from livegate.plans.tables import ACTIVITY_TOPIC, CONFIG_NOW, Tables
 
 # Lag limits of the late-event report, in seconds.
 LATE_AFTER_S = 3600.0
@@ -319,3 +320,16 @@ def users_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(_real_user(placeholder=E.DEFAULT_ACTIVITY_USER)).alias("users"),
     )
+
+
+def events_gated_as_of_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized events whose customer was configured when the record arrived."""
+    t = Tables(spark, data_dir)
+    classified = t.classified()
+    history = C.config_history(t.start_configuration, classified, t.config_table(CONFIG_NOW))
+    arrivals = classified.select("seq", F.col("arrival_ts").alias("at"))
+    presence = history.join(arrivals, "seq", "left").select(
+        "customer_id", "at", "seq", F.col("after_id").isNotNull().alias("present")
+    )
+    normalized = E.normalize_events(t.records(), extra=["arrival_ts"])
+    return E.gate_as_of(normalized, presence).select(*E.NORMALIZED_COLUMNS)
