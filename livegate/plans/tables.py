@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from livegate.operators import config as C
+from livegate.session import prepare_session
 from livegate.sources.topics import read_notifications, read_records, read_topic_dump, topic_records
 
 CONFIG_SCHEMA = T.StructType(
@@ -34,7 +35,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = prepare_session(spark)
         self.data_dir = data_dir.rstrip("/")
 
     def path(self, name: str) -> str:
