@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
+from livegate.functions.columns import settled
 from livegate.sources.topics import number_in_order
 
 CONFIG_TABLE = "customer_config"
@@ -115,7 +116,7 @@ def _checked_rows(table: DataFrame) -> DataFrame:
         F.when(F.col("customer_id").isNull(), F.lit(NULL_CUSTOMER))
         .when(any_wrong, F.lit(BAD_SETTINGS))
     )
-    return kinds.select(*table.columns, "_obj", error.alias("error"))
+    return settled(kinds.select(*table.columns, "_obj", error.alias("error")))
 
 
 def with_row_error(table: DataFrame) -> DataFrame:
@@ -238,7 +239,7 @@ def decode_notifications(notifications: DataFrame) -> DataFrame:
     def text_or_empty(member: str) -> Column:
         return F.coalesce(P.member_text(o.getField(member)), F.lit(""))
 
-    return staged.select(
+    return settled(staged.select(
         "partition",
         "offset",
         "seq",
@@ -247,7 +248,7 @@ def decode_notifications(notifications: DataFrame) -> DataFrame:
         F.when(~malformed, text_or_empty("action")).alias("action"),
         malformed.alias("malformed"),
         *keep,
-    )
+    ))
 
 
 def _passed_through(df: DataFrame) -> list[str]:
@@ -276,15 +277,17 @@ def classify_notifications(decoded: DataFrame, refresh_requires_id: bool = True)
         .when(t == CONFIG_TABLE, F.lit(INVALID_ACTION))
         .otherwise(F.lit(INVALID_TABLE))
     )
-    return decoded.select(
-        "partition",
-        "offset",
-        "seq",
-        "table_name",
-        "object_id",
-        "action",
-        outcome.alias("outcome"),
-        *_passed_through(decoded),
+    return settled(
+        decoded.select(
+            "partition",
+            "offset",
+            "seq",
+            "table_name",
+            "object_id",
+            "action",
+            outcome.alias("outcome"),
+            *_passed_through(decoded),
+        )
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
+from livegate.functions.columns import settled
 from livegate.functions.timestamps import utc_date, utc_second
 from livegate.operators import batches as B
 from livegate.operators import events as E
@@ -116,7 +117,7 @@ def undecodable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~P.utf8_ok(F.col("value")), F.lit("not_utf8"))
         .when(P.parse_object(text, []).isNull(), F.lit("not_object"))
     )
-    checked = raw.select("partition", "offset", problem.alias("problem"), text.alias("value_text"))
+    checked = settled(raw.select("partition", "offset", problem.alias("problem"), text.alias("value_text")))
     return one_per_position(checked.where(F.col("problem").isNotNull()))
 
 
