@@ -199,3 +199,30 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every effective change to the configuration as notifications apply, with old and new row ids."""
     t = Tables(spark, data_dir)
     return C.config_change_log(t.start_configuration, t.classified(), t.config_table(CONFIG_NOW))
+
+
+# Reference SQL (DuckDB, tables as views of their names) for the queries it can state.
+CONFIG_TABLE_SCAN_SQL = "SELECT id, customer_id, settings_json FROM customer_config"
+
+LATEST_CONFIG_PER_CUSTOMER_SQL = """
+SELECT customer_id, max(id) AS id, arg_max(settings_json, id) AS settings_json
+FROM customer_config WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+SHARED_CUSTOMER_ROWS_SQL = """
+SELECT customer_id, count(*) AS rows, list_sort(list(id)) AS ids, max(id) AS kept_id
+FROM customer_config WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+CONFIG_SNAPSHOT_DIFF_SQL = """
+SELECT coalesce(s.id, n.id) AS id,
+  CASE WHEN s.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS status,
+  s.customer_id AS old_customer_id, n.customer_id AS new_customer_id,
+  CASE WHEN s.id IS NOT NULL AND n.id IS NOT NULL
+       THEN s.settings_json IS DISTINCT FROM n.settings_json END AS settings_changed
+FROM customer_config_start s FULL OUTER JOIN customer_config n ON s.id = n.id
+WHERE s.id IS NULL OR n.id IS NULL
+   OR s.customer_id IS DISTINCT FROM n.customer_id
+   OR s.settings_json IS DISTINCT FROM n.settings_json
+"""

@@ -170,3 +170,29 @@ def batch_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "error", utc_second(F.col("arrival_ts")).alias("batch_start")
     )
     return B.gate_summary(checked, t.start_configuration, ["batch_start"])
+
+
+# Reference SQL (DuckDB, tables as views of their names) for the queries it can state.
+REDELIVERED_RECORDS_SQL = """
+SELECT "partition", "offset", count(*) AS rows
+FROM log_records GROUP BY "partition", "offset" HAVING count(*) >= 2
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+SELECT "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+  count(DISTINCT "offset") AS positions,
+  max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM log_records GROUP BY "partition"
+"""
+
+BATCH_RECORD_COUNT_SQL = """
+SELECT make_timestamp(us - us % 1000000) AS batch_start, count(*) AS record_count
+FROM (SELECT DISTINCT "partition", "offset", epoch_us("timestamp") AS us FROM log_records)
+GROUP BY 1
+"""
+
+USER_ACTIVITY_BATCH_COUNTS_SQL = """
+SELECT make_timestamp(us - us % 1000000) AS batch_start, count(*) AS record_count
+FROM (SELECT DISTINCT "partition", "offset", epoch_us("timestamp") AS us FROM activity_records)
+GROUP BY 1
+"""
