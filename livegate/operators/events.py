@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
-from livegate.functions.timestamps import canonical_timestamp_text, parse_event_timestamp
+from livegate.functions.timestamps import canonical_text_of, instant_of, timestamp_fields
 from livegate.sources.topics import one_per_position
 
 # Members of a log event payload.
@@ -72,16 +72,16 @@ def _with_log_event_columns(records: DataFrame, keep_object_context: bool, extra
         key_from(obj, "customerId").alias("customer_id"),
     )
     ts_text = F.when(F.col("_k_timestamp") == P.STRING, P.member_text(members["timestamp"]))
-    checked = kinds.select(
-        "*",
-        ts_text.alias("_ts_text"),
-        parse_event_timestamp(ts_text).alias("_event_ts"),
-    ).select(
-        "*",
-        F.when(obj.isNull() | P.has_repeated_top_level_key(text), F.lit(BAD_JSON))
-        .when(F.col("_event_ts").isNull(), F.lit(BAD_TIMESTAMP))
-        .when(F.col("_k_type").isin(P.ABSENT, P.BOOLEAN, P.OBJECT, P.ARRAY), F.lit(BAD_TYPE))
-        .alias("error"),
+    checked = (
+        kinds.select("*", timestamp_fields(ts_text).alias("_ts_fields"))
+        .select("*", instant_of(F.col("_ts_fields")).alias("_event_ts"))
+        .select(
+            "*",
+            F.when(obj.isNull() | P.has_repeated_top_level_key(text), F.lit(BAD_JSON))
+            .when(F.col("_event_ts").isNull(), F.lit(BAD_TIMESTAMP))
+            .when(F.col("_k_type").isin(P.ABSENT, P.BOOLEAN, P.OBJECT, P.ARRAY), F.lit(BAD_TYPE))
+            .alias("error"),
+        )
     )
     ctx, ctx_kind = members["context"], F.col("_k_context")
     context = P.scalar_or_default(ctx, ctx_kind, DEFAULT_CONTEXT)
@@ -94,7 +94,7 @@ def _with_log_event_columns(records: DataFrame, keep_object_context: bool, extra
         *extra,
         "customer_id",
         F.when(good, F.col("_event_ts")).alias("event_ts"),
-        F.when(good, canonical_timestamp_text(F.col("_ts_text"))).alias("timestamp_text"),
+        F.when(good, canonical_text_of(F.col("_ts_fields"), F.col("_event_ts"))).alias("timestamp_text"),
         F.when(good, P.scalar_text(members["type"], F.col("_k_type"))).alias("log_type"),
         F.when(good, context).alias("log_context"),
         F.when(good, P.scalar_or_default(members["userId"], F.col("_k_userId"), DEFAULT_USER)).alias(
@@ -152,18 +152,17 @@ def normalize_timestamps(records: DataFrame) -> DataFrame:
     obj = P.parse_object(F.col("value_text"), ["timestamp"])
     ts = obj.getField("timestamp")
     raw = F.when(P.json_kind(ts) == P.STRING, P.member_text(ts))
-    event_ts = parse_event_timestamp(F.col("timestamp_raw"))
-    out = (
-        records.select("partition", "offset", raw.alias("timestamp_raw"))
-        .where(F.col("timestamp_raw").isNotNull())
-        .select(
-            "partition",
-            "offset",
-            "timestamp_raw",
-            event_ts.alias("event_ts"),
-            canonical_timestamp_text(F.col("timestamp_raw")).alias("timestamp_text"),
-            event_ts.isNotNull().alias("valid"),
-        )
+    fields = records.select("partition", "offset", raw.alias("timestamp_raw")).where(
+        F.col("timestamp_raw").isNotNull()
+    ).select("*", timestamp_fields(F.col("timestamp_raw")).alias("_fields"))
+    with_instant = fields.select("*", instant_of(F.col("_fields")).alias("event_ts"))
+    out = with_instant.select(
+        "partition",
+        "offset",
+        "timestamp_raw",
+        "event_ts",
+        canonical_text_of(F.col("_fields"), F.col("event_ts")).alias("timestamp_text"),
+        F.col("event_ts").isNotNull().alias("valid"),
     )
     return one_per_position(out)
 

@@ -33,7 +33,24 @@ POSITION = ["partition", "offset"]
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic dump (Parquet) with the declared source schema; nothing is inferred."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread_narrow_scan(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+
+
+def spread_narrow_scan(raw: DataFrame) -> DataFrame:
+    """Hash-partition a scan by position when it has fewer splits than the cluster has cores.
+
+    A dump stored as a few large files (or one row group) scans in a few tasks,
+    which would leave JSON parsing, the costliest step, on a few cores.  Then the
+    raw rows are spread by ``(partition, offset)``; the de-duplication by position
+    that every operator ends with reuses that partitioning, so it adds no second
+    shuffle.  A scan over many files is left as it is, and its operators shuffle
+    only the narrow derived columns.
+    """
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *POSITION)
 
 
 def topic_records(raw: DataFrame) -> DataFrame:
