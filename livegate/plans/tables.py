@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from livegate.operators import config as C
 from livegate.session import prepare_session
+from livegate.streaming.storage import reliable_checkpoint
 from livegate.sources.topics import read_notifications, read_records, read_topic_dump, topic_records
 
 CONFIG_SCHEMA = T.StructType(
@@ -37,6 +38,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = prepare_session(spark)
         self.data_dir = data_dir.rstrip("/")
+        self._classified: dict[bool, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -59,8 +61,16 @@ class Tables:
         return read_notifications(self.spark, self.path(CHANGE_TOPIC))
 
     def classified(self, refresh_requires_id: bool = True) -> DataFrame:
-        """Classified notifications with their arrival time."""
-        return C.classified_notifications(self.notifications(), refresh_requires_id)
+        """Classified notifications with their arrival time, computed once per job.
+
+        Several steps of the configuration jobs read them; they are checkpointed
+        to the shared checkpoint folder so the ordering work is not repeated and
+        the lineage of later steps starts from files.
+        """
+        if refresh_requires_id not in self._classified:
+            classified = C.classified_notifications(self.notifications(), refresh_requires_id)
+            self._classified[refresh_requires_id] = reliable_checkpoint(classified)
+        return self._classified[refresh_requires_id]
 
     def config_table(self, name: str = CONFIG_NOW) -> DataFrame:
         return self.spark.read.schema(CONFIG_SCHEMA).parquet(self.path(name))
