@@ -176,7 +176,7 @@ def gate_by_config(keyed: DataFrame, config: DataFrame) -> DataFrame:
     keys adaptive execution splits.
     """
     keys = config.select("customer_id").where(F.col("customer_id").isNotNull())
-    return keyed.join(keys, "customer_id", "left_semi")
+    return keyed.join(keys, "customer_id", "left_semi").select(*keyed.columns)
 
 
 def extract_user_activity(records: DataFrame, nested_user: bool = False) -> DataFrame:
