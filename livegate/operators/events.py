@@ -213,40 +213,48 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
     return one_per_position(out)
 
 
-# Salt buckets that split one customer's records in the as-of gate.
-AS_OF_SALTS = 64
+# Records of one customer that one as-of bucket should hold at most.
+AS_OF_ROWS_PER_BUCKET = 2_000_000
 
 
-def gate_as_of(
-    rows: DataFrame, presence: DataFrame, salts: int = AS_OF_SALTS
-) -> DataFrame:
+def gate_as_of(rows: DataFrame, presence: DataFrame, rows_per_bucket: int = AS_OF_ROWS_PER_BUCKET) -> DataFrame:
     """Keep rows whose customer was configured at the row's ``arrival_ts``.
 
     ``presence`` holds the configuration's changes: ``customer_id, at, seq,
     present`` (``at`` NULL for the state at start).  A change at the same instant
-    as a row counts as already applied.  The as-of lookup is a window per customer
-    over the union of rows and changes; rows of a customer are spread over
-    ``salts`` buckets by position and the few changes are copied into every
-    bucket, so one busy customer never lands in a single task.
+    as a row counts as already applied.  The as-of lookup is a window per
+    customer over the union of rows and changes.  A customer with more than
+    ``rows_per_bucket`` rows is split into enough buckets by position, and its few
+    changes are copied into each bucket.  Those hot customers number at most
+    ``rows / rows_per_bucket``, which bounds the table that is broadcast to both
+    sides; every other customer keeps one bucket and its changes are not copied.
     """
-    changes = presence.select(
-        "customer_id",
-        F.coalesce(F.col("at"), F.lit("0001-01-01 00:00:00").cast("timestamp")).alias("_at"),
-        F.lit(0).alias("_kind"),
-        F.col("seq").alias("_seq"),
-        F.col("present").alias("_present"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+    keyed = rows.where(F.col("customer_id").isNotNull())
+    hot = (
+        keyed.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > rows_per_bucket)
+        .select("customer_id", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
     )
-    keyed = rows.where(F.col("customer_id").isNotNull()).select(
-        "*",
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    records = keyed.join(F.broadcast(hot), "customer_id", "left").select(
+        *rows.columns,
         F.col("arrival_ts").alias("_at"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast("long").alias("_seq"),
         F.lit(None).cast("boolean").alias("_present"),
-        F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int").alias("_salt"),
+        F.pmod(F.xxhash64("partition", "offset"), buckets.cast("long")).cast("int").alias("_bucket"),
+    )
+    changes = presence.join(F.broadcast(hot), "customer_id", "left").select(
+        "customer_id",
+        F.coalesce(F.col("at"), F.lit("0001-01-01 00:00:00").cast("timestamp")).alias("_at"),
+        F.lit(0).alias("_kind"),
+        F.col("seq").alias("_seq"),
+        F.col("present").alias("_present"),
+        F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_bucket"),
     )
-    both = keyed.unionByName(changes, allowMissingColumns=True)
-    order = Window.partitionBy("customer_id", "_salt").orderBy("_at", "_kind", "_seq").rowsBetween(
+    both = records.unionByName(changes, allowMissingColumns=True)
+    order = Window.partitionBy("customer_id", "_bucket").orderBy("_at", "_kind", "_seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     seen = both.withColumn("_configured", F.last("_present", ignorenulls=True).over(order))

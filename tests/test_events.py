@@ -204,3 +204,19 @@ def test_activity_extraction(spark):
     assert top[5] == (None, "t", "no_user_", None)
     assert top[7] == (None, None, None, "bad_json")
     assert nested[1] == "n" and nested[2] is None and nested[5] == "no_user_" and nested[6] == "no_user_"
+
+
+def test_as_of_gate_splits_a_hot_customer(spark):
+    # Made-up rows: customer "h" has many records and is configured only in a middle interval.
+    rows = spark.createDataFrame(
+        [(0, i, "h", i) for i in range(200)] + [(1, i, "c", i) for i in range(10)],
+        "partition int, offset long, customer_id string, t long",
+    ).withColumn("arrival_ts", F.timestamp_seconds("t")).drop("t")
+    presence = spark.createDataFrame(
+        [("h", 50, 1, True), ("h", 150, 2, False), ("c", None, 0, True), ("c", 5, 3, False)],
+        "customer_id string, t long, seq long, present boolean",
+    ).withColumn("at", F.timestamp_seconds("t")).drop("t")
+    for per_bucket in (1_000_000, 7):
+        kept = E.gate_as_of(rows, presence, rows_per_bucket=per_bucket)
+        got = sorted((r.customer_id, r.offset) for r in kept.collect())
+        assert got == sorted([("h", i) for i in range(50, 150)] + [("c", i) for i in range(5)])
