@@ -178,7 +178,7 @@ def load_configuration(table: DataFrame, report_limit: int = 20) -> DataFrame:
     return latest_config_per_customer(table)
 
 
-def reload_or_keep(state: DataFrame, table: DataFrame) -> DataFrame:
+def refresh_config(state: DataFrame, table: DataFrame) -> DataFrame:
     """Full reload of ``table`` if every row is valid, else ``state`` unchanged.
 
     The validity of the table is one scalar aggregate, evaluated by Spark as a

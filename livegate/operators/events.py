@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
+from livegate.functions.render import event_json, event_legacy_text
 from livegate.functions.timestamps import canonical_text_of, instant_of, timestamp_fields
 from livegate.sources.topics import one_per_position
 
@@ -213,6 +214,21 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
     return one_per_position(out)
 
 
+def render_events(normalized: DataFrame, style: str = "json") -> DataFrame:
+    """``partition, offset, customer_id, value``: the output text of good normalized events.
+
+    ``style="json"`` gives one valid JSON object per event; ``style="legacy"`` the
+    original seven-line layout.  Events with an error or without a customer are
+    left out.
+    """
+    render = {"json": event_json, "legacy": event_legacy_text}[style]
+    good = normalized.where(F.col("error").isNull() & F.col("customer_id").isNotNull())
+    value = render(
+        F.col("customer_id"), F.col("timestamp_text"), F.col("log_type"), F.col("log_context"), F.col("user_id")
+    )
+    return good.select("partition", "offset", "customer_id", value.alias("value"))
+
+
 # Records of one customer that one as-of bucket should hold at most.
 AS_OF_ROWS_PER_BUCKET = 2_000_000
 

@@ -97,7 +97,7 @@ def refresh_config(spark: SparkSession, data_dir: str) -> DataFrame:
     The invalid rows of the reloaded table are listed by ``config_snapshot_validation``.
     """
     t = Tables(spark, data_dir)
-    return C.reload_or_keep(t.start_configuration, t.config_table(CONFIG_NOW))
+    return C.refresh_config(t.start_configuration, t.config_table(CONFIG_NOW))
 
 
 def apply_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:

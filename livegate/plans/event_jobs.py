@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
-from livegate.functions.render import event_json, event_legacy_text
 from livegate.functions.timestamps import seconds_between, utc_date, utc_hour
 from livegate.operators import events as E
 from livegate.operators import config as C
@@ -79,22 +78,14 @@ def gate_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.gate_by_config(keyed, t.start_configuration)
 
 
-def _rendered(t: Tables, render) -> DataFrame:
-    good = _good_events(t)
-    value = render(
-        F.col("customer_id"), F.col("timestamp_text"), F.col("log_type"), F.col("log_context"), F.col("user_id")
-    )
-    return good.select("partition", "offset", "customer_id", value.alias("value"))
-
-
 def render_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good normalized event as one valid JSON text (no gate)."""
-    return _rendered(Tables(spark, data_dir), event_json)
+    return E.render_events(E.normalize_events(Tables(spark, data_dir).records()))
 
 
 def render_events_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good normalized event in the original seven-line layout (no gate)."""
-    return _rendered(Tables(spark, data_dir), event_legacy_text)
+    return E.render_events(E.normalize_events(Tables(spark, data_dir).records()), style="legacy")
 
 
 def configured_events(t: Tables, config: DataFrame) -> DataFrame:
@@ -110,11 +101,7 @@ def configured_events(t: Tables, config: DataFrame) -> DataFrame:
 def configured_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the main job, quarantine mode: rendered good events of configured customers."""
     t = Tables(spark, data_dir)
-    kept = configured_events(t, t.start_configuration).where(F.col("error").isNull())
-    value = event_json(
-        F.col("customer_id"), F.col("timestamp_text"), F.col("log_type"), F.col("log_context"), F.col("user_id")
-    )
-    return kept.select("partition", "offset", "customer_id", value.alias("value"))
+    return E.render_events(configured_events(t, t.start_configuration))
 
 
 def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,3 +152,29 @@ def topic_stream(
         reader = spark.readStream.format(source_format).schema(TOPIC_SCHEMA).options(**options)
         raw = reader.load(path)
     return topic_records(raw)
+
+
+def event_stream_source(
+    spark: SparkSession, source_format: str, options: dict[str, str] | None = None, path: str | None = None
+) -> DataFrame:
+    """The log-event topic as a stream of records (see :func:`topic_stream`).
+
+    With Kafka, starting offsets are taken from ``options`` when given, else the
+    earliest; the checkpoint of the query that reads it decides where a restart
+    resumes.
+    """
+    return topic_stream(spark, source_format, options, path)
+
+
+def notification_stream_source(
+    spark: SparkSession, source_format: str, options: dict[str, str] | None = None, path: str | None = None
+) -> DataFrame:
+    """The config-change topic as a stream of records, read from the earliest offset on first start.
+
+    It is read by its own query with its own checkpoint, so notifications are
+    never split between instances of the event job.
+    """
+    options = dict(options or {})
+    if source_format == "kafka":
+        options["startingOffsets"] = "earliest"
+    return topic_stream(spark, source_format, options, path)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livegate.functions import payload as P
-from livegate.functions.render import event_json
 from livegate.functions.timestamps import utc_date
 from livegate.operators import batches as B
 from livegate.operators import config as C
@@ -27,6 +26,7 @@ from livegate.operators import events as E
 from livegate.sources.topics import number_in_order, one_per_position
 from livegate.streaming import storage as S
 from livegate.streaming.micro_batch import DEFAULT_TRIGGER, run_micro_batches
+from livegate.streaming.sinks import event_sink
 
 log = logging.getLogger(__name__)
 
@@ -171,12 +171,8 @@ def event_batch(
             else:
                 quarantined = bad.select("partition", "offset", "customer_id", "error", "value_text")
                 S.write_batch_folder(quarantined, paths.batch("quarantine", batch_id))
-            good = kept.where(F.col("error").isNull())
-            value = event_json(
-                F.col("customer_id"), F.col("timestamp_text"), F.col("log_type"), F.col("log_context"), F.col("user_id")
-            )
-            rendered = good.select("partition", "offset", "customer_id", value.alias("value"))
-            S.write_batch_folder(rendered, paths.batch("output", batch_id))
+            rendered = E.render_events(kept)
+            event_sink(rendered, batch_id, paths.table("output"))
         finally:
             normalized.unpersist()
 
@@ -307,3 +303,56 @@ def start(
 ) -> StreamingQuery:
     """Start a job's batch function over a record stream (optionally de-duplicated across batches)."""
     return run_micro_batches(_dedupe(stream, dedup_delay), fn, checkpoint, trigger, available_now)
+
+
+def start_live_config_pipeline(
+    spark: SparkSession,
+    events: DataFrame,
+    notifications: DataFrame,
+    start_table: DataFrame,
+    read_table: Callable[[], DataFrame],
+    work_dir: str,
+    on_error: str = FAIL,
+    trigger: str = DEFAULT_TRIGGER,
+    refresh_requires_id: bool = True,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the main job: two queries sharing versioned configuration folders.
+
+    The configuration at start is loaded first (an invalid row stops the start).
+    The configuration query applies each batch of ``notifications`` and saves a
+    version; the event query gates each batch of ``events`` by the newest complete
+    version, then validates, renders and writes it.  Both run on ``trigger`` with
+    checkpoints under ``work_dir``; stop both if either fails.
+    """
+    versions = ConfigVersions(spark, f"{work_dir}/config")
+    load_start_configuration(versions, start_table)
+    config_query = start(
+        notifications,
+        config_sync_batch(versions, read_table, refresh_requires_id),
+        f"{work_dir}/checkpoints/config",
+        available_now=False,
+        trigger=trigger,
+    )
+    paths = EventJobPaths(f"{work_dir}/events")
+    event_query = start(
+        events,
+        event_batch(spark, paths, pinned_versions(spark, versions, paths), on_error),
+        f"{work_dir}/checkpoints/events",
+        available_now=False,
+        trigger=trigger,
+    )
+    return config_query, event_query
+
+
+def start_user_activity_pipeline(
+    spark: SparkSession,
+    activity: DataFrame,
+    work_dir: str,
+    nested_user: bool = False,
+    on_error: str = FAIL,
+    trigger: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Start the second job: count, extract timestamp and user, fail or quarantine, write."""
+    paths = EventJobPaths(f"{work_dir}/activity")
+    fn = activity_batch(spark, paths, nested_user, on_error)
+    return start(activity, fn, f"{work_dir}/checkpoints/activity", available_now=False, trigger=trigger)

@@ -145,3 +145,36 @@ def test_archive_replay_replaces_its_own_rows(spark, data_root, scratch):
     positions = raw.select("partition", "offset").distinct().count()
     assert archived.count() == positions
     assert archived.select("partition", "offset").distinct().count() == positions
+
+
+def test_live_pipeline_runs_both_queries_on_a_trigger(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, data_dir)
+
+    def dump(name):
+        return topic_stream(spark, "parquet", {"pathGlobFilter": f"{name}.parquet"}, data_dir)
+
+    config_q, event_q = J.start_live_config_pipeline(
+        spark,
+        dump("log_records"),
+        dump("change_records"),
+        t.config_table(CONFIG_START),
+        lambda: t.config_table(CONFIG_NOW),
+        f"{scratch}/live",
+        on_error=J.QUARANTINE,
+        trigger="1 second",
+    )
+    try:
+        config_q.processAllAvailable()
+        event_q.processAllAvailable()
+    finally:
+        config_q.stop()
+        event_q.stop()
+    versions = J.ConfigVersions(spark, f"{scratch}/live/config")
+    assert _state_rows(versions.read(versions.latest())) == _state_rows(t.final_configuration())
+    out = spark.read.parquet(f"{scratch}/live/events/output")
+    assert out.select("partition", "offset").distinct().count() == out.count()
+    allowed = {r.customer_id for r in t.start_configuration.collect()} | {
+        r.customer_id for r in t.final_configuration().collect()
+    }
+    assert {r.customer_id for r in out.select("customer_id").distinct().collect()} <= allowed
