@@ -37,10 +37,11 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread_narrow_scan(raw: DataFrame) -> DataFrame:
-    """Hash-partition a scan by position when it has fewer splits than the cluster has cores.
+    """Hash-partition records by position when they come in fewer splits than the cluster has cores.
 
-    A dump stored as a few large files (or one row group) scans in a few tasks,
-    which would leave JSON parsing, the costliest step, on a few cores.  Then the
+    A dump stored as a few large files (or one row group), or a micro-batch of a
+    topic with few partitions, arrives in a few tasks, which would leave JSON
+    parsing, the costliest step, on a few cores.  Then the
     raw rows are spread by ``(partition, offset)``; the de-duplication by position
     that every operator ends with reuses that partitioning, so it adds no second
     shuffle.  A scan over many files is left as it is, and its operators shuffle

@@ -23,7 +23,7 @@ from livegate.functions.timestamps import utc_date
 from livegate.operators import batches as B
 from livegate.operators import config as C
 from livegate.operators import events as E
-from livegate.sources.topics import number_in_order, one_per_position
+from livegate.sources.topics import number_in_order, one_per_position, spread_narrow_scan
 from livegate.streaming import storage as S
 from livegate.streaming.micro_batch import DEFAULT_TRIGGER, run_micro_batches
 from livegate.streaming.sinks import event_sink
@@ -152,7 +152,7 @@ def event_batch(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         config = config_for_batch(batch_id)
-        normalized = E.normalize_events(batch, extra=["value_text"]).persist()
+        normalized = E.normalize_events(spread_narrow_scan(batch), extra=["value_text"]).persist()
         try:
             counts = normalized.agg(F.count(F.lit(1)).alias("records"))
             S.write_batch_folder(counts, paths.batch("counts", batch_id))
@@ -226,7 +226,7 @@ def activity_batch(
     """Batch function of the second job: count, extract timestamp and user, fail or quarantine, write."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        extracted = E.extract_user_activity(batch, nested_user).persist()
+        extracted = E.extract_user_activity(spread_narrow_scan(batch), nested_user).persist()
         try:
             counts = extracted.agg(F.count(F.lit(1)).alias("records"))
             S.write_batch_folder(counts, paths.batch("counts", batch_id))
@@ -251,7 +251,7 @@ def audit_batch(spark: SparkSession, paths: EventJobPaths, config: DataFrame) ->
     """Batch function of the streaming audit: group sizes per customer key and the batch total."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        obj_key = E.extract_customer_key(batch).select("customer_id").persist()
+        obj_key = E.extract_customer_key(spread_narrow_scan(batch)).select("customer_id").persist()
         try:
             audit = B.customer_batch_audit(obj_key, config, [])
             S.write_batch_folder(audit, paths.batch("audit", batch_id))
@@ -282,7 +282,7 @@ def archive_batch(table: str, key: str, with_utf8_flag: bool) -> Callable[[DataF
         if with_utf8_flag:
             cols.append(P.utf8_ok(F.col("value")).alias("utf8_ok"))
         cols += [utc_date(F.col("timestamp")).alias("arrival_date"), F.lit(batch_id).cast("long").alias("batch_id")]
-        rows = one_per_position(raw.select(*cols))
+        rows = one_per_position(spread_narrow_scan(raw).select(*cols))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
