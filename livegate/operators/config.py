@@ -448,13 +448,25 @@ def config_history(state: DataFrame, classified: DataFrame, table: DataFrame) ->
     deletes = classified.where(F.col("outcome") == DELETE).select(
         F.col("object_id").alias("_deleted_id"), "seq"
     )
-    epochs, refreshes = _next_refresh(classified, table_ok)
-    any_refresh = refreshes.select(F.count(F.lit(1)) > 0).scalar()
+    # Whether any refresh takes effect is one small aggregate; without one, the
+    # refresh ranking below is not needed at all.
+    any_refresh = bool(
+        classified.where(F.col("outcome") == REFRESH).select(F.count(F.lit(1)) > 0).first()[0]
+        and spark_value(table_ok, classified)
+    )
+    if any_refresh:
+        epochs, refreshes = _next_refresh(classified, F.lit(True))
+    else:
+        epochs = classified.select("seq", F.lit(0).cast("long").alias("epoch")).where(F.lit(False))
+        refreshes = classified.select(
+            F.lit(0).cast("long").alias("r_rank"), F.col("seq").alias("r_seq")
+        ).where(F.lit(False))
+    refresh_flag = F.lit(any_refresh)
 
     held_ids = (
         state.select("customer_id", "id")
         .unionByName(usable.select("customer_id", "id"))
-        .unionByName(latest.select("customer_id", "id").where(any_refresh))
+        .unionByName(latest.select("customer_id", "id").where(refresh_flag))
         .distinct()
     )
     matched = deletes.join(held_ids, F.col("_deleted_id") == F.col("id")).select(
@@ -462,7 +474,7 @@ def config_history(state: DataFrame, classified: DataFrame, table: DataFrame) ->
     )
     anchors = (
         state.select("customer_id", F.lit(0).cast("long").alias("epoch"))
-        .unionByName(latest.select("customer_id", F.lit(0).cast("long").alias("epoch")).where(any_refresh))
+        .unionByName(latest.select("customer_id", F.lit(0).cast("long").alias("epoch")).where(refresh_flag))
         .unionByName(usable.select("customer_id", "seq").join(epochs, "seq").select("customer_id", "epoch"))
         .unionByName(matched.select("customer_id", "seq").join(epochs, "seq").select("customer_id", "epoch"))
         .distinct()
@@ -525,6 +537,11 @@ def config_history(state: DataFrame, classified: DataFrame, table: DataFrame) ->
     )
 
 
+def spark_value(condition: Column, df: DataFrame) -> bool:
+    """Evaluate a scalar condition (such as a scalar subquery) once, on the driver."""
+    return bool(df.sparkSession.range(1).select(condition.alias("v")).first()["v"])
+
+
 def config_change_log(state: DataFrame, classified: DataFrame, table: DataFrame) -> DataFrame:
     """Every effective change: ``seq, customer_id, change, old_id, new_id``.
 

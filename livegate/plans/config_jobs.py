@@ -7,12 +7,16 @@ needs before anything can be gated.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livegate.operators import config as C
 from livegate.plans.tables import CONFIG_NOW, CONFIG_START, Tables
 
+log = logging.getLogger(__name__)
+
 # Instant at which config_state_as_of looks at the configuration by default.
 DEFAULT_AS_OF = "2026-10-04T00:00:00Z"
 
@@ -97,7 +101,14 @@ def refresh_config(spark: SparkSession, data_dir: str) -> DataFrame:
     The invalid rows of the reloaded table are listed by ``config_snapshot_validation``.
     """
     t = Tables(spark, data_dir)
-    return C.refresh_config(t.start_configuration, t.config_table(CONFIG_NOW))
+    table = t.config_table(CONFIG_NOW)
+    bad = C.invalid_rows(table).orderBy("id").limit(20).collect()
+    if bad:
+        log.warning(
+            "refresh keeps the configuration at start; the table has invalid rows: %s",
+            ", ".join(f"id={r.id} ({r.error})" for r in bad),
+        )
+    return C.refresh_config(t.start_configuration, table)
 
 
 def apply_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
