@@ -36,18 +36,26 @@ def key_from(obj: Column, member: str) -> Column:
     return P.scalar_text(field, P.json_kind(field))
 
 
-def extract_customer_key(records: DataFrame, key: str = "customerId") -> DataFrame:
-    """``partition, offset, customer_id, value_text``: the routing key of every record.
-
-    Only the key member is parsed.  Keys are exact text: case, white space and
-    Unicode are kept.  Unreadable payloads, a NULL payload and keys that are
-    null, absent or of another kind give NULL.
+def with_customer_key(df: DataFrame, key: str = "customerId", text: str = "value_text") -> DataFrame:
+    """``df`` plus ``customer_id``, the routing key read from the JSON text column ``text``.
+
+    Only the key member is parsed, once per row: the parse and the kind of the
+    member are computed in projections of their own, which Catalyst keeps apart.
+    Keys are exact text: case, white space and Unicode are kept.  Unreadable
+    payloads, a NULL payload and keys that are null, absent or of another kind
+    give NULL.
     """
-    obj = P.parse_object(F.col("value_text"), [key])
-    out = records.select(
-        "partition", "offset", key_from(obj, key).alias("customer_id"), "value_text"
+    parsed = df.select("*", P.parse_object(F.col(text), [key]).getField(key).alias("_key"))
+    kinded = parsed.select("*", P.json_kind(F.col("_key")).alias("_key_kind"))
+    return kinded.select(
+        *df.columns, P.scalar_text(F.col("_key"), F.col("_key_kind")).alias("customer_id")
     )
-    return one_per_position(out)
+
+
+def extract_customer_key(records: DataFrame, key: str = "customerId") -> DataFrame:
+    """``partition, offset, customer_id, value_text``: the routing key of every record."""
+    keyed = with_customer_key(records.select("partition", "offset", "value_text"), key)
+    return one_per_position(keyed.select("partition", "offset", "customer_id", "value_text"))
 
 
 def _with_log_event_columns(records: DataFrame, keep_object_context: bool, extra: list[str]) -> DataFrame:
@@ -150,10 +158,11 @@ def normalize_timestamps(records: DataFrame) -> DataFrame:
 
     Columns: ``partition, offset, timestamp_raw, event_ts, timestamp_text, valid``.
     """
-    obj = P.parse_object(F.col("value_text"), ["timestamp"])
-    ts = obj.getField("timestamp")
-    raw = F.when(P.json_kind(ts) == P.STRING, P.member_text(ts))
-    fields = records.select("partition", "offset", raw.alias("timestamp_raw")).where(
+    parsed = records.select(
+        "partition", "offset", P.parse_object(F.col("value_text"), ["timestamp"]).getField("timestamp").alias("_ts")
+    )
+    raw = F.when(P.json_kind(F.col("_ts")) == P.STRING, P.member_text(F.col("_ts")))
+    fields = parsed.select("partition", "offset", raw.alias("timestamp_raw")).where(
         F.col("timestamp_raw").isNotNull()
     ).select("*", timestamp_fields(F.col("timestamp_raw")).alias("_fields"))
     with_instant = fields.select("*", instant_of(F.col("_fields")).alias("event_ts"))
@@ -189,27 +198,34 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
     ``user_id`` comes from top-level ``user_id``, or with ``nested_user`` from
     ``data.user_id``; members of the wrong kind give ``no_user_``.
     """
-    obj = P.parse_object(F.col("value_text"), ACTIVITY_MEMBERS)
-    ts = obj.getField("timestamp")
-    ts_kind = P.json_kind(ts)
-    error = F.when(obj.isNull(), F.lit(BAD_JSON)).when(
-        ts_kind.isin(P.ABSENT, P.BOOLEAN, P.OBJECT, P.ARRAY), F.lit(BAD_TIMESTAMP)
+    parsed = records.select(
+        "partition", "offset", P.parse_object(F.col("value_text"), ACTIVITY_MEMBERS).alias("_obj")
     )
+    obj = F.col("_obj")
     if nested_user:
         data = obj.getField("data")
-        nested = F.try_variant_get(data, "$.user_id", "variant")
-        user = F.when(P.json_kind(data) == P.OBJECT, nested)
+        user = F.when(P.json_kind(data) == P.OBJECT, F.try_variant_get(data, "$.user_id", "variant"))
     else:
         user = obj.getField("user_id")
-    user_id = P.scalar_or_default(user, P.json_kind(user), DEFAULT_ACTIVITY_USER)
-    good = error.isNull()
-    out = records.select(
+    staged = parsed.select(
+        "*",
+        P.json_kind(obj.getField("timestamp")).alias("_ts_kind"),
+        user.alias("_user"),
+    ).select("*", P.json_kind(F.col("_user")).alias("_user_kind"))
+    ts_kind = F.col("_ts_kind")
+    error = F.when(obj.isNull(), F.lit(BAD_JSON)).when(
+        ts_kind.isin(P.ABSENT, P.BOOLEAN, P.OBJECT, P.ARRAY), F.lit(BAD_TIMESTAMP)
+    )
+    user_id = P.scalar_or_default(F.col("_user"), F.col("_user_kind"), DEFAULT_ACTIVITY_USER)
+    checked = staged.select("*", error.alias("error"))
+    good = F.col("error").isNull()
+    out = checked.select(
         "partition",
         "offset",
         key_from(obj, "customer_id").alias("customer_id"),
-        F.when(good, P.scalar_text(ts, ts_kind)).alias("timestamp_text"),
+        F.when(good, P.scalar_text(obj.getField("timestamp"), ts_kind)).alias("timestamp_text"),
         F.when(good, user_id).alias("user_id"),
-        error.alias("error"),
+        "error",
     )
     return one_per_position(out)
 

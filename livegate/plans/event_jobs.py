@@ -35,15 +35,8 @@ def _good_events(t: Tables, extra: list[str] | None = None) -> DataFrame:
 
 def _keyed_records(t: Tables) -> DataFrame:
     """``partition, offset, customer_id, value_text, arrival_ts`` for every log record."""
-    obj = P.parse_object(F.col("value_text"), ["customerId"])
-    out = t.records().select(
-        "partition",
-        "offset",
-        E.key_from(obj, "customerId").alias("customer_id"),
-        "value_text",
-        "arrival_ts",
-    )
-    return E.one_per_position(out)
+    keyed = E.with_customer_key(t.records())
+    return E.one_per_position(keyed.select("partition", "offset", "customer_id", "value_text", "arrival_ts"))
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:

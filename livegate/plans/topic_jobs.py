@@ -33,19 +33,18 @@ def topic_archive(raw: DataFrame, key: str, with_utf8_flag: bool) -> DataFrame:
     One row per position.  ``utf8_ok`` (optional) tells whether the payload bytes
     were valid UTF-8.
     """
-    text = P.utf8_text(F.col("value"))
-    obj = P.parse_object(text, [key])
     cols = [
         "partition",
         "offset",
         F.col("timestamp").alias("arrival_ts"),
         utc_date(F.col("timestamp")).alias("arrival_date"),
-        E.key_from(obj, key).alias("customer_id"),
-        text.alias("value_text"),
+        P.utf8_text(F.col("value")).alias("value_text"),
     ]
     if with_utf8_flag:
         cols.append(P.utf8_ok(F.col("value")).alias("utf8_ok"))
-    return one_per_position(raw.select(*cols))
+    keyed = E.with_customer_key(raw.select(*cols), key)
+    order = ["partition", "offset", "arrival_ts", "arrival_date", "customer_id", "value_text"]
+    return one_per_position(keyed.select(*order, *(["utf8_ok"] if with_utf8_flag else [])))
 
 
 def log_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +84,15 @@ def repeated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     text = F.col("value_text")
-    obj = P.parse_object(text, ["customerId"])
+    keyed = E.with_customer_key(t.records(LOG_TOPIC).where(text.isNotNull()))
     per_position = one_per_position(
-        t.records(LOG_TOPIC)
-        .where(text.isNotNull())
-        .select(
+        keyed.select(
             "partition",
             "offset",
             "arrival_ts",
             F.sha2(text, 256).alias("_digest"),
             F.length(text).alias("_length"),
-            E.key_from(obj, "customerId").alias("customer_id"),
+            "customer_id",
         )
     )
     first = F.min(F.struct("arrival_ts", "partition", "offset", "customer_id")).alias("_first")
@@ -134,33 +131,23 @@ def user_activity_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payloads of each customer key within each one-second batch, in position order."""
     t = Tables(spark, data_dir)
-    text = F.col("value_text")
-    obj = P.parse_object(text, ["customerId"])
-    keyed = one_per_position(
-        t.records(LOG_TOPIC).select(
-            "partition",
-            "offset",
-            utc_second(F.col("arrival_ts")).alias("batch_start"),
-            E.key_from(obj, "customerId").alias("customer_id"),
-            text,
+    keyed = E.with_customer_key(t.records(LOG_TOPIC))
+    per_position = one_per_position(
+        keyed.select(
+            "partition", "offset", utc_second(F.col("arrival_ts")).alias("batch_start"), "customer_id", "value_text"
         )
     )
-    return B.group_by_customer(keyed, ["batch_start"])
+    return B.group_by_customer(per_position, ["batch_start"])
 
 
 def customer_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group size, configured flag and a correlation id per one-second batch and customer key."""
     t = Tables(spark, data_dir)
-    obj = P.parse_object(F.col("value_text"), ["customerId"])
-    keyed = one_per_position(
-        t.records(LOG_TOPIC).select(
-            "partition",
-            "offset",
-            utc_second(F.col("arrival_ts")).alias("batch_start"),
-            E.key_from(obj, "customerId").alias("customer_id"),
-        )
+    keyed = E.with_customer_key(t.records(LOG_TOPIC))
+    per_position = one_per_position(
+        keyed.select("partition", "offset", utc_second(F.col("arrival_ts")).alias("batch_start"), "customer_id")
     )
-    return B.customer_batch_audit(keyed, t.start_configuration, ["batch_start"])
+    return B.customer_batch_audit(per_position, t.start_configuration, ["batch_start"])
 
 
 def batch_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

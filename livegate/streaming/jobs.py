@@ -271,18 +271,16 @@ def archive_batch(table: str, key: str, with_utf8_flag: bool) -> Callable[[DataF
     other batches are appended, never repeated.
     """
     def process(raw: DataFrame, batch_id: int) -> None:
-        text = P.utf8_text(F.col("value"))
         cols = [
             "partition",
             "offset",
             F.col("timestamp").alias("arrival_ts"),
-            E.key_from(P.parse_object(text, [key]), key).alias("customer_id"),
-            text.alias("value_text"),
+            P.utf8_text(F.col("value")).alias("value_text"),
         ]
         if with_utf8_flag:
             cols.append(P.utf8_ok(F.col("value")).alias("utf8_ok"))
         cols += [utc_date(F.col("timestamp")).alias("arrival_date"), F.lit(batch_id).cast("long").alias("batch_id")]
-        rows = one_per_position(spread_narrow_scan(raw).select(*cols))
+        rows = one_per_position(E.with_customer_key(spread_narrow_scan(raw).select(*cols), key))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
