@@ -144,13 +144,20 @@ def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good events, distinct users and first/last event time per customer key."""
-    good = _good_events(Tables(spark, data_dir))
-    return good.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(_real_user()).alias("users"),
-        F.min("event_ts").alias("first_event_ts"),
-        F.max("event_ts").alias("last_event_ts"),
+    """Good events, distinct users and first/last event time per customer key.
+
+    Distinct users are counted with two partial aggregations (per customer and
+    user, then per customer), which avoids duplicating rows for a distinct count.
+    """
+    good = _good_events(Tables(spark, data_dir)).select("customer_id", _real_user().alias("_user"), "event_ts")
+    per_user = good.groupBy("customer_id", "_user").agg(
+        F.count(F.lit(1)).alias("_events"), F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last")
+    )
+    return per_user.groupBy("customer_id").agg(
+        F.sum("_events").alias("events"),
+        F.count("_user").alias("users"),
+        F.min("_first").alias("first_event_ts"),
+        F.max("_last").alias("last_event_ts"),
     )
 
 
@@ -159,11 +166,21 @@ def daily_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     normalized = E.normalize_events(t.records(), extra=["arrival_ts"]).where(F.col("customer_id").isNotNull())
     good = F.col("error").isNull()
-    daily = normalized.groupBy("customer_id", utc_date(F.col("arrival_ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(good, F.lit(1))).alias("good"),
-        F.count(F.when(~good, F.lit(1))).alias("bad"),
-        F.count_distinct(F.when(good, _real_user())).alias("users"),
+    keyed = normalized.select(
+        "customer_id",
+        utc_date(F.col("arrival_ts")).alias("day"),
+        good.alias("_good"),
+        F.when(good, _real_user()).alias("_user"),
+    )
+    # Two partial aggregations give the distinct user count without duplicating rows.
+    per_user = keyed.groupBy("customer_id", "day", "_user").agg(
+        F.count(F.lit(1)).alias("_records"), F.count(F.when(F.col("_good"), F.lit(1))).alias("_good")
+    )
+    daily = per_user.groupBy("customer_id", "day").agg(
+        F.sum("_records").alias("records"),
+        F.sum("_good").alias("good"),
+        (F.sum("_records") - F.sum("_good")).alias("bad"),
+        F.count("_user").alias("users"),
     )
     configured = t.start_configuration.select("customer_id", F.lit(True).alias("_configured"))
     return daily.join(configured, "customer_id", "left").select(
@@ -295,10 +312,12 @@ def extract_user_activity_nested(spark: SparkSession, data_dir: str) -> DataFram
 def users_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good activity records and distinct users per customer key."""
     activity = E.extract_user_activity(Tables(spark, data_dir).records(ACTIVITY_TOPIC))
-    good = activity.where(F.col("error").isNull() & F.col("customer_id").isNotNull())
-    return good.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(_real_user(placeholder=E.DEFAULT_ACTIVITY_USER)).alias("users"),
+    good = activity.where(F.col("error").isNull() & F.col("customer_id").isNotNull()).select(
+        "customer_id", _real_user(placeholder=E.DEFAULT_ACTIVITY_USER).alias("_user")
+    )
+    per_user = good.groupBy("customer_id", "_user").agg(F.count(F.lit(1)).alias("_records"))
+    return per_user.groupBy("customer_id").agg(
+        F.sum("_records").alias("records"), F.count("_user").alias("users")
     )
 
 
