@@ -21,6 +21,12 @@ def sf(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def any_dir(request, data_root):
+    """Folders whose start snapshot need not be valid: the odd copy and sf0.01."""
+    return os.path.join(data_root, request.param)
+
+
 def utc(ts):
     return None if ts is None else ts.replace(tzinfo=timezone.utc)
 
@@ -29,28 +35,28 @@ def hour_of(ts):
     return ts.replace(minute=0, second=0, microsecond=0)
 
 
-def test_type_and_hour_counts(spark, sf):
-    good = X.good(sf)
-    got = {(r.customer_id, r.log_type): r.events for r in EJ.customer_event_type_counts(spark, sf).collect()}
+def test_type_and_hour_counts(spark, any_dir):
+    good = X.good(any_dir)
+    got = {(r.customer_id, r.log_type): r.events for r in EJ.customer_event_type_counts(spark, any_dir).collect()}
     assert got == dict(X.counts(good, lambda n: (n["customer_id"], n["log_type"])))
-    got = {(r.customer_id, utc(r.hour), r.log_type): r.events for r in EJ.hourly_customer_event_counts(spark, sf).collect()}
+    got = {(r.customer_id, utc(r.hour), r.log_type): r.events for r in EJ.hourly_customer_event_counts(spark, any_dir).collect()}
     assert got == dict(X.counts(good, lambda n: (n["customer_id"], hour_of(n["event_ts"]), n["log_type"])))
 
 
-def test_user_counts_and_spans(spark, sf):
-    good = X.good(sf)
+def test_user_counts_and_spans(spark, any_dir):
+    good = X.good(any_dir)
     users = [n for n in good if n["user_id"] not in (None, "NA")]
     exp = {}
     for key, rows in X.grouped(users, lambda n: (n["customer_id"], n["user_id"])).items():
         ts = [n["event_ts"] for n in rows]
         exp[key] = (len(rows), min(ts), max(ts))
-    got = {(r.customer_id, r.user_id): (r.events, utc(r.first_event_ts), utc(r.last_event_ts)) for r in EJ.user_event_counts(spark, sf).collect()}
+    got = {(r.customer_id, r.user_id): (r.events, utc(r.first_event_ts), utc(r.last_event_ts)) for r in EJ.user_event_counts(spark, any_dir).collect()}
     assert got == exp
     exp = {}
     for c, rows in X.grouped(good, lambda n: n["customer_id"]).items():
         ts = [n["event_ts"] for n in rows]
         exp[c] = (len(rows), len({n["user_id"] for n in rows if n["user_id"] not in (None, "NA")}), min(ts), max(ts))
-    got = {r.customer_id: (r.events, r.users, utc(r.first_event_ts), utc(r.last_event_ts)) for r in EJ.customer_activity_span(spark, sf).collect()}
+    got = {r.customer_id: (r.events, r.users, utc(r.first_event_ts), utc(r.last_event_ts)) for r in EJ.customer_activity_span(spark, any_dir).collect()}
     assert got == exp
 
 
@@ -66,20 +72,20 @@ def test_daily_summary(spark, sf):
     assert got == exp
 
 
-def test_late_events_and_lag_quantiles(spark, sf):
-    good = X.good(sf)
+def test_late_events_and_lag_quantiles(spark, any_dir):
+    good = X.good(any_dir)
     exp = {}
     lags = {}
     for c, g in X.grouped(good, lambda n: n["customer_id"]).items():
         ls = sorted((n["arrival_ts"] - n["event_ts"]) / timedelta(microseconds=1) / 1e6 for n in g)
         lags[c] = ls
         exp[c] = (len(g), sum(x > 3600 for x in ls), sum(x < -60 for x in ls), max(ls))
-    got = {r.customer_id: (r.events, r.late, r.ahead, r.max_lag_s) for r in EJ.late_event_report(spark, sf).collect()}
+    got = {r.customer_id: (r.events, r.late, r.ahead, r.max_lag_s) for r in EJ.late_event_report(spark, any_dir).collect()}
     assert set(got) == set(exp)
     for c in exp:
         assert got[c][:3] == exp[c][:3]
         assert got[c][3] == pytest.approx(exp[c][3], abs=1e-6)
-    for r in EJ.approx_arrival_lag_quantiles(spark, sf).collect():
+    for r in EJ.approx_arrival_lag_quantiles(spark, any_dir).collect():
         ls = lags[r.customer_id]
         n = len(ls)
         assert r.events == n
@@ -88,15 +94,15 @@ def test_late_events_and_lag_quantiles(spark, sf):
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
-def test_distinct_estimates(spark, sf):
-    good = X.good(sf)
+def test_distinct_estimates(spark, any_dir):
+    good = X.good(any_dir)
     exact = {c: len({n["user_id"] for n in g if n["user_id"] not in (None, "NA")}) for c, g in X.grouped(good, lambda n: n["customer_id"]).items()}
-    for r in EJ.approx_distinct_users_per_customer(spark, sf).collect():
+    for r in EJ.approx_distinct_users_per_customer(spark, any_dir).collect():
         e = exact[r.customer_id]
         assert abs(r.users_estimate - e) <= max(1, 0.05 * e)
-    recs = [(r, model.customer_key(r["value_text"])) for r in X.records(sf)]
+    recs = [(r, model.customer_key(r["value_text"])) for r in X.records(any_dir)]
     per_hour = X.grouped([(r, c) for r, c in recs if c is not None], lambda rc: hour_of(rc[0]["arrival_ts"]))
-    got = {utc(r.hour): r.customers_estimate for r in EJ.approx_distinct_customers_per_hour(spark, sf).collect()}
+    got = {utc(r.hour): r.customers_estimate for r in EJ.approx_distinct_customers_per_hour(spark, any_dir).collect()}
     assert set(got) == set(per_hour)
     for h, rows in per_hour.items():
         e = len({c for _, c in rows})
@@ -160,8 +166,8 @@ def test_batch_gate_summary(spark, sf):
     assert got == exp
 
 
-def test_topic_health(spark, sf):
-    recs = X.records(sf)
+def test_topic_health(spark, any_dir):
+    recs = X.records(any_dir)
     exp = {}
     for r in recs:
         if r["value_text"] is None:
@@ -170,7 +176,7 @@ def test_topic_health(spark, sf):
             exp[(r["partition"], r["offset"])] = "not_utf8"
         elif model.parse_object(r["value_text"])[0] is None:
             exp[(r["partition"], r["offset"])] = "not_object"
-    got = {(r.partition, r.offset): r.problem for r in TJ.undecodable_payloads(spark, sf).collect()}
+    got = {(r.partition, r.offset): r.problem for r in TJ.undecodable_payloads(spark, any_dir).collect()}
     assert got == exp
     groups = X.grouped([r for r in recs if r["value_text"] is not None], lambda r: r["value_text"])
     exp = {}
@@ -178,7 +184,7 @@ def test_topic_health(spark, sf):
         if len(g) >= 2:
             first = min(g, key=lambda r: (r["arrival_ts"], r["partition"], r["offset"]))
             exp[(first["partition"], first["offset"])] = (len(g), model.customer_key(text))
-    got = {(r.first_partition, r.first_offset): (r.copies, r.customer_id) for r in TJ.repeated_payloads(spark, sf).collect()}
+    got = {(r.first_partition, r.first_offset): (r.copies, r.customer_id) for r in TJ.repeated_payloads(spark, any_dir).collect()}
     assert got == exp
 
 
@@ -197,10 +203,10 @@ def test_group_and_audit(spark, sf):
     assert all(r.batch_uuid.startswith("_") and len(r.batch_uuid) == 37 for r in audit)
 
 
-def test_activity(spark, sf):
-    recs = X.records(sf, "activity_records")
-    top = {(r.partition, r.offset): r for r in EJ.extract_user_activity(spark, sf).collect()}
-    nested = {(r.partition, r.offset): r.user_id for r in EJ.extract_user_activity_nested(spark, sf).collect()}
+def test_activity(spark, any_dir):
+    recs = X.records(any_dir, "activity_records")
+    top = {(r.partition, r.offset): r for r in EJ.extract_user_activity(spark, any_dir).collect()}
+    nested = {(r.partition, r.offset): r.user_id for r in EJ.extract_user_activity_nested(spark, any_dir).collect()}
     assert len(top) == len(recs)
 
     def scalar(v, default):
@@ -231,20 +237,20 @@ def test_activity(spark, sf):
             users[cid][0] += 1
             if top[pos].user_id not in (None, "no_user_"):
                 users[cid][1].add(top[pos].user_id)
-    got = {r.customer_id: (r.records, r.users) for r in EJ.users_per_customer(spark, sf).collect()}
+    got = {r.customer_id: (r.records, r.users) for r in EJ.users_per_customer(spark, any_dir).collect()}
     assert got == {c: (n, len(u)) for c, (n, u) in users.items()}
 
 
-def test_notifications_and_outcomes(spark, sf):
-    notes = X.notifications(sf)
-    got = {(r.partition, r.offset): r for r in CJ.decode_notifications(spark, sf).collect()}
+def test_notifications_and_outcomes(spark, any_dir):
+    notes = X.notifications(any_dir)
+    got = {(r.partition, r.offset): r for r in CJ.decode_notifications(spark, any_dir).collect()}
     for n in notes:
         r = got[(n["partition"], n["offset"])]
         assert (r.seq, r.table_name, r.object_id, r.action, r.malformed) == (
             n["seq"], n["table_name"], n["object_id"], n["action"], n["malformed"]), n
-    got = {(r.partition, r.offset): r.outcome for r in CJ.classify_notifications(spark, sf).collect()}
+    got = {(r.partition, r.offset): r.outcome for r in CJ.classify_notifications(spark, any_dir).collect()}
     assert got == {(n["partition"], n["offset"]): n["outcome"] for n in notes}
-    got = {r.outcome: r.notifications for r in CJ.notification_outcome_counts(spark, sf).collect()}
+    got = {r.outcome: r.notifications for r in CJ.notification_outcome_counts(spark, any_dir).collect()}
     assert got == dict(Counter(n["outcome"] for n in notes))
 
 
@@ -351,3 +357,20 @@ def test_as_of_gate(spark, sf):
     at = datetime(2026, 10, 4, tzinfo=timezone.utc)
     cut = model.apply_notifications(start, [(n["outcome"], n["object_id"]) for n in notes if n["arrival_ts"] <= at], table, ok)
     assert {r.customer_id: (r.id, r.settings_json) for r in CJ.config_state_as_of(spark, sf).collect()} == cut
+
+
+def test_config_decoding_on_dirty_rows(spark, any_dir):
+    for name, snapshot in (("customer_config", "now"), ("customer_config_start", "start")):
+        rows = X.config_rows(any_dir, name)
+        errors = {r["id"]: X.settings_error(r["customer_id"], r["settings_json"]) for r in rows}
+        if name == "customer_config":
+            got = {r.id: r.error for r in CJ.decode_customer_config(spark, any_dir).collect()}
+            assert got == errors
+        got = {r.id: r.error for r in CJ.config_snapshot_validation(spark, any_dir).collect() if r.snapshot == snapshot}
+        assert got == {i: e for i, e in errors.items() if e}
+    shared = {r.customer_id: (r.rows, list(r.ids), r.kept_id) for r in CJ.shared_customer_rows(spark, any_dir).collect()}
+    ids = {}
+    for r in X.config_rows(any_dir, "customer_config"):
+        if r["customer_id"] is not None:
+            ids.setdefault(r["customer_id"], []).append(r["id"])
+    assert shared == {c: (len(v), sorted(v), max(v)) for c, v in ids.items() if len(v) >= 2}
