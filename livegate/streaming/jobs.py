@@ -186,13 +186,23 @@ def pinned_versions(spark: SparkSession, versions: ConfigVersions, paths: EventJ
     as before even if the configuration moved on in between.
     """
 
+    current: dict[int, DataFrame] = {}
+
     def choose(batch_id: int) -> DataFrame:
         marker = f"{paths.root}/config_used/batch_id={batch_id}"
         used = S.read_text_marker(spark, marker)
         if used is None:
             used = str(versions.latest())
             S.write_text_marker(spark, marker, used)
-        return versions.read(int(used))
+        n = int(used)
+        # Versions change only when notifications change something, so the one in
+        # use stays cached across event batches and is released when it is replaced.
+        if n not in current:
+            for old in current.values():
+                old.unpersist()
+            current.clear()
+            current[n] = versions.read(n).persist()
+        return current[n]
 
     return choose
 
