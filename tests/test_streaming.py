@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from livegate.operators import config as C
+from livegate.operators import events as E
+from livegate.plans import event_jobs, stream_jobs
 from livegate.plans.tables import CONFIG_NOW, CONFIG_START, Tables
 from livegate.sources.topics import TOPIC_SCHEMA, topic_stream
 from livegate.streaming import jobs as J
@@ -178,3 +180,19 @@ def test_live_pipeline_runs_both_queries_on_a_trigger(spark, data_root, scratch)
         r.customer_id for r in t.final_configuration().collect()
     }
     assert {r.customer_id for r in out.select("customer_id").distinct().collect()} <= allowed
+
+
+def test_drained_streams_equal_their_batch_forms(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, data_dir)
+
+    def rows(df):
+        return {(r.partition, r.offset): r.value for r in df.collect()}
+
+    export = rows(event_jobs.configured_event_export(spark, data_dir))
+    assert rows(stream_jobs.event_sink(spark, data_dir)) == export
+    assert rows(stream_jobs.streaming_static_config_gate(spark, data_dir)) == export
+    final = E.render_events(E.gate_by_config(E.normalize_events(t.records()), t.final_configuration()))
+    assert rows(stream_jobs.live_config_event_job(spark, data_dir)) == rows(final)
+    activity = {(r.partition, r.offset): tuple(r) for r in event_jobs.extract_user_activity(spark, data_dir).collect()}
+    assert {(r.partition, r.offset): tuple(r) for r in stream_jobs.user_activity_job(spark, data_dir).collect()} == activity
