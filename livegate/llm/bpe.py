@@ -2,10 +2,10 @@
 
 The tokenizer first splits text into words and then merges bytes inside each word, so the
 ids of a text are the ids of its words in order.  Every task splits its documents into
-words, encodes each distinct word once with the tokenizers library, and joins the ids back
-by position.  Decoding joins ids to their byte pieces the same way.  Both are array
-gathers, and no text or id is shuffled: joining the words of a whole corpus across machines
-would move several times its size.
+words, encodes each distinct word once, and joins the ids back by position.  Decoding joins
+ids to their byte pieces the same way.  Both joins are array gathers inside a task, and no
+text or id is shuffled: joining the words of a whole corpus across machines would move
+several times its size.
 
 Defined results: a null text is encoded as an empty one; null ids decode to null; ids
 outside the vocabulary decode to nothing, and bytes that are not UTF-8 to U+FFFD, as in the
@@ -32,7 +32,7 @@ WORD_PATTERN = (
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 BLOCK_BYTES = 2_000_000
-TABLE_WORDS = 200_000
+TABLE_WORDS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -59,14 +59,17 @@ class WordTable:
     """The distinct words seen so far, each with its ids.  It starts anew when it is large."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        from tiktoken import Encoding
+
+        spec = json.loads(tokenizer_json)
+        pieces = pieces_by_id(tokenizer_json)
+        # Merges are made in the order of the ids they lead to, so ids serve as ranks.
+        self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        ranks = {pieces[i]: i for i in spec["model"]["vocab"].values() if i not in self.added.values()}
+        whole_word = r"(?s).+"
+        self.merge = Encoding("words", pat_str=whole_word, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.split = regex.compile(WORD_PATTERN).findall
-        self.added = [token["content"] for token in json.loads(tokenizer_json)["added_tokens"]]
-        self.around_added = regex.compile("(" + "|".join(map(regex.escape, self.added or ["(?!)"])) + ")")
+        self.around_added = regex.compile("(" + ("|".join(map(regex.escape, self.added)) or "(?!)") + ")")
         self.restart = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
         self.clear()
 
@@ -99,33 +102,34 @@ class WordTable:
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.index]
-        if not new:
-            return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        found = [[self.added[w]] if w in self.added else self.merge(w) for w in new]
         counts = np.fromiter(map(len, found), "int64", len(found))
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "int32", int(counts.sum()))])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and where each text's ids begin and end."""
+    def look_up(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of lists of words, one after another, and the number of ids of each list."""
         if len(self.index) > TABLE_WORDS:
             self.clear()
-        ids, lengths = [], []
-        for text in texts:
-            length = 0
-            for section in self.sections(text):
-                words = self.words(section)
-                self.learn(set(words))
-                at = np.fromiter(map(self.index.__getitem__, words), "int64", len(words))
-                counts = self.counts[at]
-                ends = np.cumsum(counts)
-                total = int(ends[-1]) if len(ends) else 0
-                ids.append(self.ids[np.repeat(self.starts[at] - ends + counts, counts) + np.arange(total)])
-                length += total
-            lengths.append(length)
-        return np.concatenate([np.zeros(0, "int32"), *ids]), np.concatenate([[0], np.cumsum(lengths, dtype="int64")])
+        self.learn(set().union(*words))
+        lengths = np.fromiter(map(len, words), "int64", len(words))
+        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), "int64", int(lengths.sum()))
+        counts = self.counts[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(lengths)])])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's ids begin and end."""
+        if sum(map(len, texts)) <= 2 * BLOCK_BYTES:
+            ids, lengths = self.look_up([self.words(text) for text in texts])
+        else:  # holds a very long text: look up one section at a time
+            found = [[self.look_up([self.words(part)])[0] for part in self.sections(text)] for text in texts]
+            ids = np.concatenate([part for parts in found for part in parts])
+            lengths = [sum(map(len, parts)) for parts in found]
+        return ids, np.concatenate([[0], np.cumsum(lengths, dtype="int64")])
 
 
 def _with(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:

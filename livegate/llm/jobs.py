@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livegate.llm import bpe, mixing, token_counts
+from livegate.llm import bpe, embedding_links, mixing, near_duplicates, token_counts
 from livegate.llm.common import table, tokenizer_file
 
 MAX_TOKENS = 2048
@@ -41,3 +41,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     sized = docs.select("doc_id", mixing.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
     return mixing.mix(sized, SOURCE_WEIGHTS)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label."""
+    return embedding_links.embedding_links(table(spark, data_dir, "embeddings"))

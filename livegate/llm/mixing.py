@@ -127,10 +127,11 @@ def choose(docs: DataFrame, seed: int) -> DataFrame:
     cut = cut.withColumn("chosen", F.col("ahead") + F.col("within") <= F.col("rest")).drop("within")
     docs = saved(docs.where("whole IS NULL OR whole").withColumn("chosen", F.col("whole").isNotNull()).unionByName(cut), "mixing")
 
+    # One row for each pattern, of which there are MAX_PATTERNS at most.
     gaps = docs.groupBy("pattern").agg((F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap"))
-    left = docs.where("NOT chosen AND size > 0").join(gaps, "pattern").where("abs(size - gap) < gap")
+    left = docs.where("NOT chosen AND size > 0").join(F.broadcast(gaps), "pattern").where("abs(size - gap) < gap")
     fill = left.groupBy("pattern").agg(F.min_by("place", F.struct(F.abs(F.col("size") - F.col("gap")), "place")).alias("fill"))
-    docs = docs.join(fill, "pattern", "left")
+    docs = docs.join(F.broadcast(fill), "pattern", "left")
     once_more = F.col("chosen") | F.coalesce(F.col("place") == F.col("fill"), F.lit(False))
     return docs.withColumn("taken", (F.col("passes") + once_more.cast("int")) * F.col("size"))
 
