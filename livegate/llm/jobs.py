@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livegate.llm import bpe, embedding_links, mixing, near_duplicates, token_counts
-from livegate.llm.common import table, tokenizer_file
+from livegate.llm import bpe, embedding_links, language, mixing, near_duplicates, token_counts
+from livegate.llm.common import fold, table, tokenizer_file
 
 MAX_TOKENS = 2048
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -51,3 +51,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return embedding_links.embedding_links(table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; one of four folds is held out from learning."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    pieces = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    held_out = fold("doc_id", 4) == 2
+    models = language.learn_languages(docs.where(~held_out), pieces)
+    found = language.identify(docs.select("doc_id", "text"), models, pieces)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

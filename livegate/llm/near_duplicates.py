@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from livegate.llm.common import saved, text_blocks
 from livegate.llm.components import components
+from livegate.llm.word_hashes import WordHasher, mixed, odd_numbers, text_bytes
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -41,63 +42,27 @@ MOST_DIFFERENT = 2 * CHUNKS - 1
 BLOCK_BYTES = 2_000_000
 
 _PARTS = [f"s{i}" for i in range(SYMBOLS // 4)]  # four symbols of 16 bits in a long
-_random = np.random.Generator(np.random.PCG64(20))
-_odd = lambda n: _random.integers(0, 1 << 63, n, "uint64") * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES, _BASE, _WORD_FACTORS = _odd(256), int(_odd(1)[0]), _odd(SHINGLE_WORDS + 1)
-_FACTORS, _SHIFTS = _odd(SYMBOLS), _odd(SYMBOLS)
-_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_LOWER = np.arange(256, dtype="uint8")
-_LOWER[ord("A") : ord("Z") + 1] += 32
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit hashes."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) ^ (x >> np.uint64(32))
-
-
-def _powers(factor: int, n: int) -> np.ndarray:
-    out = np.full(n, factor, "uint64")
-    out[:1] = 1
-    return np.cumprod(out, dtype="uint64")
+_WORD_FACTORS, _FACTORS, _SHIFTS = odd_numbers(1, SHINGLE_WORDS + 1), odd_numbers(2, SYMBOLS), odd_numbers(3, SYMBOLS)
 
 
 class Shingler:
     """Hashes the shingles of a block of texts with array operations."""
 
     def __init__(self):
-        self.up = self.down = np.zeros(0, "uint64")
-
-    def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every word, and where each text's words begin and end."""
-        column = column.cast(pa.large_string()).fill_null("")
-        bounds = np.frombuffer(column.buffers()[1], "int64")[column.offset : column.offset + len(column) + 1]
-        data = np.frombuffer(column.buffers()[2] or b"", "uint8")[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
-        if len(self.up) <= len(data):
-            self.up, self.down = _powers(_BASE, len(data) + 1), _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
-        inside = ~_IS_SPACE[data]
-        breaks = np.zeros(len(data) + 1, bool)
-        breaks[bounds] = True
-        before, after = np.concatenate([[False], inside]), np.concatenate([inside, [False]])
-        starts = np.flatnonzero(after & (~before | breaks))
-        ends = np.flatnonzero(before & (~after | breaks))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[_LOWER[data]] * self.up[: len(data)], dtype="uint64")])
-        hashes = _mixed((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype("uint64"))
-        return hashes, np.searchsorted(starts, bounds)
+        self.hasher = WordHasher()
 
     def sets(self, column: pa.Array) -> list[np.ndarray]:
         """The distinct shingle hashes of every text, in order."""
-        words, bounds = self.words(column)
+        words, _, _, bounds = self.hasher.words(*text_bytes(column))
         many = max(0, len(words) - SHINGLE_WORDS + 1)
-        runs = _mixed(reduce(add, (words[i : i + many] * _WORD_FACTORS[i] for i in range(SHINGLE_WORDS))))
+        runs = mixed(reduce(add, (words[i : i + many] * _WORD_FACTORS[i] for i in range(SHINGLE_WORDS))))
         out = []
         for start, end in zip(bounds, bounds[1:]):
             if end - start >= SHINGLE_WORDS:
                 out.append(np.unique(runs[start : end - SHINGLE_WORDS + 1]))
             else:
                 few = words[start:end] * _WORD_FACTORS[: end - start]
-                out.append(_mixed(few.sum(keepdims=True, dtype="uint64") + _WORD_FACTORS[-1])[: end - start])
+                out.append(mixed(few.sum(keepdims=True, dtype="uint64") + _WORD_FACTORS[-1])[: end - start])
         return out
 
 
@@ -116,11 +81,11 @@ def signatures(docs: DataFrame, text: str) -> DataFrame:
             if len(full):
                 hashes = np.concatenate(sets)
                 starts = (np.cumsum(sizes) - sizes)[full]
-                whole[0, full] = np.add.reduceat(_mixed(hashes), starts)
-                whole[1, full] = np.add.reduceat(_mixed(hashes + _FACTORS[0]), starts)
+                whole[0, full] = np.add.reduceat(mixed(hashes), starts)
+                whole[1, full] = np.add.reduceat(mixed(hashes + _FACTORS[0]), starts)
                 for i in range(SYMBOLS):
                     least = np.minimum.reduceat(hashes * _FACTORS[i] + _SHIFTS[i], starts)
-                    symbols[i, full] = _mixed(least) & np.uint64(0xFFFF)
+                    symbols[i, full] = mixed(least) & np.uint64(0xFFFF)
             out |= {"set_a": whole[0].view("int64"), "set_b": whole[1].view("int64")}
             for i, part in enumerate(_PARTS):
                 four = (symbols[4 * i + k] << np.uint64(16 * k) for k in range(4))
