@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livegate.llm import bpe, embedding_links, language, mixing, near_duplicates, token_counts
+from livegate.llm import bpe, embedding_links, language, mixing, near_duplicates, quality, token_counts
 from livegate.llm.common import fold, table, tokenizer_file
 
 MAX_TOKENS = 2048
@@ -61,3 +61,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language.learn_languages(docs.where(~held_out), pieces)
     found = language.identify(docs.select("doc_id", "text"), models, pieces)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; one of three folds is held out from learning."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 3) == 1
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
+    scored = quality.score_quality(docs, quality.learn_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
