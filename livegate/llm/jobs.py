@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livegate.llm import bpe, embedding_links, language, mixing, near_duplicates, quality, token_counts
+from livegate.llm import bpe, embedding_links, html_text, language, mixing, near_duplicates, quality, token_counts
 from livegate.llm.common import fold, table, tokenizer_file
 
 MAX_TOKENS = 2048
@@ -70,3 +70,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
     scored = quality.score_quality(docs, quality.learn_quality(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
