@@ -181,8 +181,10 @@ class Scorer:
         return np.stack([np.bincount(text, each[place], len(column)) for each in logs.T], axis=1)
 
 
-def identify(docs: DataFrame, models: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row of ``docs``; columns of these names are replaced.
+def identify(
+    docs: DataFrame, models: DataFrame, rank_file: str, text: str = "text", lang: str = "lang_pred", score: str = "score"
+) -> DataFrame:
+    """Add ``lang`` and ``score`` to every row of ``docs``; columns of these names are replaced.
 
     ``models`` comes from :func:`learn_languages`.  It holds one row for each language.
     """
@@ -190,7 +192,7 @@ def identify(docs: DataFrame, models: DataFrame, rank_file: str, text: str = "te
     names = np.array([UNKNOWN, *(row["lang"] for row in found)], object)
     probabilities = np.array([row["probabilities"] for row in found]).reshape(-1, len(keys)).T
     shared = docs.sparkSession.sparkContext.broadcast((keys, probabilities))
-    kept = [f for f in docs.schema if f.name not in ("lang_pred", "score")]
+    kept = [f for f in docs.schema if f.name not in (lang, score)]
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) if len(found) else F.lit(False)
     asked = docs.select(*(f.name for f in kept), F.when(readable, lower(text)).alias("_letters"))
 
@@ -198,17 +200,17 @@ def identify(docs: DataFrame, models: DataFrame, rank_file: str, text: str = "te
         scorer = Scorer(*shared.value)
         for block in text_blocks(batches, "_letters", BLOCK_BYTES):
             column = block.column("_letters")
-            best, score = np.zeros(len(column), "int64"), np.zeros(len(column))
+            best, certain = np.zeros(len(column), "int64"), np.zeros(len(column))
             valid = column.is_valid().to_numpy(zero_copy_only=False)
             if valid.any():
                 logs = scorer.score(column)
                 chance = np.exp(logs - logs.max(axis=1, keepdims=True))
                 best = np.where(valid, logs.argmax(axis=1) + 1, 0)
-                score = np.where(valid, 1 / chance.sum(axis=1), 0.0)
+                certain = np.where(valid, 1 / chance.sum(axis=1), 0.0)
             columns = [block.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(names[best], pa.string()), pa.array(score)], [*(f.name for f in kept), "lang_pred", "score"]
+                [*columns, pa.array(names[best], pa.string()), pa.array(certain)], [*(f.name for f in kept), lang, score]
             )
 
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    added = [T.StructField(lang, T.StringType()), T.StructField(score, T.DoubleType())]
     return asked.mapInArrow(run, T.StructType([*kept, *added]))
