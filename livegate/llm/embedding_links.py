@@ -104,7 +104,10 @@ def embedding_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     nonzero = F.exists("vector", lambda x: x != 0)
     usable = F.coalesce(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite & nonzero, F.lit(False))
-    rows = rows.withColumn("usable", usable)
+    # Dividing by a power of two changes no cosine and keeps squares within the range of doubles.
+    power = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform("vector", lambda x: F.abs(x))))))
+    scaled = F.when(F.col("usable"), F.transform("vector", lambda x: x / power))
+    rows = rows.withColumn("usable", usable).select("vec_id", "label", "usable", scaled.alias("vector"))
     classes = rows.where("usable").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = saved(classes.withColumn("norm", F.sqrt(dot("vector", "vector"))), "vector-classes")
 

@@ -40,7 +40,8 @@ def pair_hashes(words: str) -> Column:
 def fingerprints(texts: DataFrame, ids: list[str], text: str = "text") -> DataFrame:
     """The ``fingerprint`` of every text, as 32 hexadecimal digits, beside its ``ids``."""
     terms = texts.select(*ids, F.xxhash64(text).alias("_text"), words_in(F.coalesce(text, F.lit(""))).alias("_words"))
-    terms = terms.select(*ids, "_text", F.explode_outer(pair_hashes("_words")).alias("a")).withColumn("b", F.xxhash64("a"))
+    terms = terms.select(*ids, "_text", F.explode_outer(pair_hashes("_words")).alias("a"))
+    terms = terms.withColumn("b", F.when(F.col("a").isNotNull(), F.xxhash64("a")))
     votes = [F.sum(F.shiftright(word, i).bitwiseAND(F.lit(_PAIR))).alias(f"{word}{i}") for word in "ab" for i in range(32)]
     counted = terms.groupBy(*ids, "_text").agg(F.count("a").alias("n"), *votes)
 

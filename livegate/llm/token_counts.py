@@ -109,7 +109,7 @@ def _encode_chunks(chunks: DataFrame, shared, chunk: int, overlap: int) -> DataF
 def _splice(encoded: DataFrame) -> DataFrame:
     """Tokens of each text, or null when two of its chunks share no stable start."""
     order = Window.partitionBy("text_key").orderBy("chunk")
-    before = lambda starts: F.filter(starts, lambda s: s["at"] == F.col("splice"))[0]["before"]
+    before = lambda starts: F.get(F.filter(starts, lambda s: s["at"] == F.col("splice")), F.lit(0))["before"]
     found = (
         encoded.withColumn("next_head", F.lead("head").over(order))
         .withColumn("splice", F.array_min(F.array_intersect(F.col("tail.at"), F.col("next_head.at"))))
