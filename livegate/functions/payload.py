@@ -23,6 +23,8 @@ BOOLEAN = "boolean"
 OBJECT = "object"
 ARRAY = "array"
 
+_MARK = "_end_of_payload"
+
 
 def utf8_text(value: Column) -> Column:
     """Decode a BINARY payload as UTF-8, each invalid byte sequence becoming U+FFFD."""
@@ -34,11 +36,16 @@ def utf8_ok(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def _wrapped(text: Column) -> Column:
-    # A payload that is exactly one JSON value parses as a one-element array once it
-    # is wrapped in brackets.  Trailing text, a byte-order mark, an empty payload or
-    # two concatenated values all break that, which gives strict parsing for free.
-    return F.concat(F.lit("["), text, F.lit("]"))
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _wrapped(text: Column, mark: Column) -> Column:
+    # A payload that is exactly one JSON value parses as the first of two elements once
+    # it stands in brackets before a mark.  Trailing text, a byte-order mark, an empty
+    # payload or two concatenated values all break that.  The mark is a hash of the
+    # payload, so a payload that closes the brackets itself cannot supply it.
+    return F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
@@ -51,10 +58,12 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     VARIANT null.
     """
     schema = T.ArrayType(
-        T.StructType([T.StructField(name, T.VariantType(), True) for name in fields])
+        T.StructType([*(T.StructField(name, T.VariantType(), True) for name in fields), T.StructField(_MARK, T.StringType(), True)])
     )
-    parsed = F.from_json(_wrapped(text), schema, {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    mark = F.concat(F.lit(f'{{"{_MARK}":"'), _mark(text), F.lit('"}'))
+    parsed = F.from_json(_wrapped(text, mark), schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_MARK] == _mark(text))
+    return F.when(whole, F.get(parsed, 0))
 
 
 def has_repeated_top_level_key(text: Column) -> Column:
@@ -98,9 +107,10 @@ def scalar_text(member: Column, kind: Column) -> Column:
 
 def json_value_or_string(text: Column) -> Column:
     """A VARIANT holding ``text`` parsed as one standard JSON value, else the text as a string."""
-    wrapped = F.try_parse_json(_wrapped(text))
+    wrapped = F.try_parse_json(_wrapped(text, F.concat(F.lit('"'), _mark(text), F.lit('"'))))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == _mark(text)
+    single = first.isNotNull() & marked & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     return (
         F.when(text.isNull(), F.lit(None).cast("variant"))
         .when(single, first)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from livegate.functions import payload as P
 from livegate.functions.columns import settled
 from livegate.sources.topics import number_in_order
+from livegate.streaming.storage import new_work_dir
 
 CONFIG_TABLE = "customer_config"
 ALL_TABLES = "*"
@@ -73,10 +74,9 @@ STATE_COLUMNS = ["customer_id", "id", "settings_json"]
 class InvalidConfigurationError(RuntimeError):
     """A full load of the config table met rows that would make the configuration invalid."""
 
-    def __init__(self, rows: list[tuple]):
-        self.rows = rows
-        shown = ", ".join(f"id={r[0]} customer_id={r[1]!r}: {r[2]}" for r in rows)
-        super().__init__(f"config table has invalid rows: {shown}")
+    def __init__(self, count: int, folder: str):
+        self.count, self.folder = count, folder
+        super().__init__(f"config table has {count} invalid rows, listed in {folder}")
 
 
 def _elements_are(values: Column, kind: str) -> Column:
@@ -166,15 +166,22 @@ def invalid_rows(table: DataFrame) -> DataFrame:
     return with_row_error(table).where(F.col("error").isNotNull()).select("id", "customer_id", "error")
 
 
-def load_configuration(table: DataFrame, report_limit: int = 20) -> DataFrame:
+def report_invalid_rows(table: DataFrame) -> tuple[int, str]:
+    """Write every invalid row (``id, customer_id, error``) to a new shared folder; their count and the folder."""
+    folder = new_work_dir(table.sparkSession, "invalid-config-rows")
+    invalid_rows(table).write.parquet(folder)
+    return table.sparkSession.read.parquet(folder).count(), folder
+
+
+def load_configuration(table: DataFrame) -> DataFrame:
     """Full load of a config table: latest row per customer, or fail on any invalid row.
 
-    Raises :class:`InvalidConfigurationError` naming up to ``report_limit`` of the
-    invalid rows (all of them are listed by :func:`invalid_rows`).
+    Raises :class:`InvalidConfigurationError` with the number of invalid rows and the
+    folder that lists them all.
     """
-    bad = invalid_rows(table).orderBy("id").limit(report_limit).collect()
-    if bad:
-        raise InvalidConfigurationError([(r.id, r.customer_id, r.error) for r in bad])
+    count, folder = report_invalid_rows(table)
+    if count:
+        raise InvalidConfigurationError(count, folder)
     return latest_config_per_customer(table)
 
 
@@ -226,7 +233,7 @@ def decode_notifications(notifications: DataFrame) -> DataFrame:
     as_long = (
         F.when(id_kind.isin(P.ABSENT, P.NULL), F.lit(-1).cast("long"))
         .when((id_kind == P.NUMBER) & id_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), id_text.try_cast("long"))
-        .when((id_kind == P.STRING) & id_text.rlike(r"^-?[0-9]+$"), id_text.try_cast("long"))
+        .when((id_kind == P.STRING) & id_text.rlike(r"^-?[0-9]+\z"), id_text.try_cast("long"))
     )
     staged = staged.select("*", as_long.alias("_id"))
     malformed = (

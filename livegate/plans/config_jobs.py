@@ -102,12 +102,9 @@ def refresh_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     table = t.config_table(CONFIG_NOW)
-    bad = C.invalid_rows(table).orderBy("id").limit(20).collect()
-    if bad:
-        log.warning(
-            "refresh keeps the configuration at start; the table has invalid rows: %s",
-            ", ".join(f"id={r.id} ({r.error})" for r in bad),
-        )
+    count, folder = C.report_invalid_rows(table)
+    if count:
+        log.warning("refresh keeps the configuration at start; the table has %d invalid rows, listed in %s", count, folder)
     return C.refresh_config(t.start_configuration, table)
 
 

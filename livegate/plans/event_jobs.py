@@ -223,11 +223,10 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_distinct_users_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per customer key (HyperLogLog++, mergeable across partitions)."""
+    """Estimated distinct users per customer key (HyperLogLog sketches of 2^14 cells, near exact for small counts)."""
     good = _good_events(Tables(spark, data_dir))
-    return good.groupBy("customer_id").agg(
-        F.approx_count_distinct(_real_user(), DISTINCT_RSD).cast("double").alias("users_estimate")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_real_user(), F.lit(14)))
+    return good.groupBy("customer_id").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("users_estimate"))
 
 
 def approx_distinct_customers_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

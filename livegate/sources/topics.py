@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from livegate.functions.payload import utf8_text
+from livegate.streaming.storage import reliable_checkpoint
 
 TOPIC_SCHEMA = T.StructType(
     [
@@ -71,8 +72,8 @@ def topic_records(raw: DataFrame) -> DataFrame:
 def one_per_position(df: DataFrame) -> DataFrame:
     """Keep one row per record position.
 
-    Spark plans this as a hash aggregate with a map-side partial step; the key is
-    unique per record, so no partition of the shuffle can be skewed.
+    Spark removes copies within each map task first; the key is unique per record, so
+    no partition of the shuffle can be skewed.
     """
     return df.dropDuplicates(POSITION)
 
@@ -90,15 +91,15 @@ def number_in_order(df: DataFrame, order: list[str], name: str = "seq") -> DataF
     ``monotonically_increasing_id``, whose upper bits hold the partition index.  The
     row counts of the ranges, one small row per partition, give each range its
     starting number through a broadcast join whose size is bounded by the number of
-    partitions.  ``order`` must be unique per row for the numbering to be
+    partitions.  The rows are saved between the two steps: a range partitioning that
+    runs twice can cut its ranges differently.  ``order`` must be unique per row for the numbering to be
     reproducible.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     local = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        reliable_checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()))
         .withColumn("_range", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )

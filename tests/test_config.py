@@ -13,9 +13,9 @@ from tests import model
 # Settings of the one config row the scenarios share (made up for the test).
 ROW_SETTINGS = json.dumps(
     {
-        "transform_segment_event": "tse", "segment_write_key": "swk", "advertiser_id": "advid",
-        "spark_segment_write_key": "spswk", "recorder_list": [], "consumer_key": "ck",
-        "private_key": "pk", "packagenames": {},
+        "private_key": "made-up-private", "consumer_key": "made-up-consumer", "advertiser_id": "shop-41",
+        "segment_write_key": "w-one", "spark_segment_write_key": "w-two", "transform_segment_event": "rename",
+        "packagenames": {}, "recorder_list": [],
     }
 )
 GOOD = '{"advertiser_id":"x"}'
@@ -65,7 +65,7 @@ def test_decode_settings_and_errors(spark):
         ],
     )
     rows = {r.id: r for r in C.decode_customer_config(table).collect()}
-    assert rows[1].error is None and rows[1].private_key == "pk" and rows[1].recorder_list == []
+    assert rows[1].error is None and rows[1].private_key == "made-up-private" and rows[1].recorder_list == []
     assert rows[2].error == "null_customer"
     for i in (3, 4, 5, 6, 7, 8, 10):
         assert rows[i].error == "bad_settings", i
@@ -75,7 +75,7 @@ def test_decode_settings_and_errors(spark):
 
 def test_decode_notifications(spark):
     notes = [
-        '{"tableName":"customer_config","action":"UPDATE","objectId":112233}',
+        '{"tableName":"customer_config","action":"UPDATE","objectId":90817}',
         '{"objectId":1,"action":"UPDATE","tableName":"customer_config"}',
         '{"tableName":"customer_config","action":"DELETE"}',
         '{"tableName":"customer_config","action":"DELETE","objectId":"7"}',
@@ -91,7 +91,7 @@ def test_decode_notifications(spark):
         '{"tableName":"","action":"REFRESH","objectId":1}',
     ]
     got = {r.seq: (r.table_name, r.object_id, r.action, r.outcome) for r in _notes(spark, notes).collect()}
-    assert got[1] == ("customer_config", 112233, "UPDATE", "upsert")
+    assert got[1] == ("customer_config", 90817, "UPDATE", "upsert")
     assert got[2] == ("customer_config", 1, "UPDATE", "upsert")
     assert got[3] == ("customer_config", -1, "DELETE", "missing_id")
     assert got[4][1:] == (7, "DELETE", "delete")
@@ -136,13 +136,15 @@ def test_lenient_refresh_reloads_without_id(spark):
 
 
 def test_latest_row_per_customer_and_load(spark):
-    table = _table(spark, [(1, "a", GOOD), (5, "a", GOOD), (3, "b", GOOD), (4, None, GOOD)])
+    unnamed = [(i, None, GOOD) for i in range(10, 40)]
+    table = _table(spark, [(1, "a", GOOD), (5, "a", GOOD), (3, "b", GOOD), *unnamed])
     got = sorted((r.customer_id, r.id) for r in C.latest_config_per_customer(table).collect())
     assert got == [("a", 5), ("b", 3)]
     try:
         C.load_configuration(table)
     except C.InvalidConfigurationError as err:
-        assert err.rows == [(4, None, "null_customer")]
+        listed = spark.read.parquet(err.folder).collect()
+        assert err.count == 30 and sorted((r.id, r.error) for r in listed) == [(i, "null_customer") for i in range(10, 40)]
     else:
         raise AssertionError("a NULL customer must fail the load")
 

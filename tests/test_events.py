@@ -16,7 +16,7 @@ from tests import model
 
 # Payloads made up for the test: every kind of member, odd texts and odd timestamps.
 PAYLOADS = [
-    '{"timestamp":"2019-07-18T23:59:59+00:00","customerId":"customer1","type":"FETCH","userId":"123","context":{}}',
+    '{"timestamp":"2024-03-05T08:15:30+00:00","customerId":"north-shop","type":"CLICK","userId":"u-77","context":{}}',
     '{"timestamp":"2019-07-18t23:59:59z","customerId":"c","type":7,"userId":42,"context":"free \\"text\\""}',
     '{"timestamp":"2019-07-18T23:59+05:30","customerId":12,"type":null,"userId":null,"context":null}',
     '{"timestamp":"2019-07-18T23:59:59.5+05:30","customerId":"c","type":"A","userId":{"id":1},"context":[1,2]}',
@@ -47,6 +47,10 @@ PAYLOADS = [
     "null",
     None,
     '{"timestamp":"2019-07-18T23:59:59Z","customerId":"ñandú \\u00e9","type":"A","userId":"","context":"{\\"a\\":1}"}',
+    '{"timestamp":"2024-03-05T08:15:30Z","customerId":"a","type":"A"}]',
+    '{"timestamp":"2024-03-05T08:15:30Z","customerId":"a","type":"A"}] junk',
+    '{"timestamp":"2024-03-05T08:15:30Z","customerId":"a","type":"A"},{"customerId":"b"}',
+    '{"timestamp":"2024-03-05T08:15:30Z","customerId":"a","type":"A","context":NaN}',
 ]
 
 
@@ -136,18 +140,18 @@ def test_validate_errors_in_order(spark):
 
 def test_render_sample_event(spark):
     df = spark.createDataFrame(
-        [("customer1", "2019-07-18T23:59:59Z", "FETCH", "{}", "123")],
+        [("north-shop", "2024-03-05T08:15:30Z", "CLICK", "{}", "u-77")],
         "c string, t string, l string, x string, u string",
     )
     cols = [F.col(c) for c in "ctlxu"]
     row = df.select(event_json(*cols).alias("j"), event_legacy_text(*cols).alias("legacy")).first()
     assert json.loads(row.j) == {
-        "customerId": "customer1", "timeStampStr": "2019-07-18T23:59:59Z", "logType": "FETCH",
-        "logContext": {}, "userId": "123",
+        "customerId": "north-shop", "timeStampStr": "2024-03-05T08:15:30Z", "logType": "CLICK",
+        "logContext": {}, "userId": "u-77",
     }
     assert row.legacy == (
-        '{\n "customerId" : "customer1",\n  "timeStampStr" : "2019-07-18T23:59:59Z",\n'
-        '  "logType" : "FETCH",\n  "logContext" : {},\n  "userId" : "123",\n}'
+        '{\n "customerId" : "north-shop",\n  "timeStampStr" : "2024-03-05T08:15:30Z",\n'
+        '  "logType" : "CLICK",\n  "logContext" : {},\n  "userId" : "u-77",\n}'
     )
 
 

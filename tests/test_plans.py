@@ -8,8 +8,10 @@ import os
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from livegate.plans import config_jobs, event_jobs, topic_jobs
+from livegate.plans import config_jobs, event_jobs, stream_jobs, topic_jobs
+from livegate.sources.topics import number_in_order
 
 
 def _plan(df) -> str:
@@ -42,3 +44,17 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<partition:int,offset:bigint,value:binary,timestamp:timestamp>" in plan
     plan = _plan(config_jobs.latest_config_per_customer(spark, data_dir))
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
+
+
+def test_numbers_in_order_are_unique_at_a_million_rows(spark):
+    rows = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("place"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    numbered = number_in_order(rows, ["place"])
+    got = numbered.agg(F.count_distinct("seq").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high"), F.min(F.length("payload")).alias("chars")).first()
+    assert tuple(got) == (1_000_000, 1, 1_000_000, 64)
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch):
+    for name in ("change_records", "customer_config", "customer_config_start"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    state = lambda folder: sorted((r.customer_id, r.id) for r in stream_jobs.config_sync_job(spark, folder).collect())
+    assert state(scratch) == state(f"{data_root}/sf0.001")
