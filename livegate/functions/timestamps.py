@@ -61,8 +61,8 @@ def instant_of(fields: Column) -> Column:
 def canonical_text_of(fields: Column, instant: Column) -> Column:
     """Canonical zoned text of a valid timestamp (``instant`` not NULL), else NULL.
 
-    Upper case; local date-time and offset as given; a zero offset is written ``Z``
-    and an offset's zero seconds are dropped; ``:SS`` is left out when seconds and
+    Upper case; local date-time and offset as given; a zero offset is written ``Z``;
+    ``:SS`` is left out when seconds and
     fraction are zero; a non-zero fraction is printed with 3, 6 or 9 digits, the
     fewest that hold it exactly.
     """
@@ -79,11 +79,7 @@ def canonical_text_of(fields: Column, instant: Column) -> Column:
         F.concat(F.lit(":"), second)
     )
     offset = fields["offset"]
-    offset_text = (
-        F.when(offset.rlike(_ZERO_OFFSET), F.lit("Z"))
-        .when(offset.endswith(":00") & (F.length(offset) == 9), F.substring(offset, 1, 6))
-        .otherwise(offset)
-    )
+    offset_text = F.when(offset.rlike(_ZERO_OFFSET), F.lit("Z")).otherwise(offset)
     return F.when(
         instant.isNotNull(),
         F.concat(fields["minutes_text"], seconds_text, fraction_text, offset_text),

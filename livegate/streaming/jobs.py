@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livegate.functions import payload as P
-from livegate.functions.timestamps import utc_date
+from livegate.functions.timestamps import HOUR_MICROS, utc_date
 from livegate.operators import batches as B
 from livegate.operators import config as C
 from livegate.operators import events as E
-from livegate.sources.topics import number_in_order, one_per_position, spread_narrow_scan
+from livegate.sources.topics import POSITION, number_in_order, one_per_position, spread_narrow_scan
 from livegate.streaming import storage as S
 from livegate.streaming.micro_batch import DEFAULT_TRIGGER, run_micro_batches
 from livegate.streaming.sinks import event_sink
@@ -38,13 +38,32 @@ class BadEventError(RuntimeError):
     """A micro-batch held events that cannot be normalized, and the job is set to fail on them."""
 
 
-def _dedupe(stream: DataFrame, dedup_delay: str | None) -> DataFrame:
-    # Copies of a position inside one micro-batch are removed by the operators.  A
-    # replayed dump can spread copies over several files; ``dedup_delay`` then adds
-    # Spark's watermark-bounded de-duplication on the arrival time the copies share.
-    if dedup_delay is None:
-        return stream
-    return stream.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+def first_deliveries(fn: Callable[[DataFrame, int], None], folder: str) -> Callable[[DataFrame, int], None]:
+    """``fn`` on only those records of each batch whose position no earlier batch held.
+
+    Positions are kept under ``<folder>/arrival_hour=<h>/batch_id=<n>``.  Copies of a record
+    share its arrival time, so a batch is compared with the hours it touches, whatever the
+    age of the stream.  A replayed batch is compared with earlier batches only and rewrites
+    its own positions.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrival = "arrival_ts" if "arrival_ts" in batch.columns else "timestamp"
+        hour = F.floor(F.unix_micros(arrival) / F.lit(HOUR_MICROS)).cast("long").alias("arrival_hour")
+        first, last = batch.select(hour).agg(F.min("arrival_hour"), F.max("arrival_hour")).first()
+        if first is not None:
+            touched = [n for n in S.child_numbers(spark, folder, "arrival_hour=") if first <= n <= last]
+            positions = batch.select(*POSITION, hour, F.lit(batch_id).cast("long").alias("batch_id"))
+            S.write_partitions(positions, folder, ["arrival_hour", "batch_id"])
+            if touched:
+                paths = [f"{folder}/arrival_hour={n}" for n in touched]
+                seen = spark.read.schema(positions.schema).option("basePath", folder).parquet(*paths)
+                earlier = seen.where(F.col("batch_id") < batch_id).select(*POSITION)
+                batch = batch.join(earlier, POSITION, "left_anti").select(*batch.columns)
+        fn(batch, batch_id)
+
+    return process
 
 
 # ------------------------------------------------------------------ configuration
@@ -64,10 +83,11 @@ class ConfigVersions:
         return [n for n in S.child_numbers(self.spark, self.root, "version=") if S.is_complete(self.spark, self.folder(n))]
 
     def latest(self, below: int | None = None) -> int:
-        done = [n for n in self.complete() if below is None or n < below]
-        if not done:
-            raise RuntimeError(f"no complete configuration version under {self.root}")
-        return done[-1]
+        """The newest complete version, below ``below`` if given."""
+        for n in reversed(S.child_numbers(self.spark, self.root, "version=")):
+            if (below is None or n < below) and S.is_complete(self.spark, self.folder(n)):
+                return n
+        raise RuntimeError(f"no complete configuration version under {self.root}")
 
     def read(self, n: int) -> DataFrame:
         return self.spark.read.parquet(self.folder(n)).select(*C.STATE_COLUMNS)
@@ -86,6 +106,9 @@ def load_start_configuration(versions: ConfigVersions, table: DataFrame) -> None
 EFFECTIVE = [C.UPSERT, C.DELETE, C.REFRESH]
 
 
+NOTIFICATION_ORDER = ["arrival_ts", "partition", "offset"]
+
+
 def config_sync_batch(
     versions: ConfigVersions,
     read_table: Callable[[], DataFrame],
@@ -95,28 +118,47 @@ def config_sync_batch(
 
     Version ``batch_id + 1`` is written only when the batch holds an upsert,
     delete or refresh; a replay of a batch whose version is complete does nothing.
-    Outcome counts per batch go to ``<root>/../outcomes/batch_id=<n>``.
+    Outcome counts per batch go to ``<root>_outcomes/batch_id=<n>``, the notifications
+    themselves to ``<root>_records/batch_id=<n>``.  A batch with a notification older than
+    one of an earlier batch rebuilds the configuration from version 0 and all saved
+    notifications, so the order of delivery does not matter.
     """
     spark = versions.spark
-    outcomes_root = f"{versions.root}_outcomes"
+    outcomes_root, records_root, newest_root = (f"{versions.root}_{kind}" for kind in ("outcomes", "records", "newest"))
+
+    def classified(records: DataFrame) -> DataFrame:
+        return C.classified_notifications(number_in_order(records, NOTIFICATION_ORDER), refresh_requires_id)
+
+    def newest_before(batch_id: int) -> list[int]:
+        text = S.read_text_marker(spark, f"{newest_root}/batch_id={batch_id - 1}")
+        return [int(n) for n in text.split()] if text else []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         n = batch_id + 1
         if S.is_complete(spark, versions.folder(n)):
             return
         records = one_per_position(batch.select("partition", "offset", "value_text", "arrival_ts"))
-        numbered = number_in_order(records, ["arrival_ts", "partition", "offset"])
-        classified = C.classified_notifications(numbered, refresh_requires_id).persist()
+        S.write_batch_folder(records, f"{records_root}/batch_id={batch_id}")
+        records = spark.read.schema(records.schema).parquet(f"{records_root}/batch_id={batch_id}")
+        place = F.struct(F.unix_micros("arrival_ts"), "partition", "offset")
+        oldest, newest = records.agg(F.min(place), F.max(place)).first()
+        before = newest_before(batch_id)
+        late = bool(before and oldest and list(oldest) < before)
+        S.write_text_marker(spark, f"{newest_root}/batch_id={batch_id}", " ".join(map(str, max(before, list(newest or [])))))
+        own = classified(records).persist()
         try:
-            counts = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("notifications"))
+            counts = own.groupBy("outcome").agg(F.count(F.lit(1)).alias("notifications"))
             S.write_batch_folder(counts, f"{outcomes_root}/batch_id={batch_id}")
-            if classified.where(F.col("outcome").isin(*EFFECTIVE)).limit(1).count() == 0:
+            if own.where(F.col("outcome").isin(*EFFECTIVE)).limit(1).count() == 0:
                 return
-            previous = versions.read(versions.latest(below=n))
-            state = C.apply_config_changes(previous, classified, read_table())
+            if late:
+                saved = spark.read.parquet(records_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
+                state = C.apply_config_changes(versions.read(0), classified(saved), read_table())
+            else:
+                state = C.apply_config_changes(versions.read(versions.latest(below=n)), own, read_table())
             versions.save(state, n)
         finally:
-            classified.unpersist()
+            own.unpersist()
 
     return apply
 
@@ -291,12 +333,7 @@ def archive_batch(table: str, key: str, with_utf8_flag: bool) -> Callable[[DataF
             cols.append(P.utf8_ok(F.col("value")).alias("utf8_ok"))
         cols += [utc_date(F.col("timestamp")).alias("arrival_date"), F.lit(batch_id).cast("long").alias("batch_id")]
         rows = one_per_position(E.with_customer_key(spread_narrow_scan(raw).select(*cols), key))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_date", "batch_id")
-            .parquet(table)
-        )
+        S.write_partitions(rows, table, ["arrival_date", "batch_id"])
 
     return process
 
@@ -307,10 +344,12 @@ def start(
     checkpoint: str,
     available_now: bool,
     trigger: str = DEFAULT_TRIGGER,
-    dedup_delay: str | None = None,
 ) -> StreamingQuery:
-    """Start a job's batch function over a record stream (optionally de-duplicated across batches)."""
-    return run_micro_batches(_dedupe(stream, dedup_delay), fn, checkpoint, trigger, available_now)
+    """Start a job's batch function over a record stream; a record delivered again is left out.
+
+    The positions already handled are kept in ``<checkpoint>_positions``.
+    """
+    return run_micro_batches(stream, first_deliveries(fn, f"{checkpoint}_positions"), checkpoint, trigger, available_now)
 
 
 def start_live_config_pipeline(

@@ -17,11 +17,14 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session does not name one (a local test session), a folder of our
-    own is made and recorded in the session so later calls agree.
+    When a local session does not name one, a folder of our own is made and recorded in
+    the session so later calls agree.  On a cluster the setting is required: executors
+    do not share a machine's temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="livegate-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")
@@ -74,6 +77,11 @@ def write_batch_folder(df: DataFrame, folder: str, fmt: str = "parquet") -> None
     df.write.mode("overwrite").format(fmt).save(folder)
 
 
+def write_partitions(df: DataFrame, table: str, by: list[str]) -> None:
+    """Write rows into a partitioned table, replacing only the partitions that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
+
+
 def write_text_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a one-line marker file (overwriting), e.g. which version a batch used."""
     fs, jpath = _fs_and_path(spark, path)

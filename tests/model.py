@@ -120,8 +120,6 @@ def parse_timestamp(raw):
         otext = "Z"
     else:
         otext = m.group(8)
-        if len(otext) == 9 and otext.endswith(":00"):
-            otext = otext[:6]
     return instant, raw.upper()[:16] + stext + ftext + otext
 
 

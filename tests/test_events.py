@@ -120,6 +120,7 @@ def test_timestamp_cases(spark):
         "2019-07-18T23:59:59+0530": None,
         "2019-07-18": None,
         "2019-02-30T00:00:00Z": None,
+        "2019-07-18T10:20:30+05:30:00": "2019-07-18T10:20:30+05:30:00",
         "2019-07-18T24:00:00Z": None,
     }
     payloads = [json.dumps({"timestamp": k}) for k in cases]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +197,47 @@ def test_drained_streams_equal_their_batch_forms(spark, data_root):
     assert rows(stream_jobs.live_config_event_job(spark, data_dir)) == rows(final)
     activity = {(r.partition, r.offset): tuple(r) for r in event_jobs.extract_user_activity(spark, data_dir).collect()}
     assert {(r.partition, r.offset): tuple(r) for r in stream_jobs.user_activity_job(spark, data_dir).collect()} == activity
+
+
+def test_records_delivered_again_or_out_of_order_count_once(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, data_dir)
+    _split_dump(spark, t.path("change_records"), f"{scratch}/changes", 3)
+    _split_dump(spark, t.path("log_records"), f"{scratch}/logs", 2)
+    versions = J.ConfigVersions(spark, f"{scratch}/config")
+    J.load_start_configuration(versions, t.config_table(CONFIG_START))
+    sync = J.config_sync_batch(versions, lambda: t.config_table(CONFIG_NOW))
+    archive = J.archive_batch(f"{scratch}/archive", "customerId", True)
+
+    def deliver(topic, part, name):
+        shutil.copytree(f"{scratch}/{topic}/part={part:03d}", f"{scratch}/{topic}-in/{name}")
+
+    def drain():
+        _run(J.start(_stream(spark, f"{scratch}/changes-in"), sync, f"{scratch}/c1", available_now=True))
+        raw = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/logs-in")
+        _run(J.start(raw, archive, f"{scratch}/c2", available_now=True))
+
+    # The newest part arrives first, and the oldest part a second time at the end.
+    for name, (changes, logs) in enumerate([(2, 1), (0, 0), (1, 1), (0, 0)]):
+        deliver("changes", changes, f"delivery-{name}")
+        deliver("logs", logs, f"delivery-{name}")
+        drain()
+
+    assert _state_rows(versions.read(versions.latest())) == _state_rows(t.final_configuration())
+    outcomes = spark.read.parquet(f"{versions.root}_outcomes")
+    assert outcomes.agg(F.sum("notifications")).first()[0] == t.notifications().count()
+    archived = spark.read.parquet(f"{scratch}/archive").select("partition", "offset")
+    assert archived.count() == archived.distinct().count() == t.records().select("partition", "offset").distinct().count()
+
+
+def test_streams_read_every_file_of_a_table_folder_in_several_batches(spark, data_root, scratch, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name in ("customer_config", "customer_config_start", "change_records"):
+        shutil.copy(f"{data_dir}/{name}.parquet", scratch)
+    spark.read.parquet(f"{data_dir}/log_records.parquet").repartition(3).write.parquet(f"{scratch}/log_records.parquet")
+    monkeypatch.setattr(stream_jobs, "FILES_PER_BATCH", 1)
+    written = stream_jobs.event_sink(spark, scratch)
+    export = event_jobs.configured_event_export(spark, data_dir)
+    columns = ["partition", "offset", "value"]
+    assert sorted(written.select(*columns).collect()) == sorted(export.select(*columns).collect())
+    assert written.select("batch_id").distinct().count() == 3
