@@ -15,7 +15,9 @@ chosen together.  The same input and seed give the same result.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ MAX_REPEATS = 3
 MAX_PATTERNS = 5_000
 # The seeded order is cut into this many ranges, so only the range with the cut is sorted.
 ORDER_BITS = 12
+# Documents with more than one part in so many of the words to choose are decided before the others.
+LONG_PART = 100
 
 
 def word_count(text: Column) -> Column:
@@ -104,36 +108,73 @@ def route(patterns: dict[tuple, int], quotas: dict, most: int = MAX_REPEATS) ->
     return {p: sum(room[e ^ 1] for e in arcs) for p, arcs in passes.items()}
 
 
+def decide_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which long documents are taken; rows come pattern by pattern, longest first.
+
+    Each is taken with the share of the undecided words that is still wanted, so length does not
+    change a document's chance.  One that does not fit stays out, and one without which the
+    others are too few is taken; where both hold, the choice that ends nearer to the goal is made.
+    """
+    now, wanted, others = None, 0, 0
+    for batch in batches:
+        chosen = []
+        for pattern, size, rest, place, words in zip(*(column.to_pylist() for column in batch.columns)):
+            if pattern != now:
+                now, wanted, others = pattern, rest, size
+            others -= words
+            fits, enough = words <= wanted, others >= wanted
+            if fits and enough:
+                take = (place / 2**64 + 0.5) * (others + words) < wanted
+            else:
+                take = fits or (not enough and words - wanted < wanted - others)
+            if take:
+                wanted = max(wanted - words, 0)
+            chosen.append(take)
+        yield batch.select(["pattern", "rest", "place", "words"]).append_column("chosen", pa.array(chosen, pa.bool_()))
+
+
 def choose(docs: DataFrame, seed: int) -> DataFrame:
-    """Add ``taken``: whole passes, plus whole documents in seeded order up to the pattern's goal.
+    """Add ``taken``: whole passes, plus whole documents by a seeded choice up to the pattern's goal.
 
     ``docs`` has ``doc_id``, ``size``, ``pattern`` and, per pattern, ``pattern_size`` and ``goal``.
-    The last gap is filled by the single document whose size comes nearest to it.
+    Long documents are decided first.  The others follow in seeded order up to what is left, and
+    the last gap is filled by the single document whose size comes nearest to it.
     """
     passes = F.when(F.col("pattern_size") > 0, F.floor(F.col("goal") / F.col("pattern_size"))).otherwise(0)
     docs = docs.withColumn("passes", F.least(passes, F.lit(MAX_REPEATS)))
     docs = docs.withColumn("rest", F.greatest(F.col("goal") - F.col("passes") * F.col("pattern_size"), F.lit(0)))
     docs = docs.withColumn("place", F.xxhash64(F.lit(seed), "doc_id"))
-    docs = docs.withColumn("range", F.shiftrightunsigned("place", 64 - ORDER_BITS))
+
+    # Rows with equal ids have one place and count as one document.
+    units = docs.where("size > 0 AND rest > 0").groupBy("pattern", "pattern_size", "rest", "place").agg(F.sum("size").alias("words"))
+    units = saved(units.withColumn("long", F.col("words") * LONG_PART > F.col("rest")), "mixing")
+    decided = "pattern string, rest long, place long, words long, chosen boolean"
+    long = units.where("long").select("pattern", "pattern_size", "rest", "place", "words")
+    long = long.repartition("pattern").sortWithinPartitions("pattern", F.desc("words"), "place")
+    long = saved(long.mapInArrow(decide_long, decided), "mixing")
+    filled = long.where("chosen").groupBy("pattern").agg(F.sum("words").alias("filled"))
+    short = units.where("NOT long").join(filled, "pattern", "left")
+    short = short.withColumn("left", F.col("rest") - F.coalesce("filled", F.lit(0)))
+    short = short.withColumn("range", F.shiftrightunsigned("place", 64 - ORDER_BITS))
 
     by_range = Window.partitionBy("pattern").orderBy("range")
-    ranges = docs.groupBy("pattern", "range").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-    ranges = ranges.withColumn("ahead", F.sum("words").over(by_range) - F.col("words")).where("ahead <= rest")
-    ranges = ranges.select("pattern", "range", "ahead", (F.col("ahead") + F.col("words") <= F.col("rest")).alias("whole"))
-    docs = docs.join(ranges, ["pattern", "range"], "left")
+    ranges = short.groupBy("pattern", "range", "left").agg(F.sum("words").alias("sum"))
+    ranges = ranges.withColumn("ahead", F.sum("sum").over(by_range) - F.col("sum")).where("ahead <= left")
+    ranges = ranges.select("pattern", "range", "ahead", (F.col("ahead") + F.col("sum") <= F.col("left")).alias("whole"))
+    short = short.join(ranges, ["pattern", "range"], "left")
 
     by_place = Window.partitionBy("pattern").orderBy("place")
-    cut = docs.where("NOT whole").withColumn("within", F.sum("size").over(by_place))
-    cut = cut.withColumn("chosen", F.col("ahead") + F.col("within") <= F.col("rest")).drop("within")
-    docs = saved(docs.where("whole IS NULL OR whole").withColumn("chosen", F.col("whole").isNotNull()).unionByName(cut), "mixing")
+    cut = short.where("NOT whole").withColumn("chosen", F.col("ahead") + F.sum("words").over(by_place) <= F.col("left"))
+    short = short.where("whole IS NULL OR whole").withColumn("chosen", F.col("whole").isNotNull()).unionByName(cut)
+    units = saved(short.select(long.columns).unionByName(long), "mixing")
 
     # One row for each pattern, of which there are MAX_PATTERNS at most.
-    gaps = docs.groupBy("pattern").agg((F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap"))
-    left = docs.where("NOT chosen AND size > 0").join(F.broadcast(gaps), "pattern").where("abs(size - gap) < gap")
-    fill = left.groupBy("pattern").agg(F.min_by("place", F.struct(F.abs(F.col("size") - F.col("gap")), "place")).alias("fill"))
-    docs = docs.join(F.broadcast(fill), "pattern", "left")
-    once_more = F.col("chosen") | F.coalesce(F.col("place") == F.col("fill"), F.lit(False))
-    return docs.withColumn("taken", (F.col("passes") + once_more.cast("int")) * F.col("size"))
+    gaps = units.groupBy("pattern").agg((F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("words")).otherwise(0))).alias("gap"))
+    left = units.where("NOT chosen").join(F.broadcast(gaps), "pattern").where("abs(words - gap) < gap")
+    fill = left.groupBy("pattern").agg(F.min_by("place", F.struct(F.abs(F.col("words") - F.col("gap")), "place")).alias("place"))
+    more = units.where("chosen").select("pattern", "place").unionByName(fill).withColumn("more", F.lit(1))
+    docs = docs.join(more, ["pattern", "place"], "left")
+    return docs.withColumn("taken", (F.col("passes") + F.coalesce("more", F.lit(0))) * F.col("size"))
 
 
 def mix(docs: DataFrame, weight_cycle: tuple[float, ...], seed: int = 0, members: str = "sources") -> DataFrame:

@@ -61,3 +61,12 @@ def test_mix_meets_targets_with_overlapping_sources(spark):
     assert len(got) == len(rows) and all(r["taken"] in {n * r["size"] for n in range(4)} for r in got)
     assert sum(r["taken"] for r in got) == pytest.approx(sum(r[1] for r in rows), rel=0.01)
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix(docs.repartition(7), (1.0, 3.0)).collect()))
+
+
+@pytest.mark.parametrize("weights", [(1.0, 2.0), (2.0, 1.0), (1.0, 1.2), (1.2, 1.0)])
+def test_mix_meets_targets_beside_a_document_of_half_a_source(spark, weights):
+    rows = [(i, 20 + i % 9, ["ab"[i % 2]]) for i in range(4000)] + [(9000, 48_000, ["a"]), (9001, 48_000, ["b"])]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
+    for seed in range(3):
+        got = mixing.mix(docs, weights, seed).groupBy("target").agg({"taken": "sum"}).collect()
+        assert len(got) == 2 and all(r["sum(taken)"] == pytest.approx(r["target"], rel=0.002) for r in got)
