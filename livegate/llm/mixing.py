@@ -5,7 +5,8 @@ sources they belong to, so the flow network has one node for each such pattern a
 source, whatever the number of documents.  Words flow from patterns to the quotas of their
 sources; the first pass over a pattern is free and every further repetition costs more, so
 repetition is spread evenly.  Each pattern then repeats its documents as whole passes, and a
-seeded choice of whole documents makes up the rest.
+seeded choice of whole documents makes up the rest.  Where there are very many sources and no
+document belongs to two of them, each source takes its target and no flow is needed.
 
 Defined results: a null source is a source of its own; a document without words is taken
 zero times; no document is taken more than ``MAX_REPEATS`` times.  Rows with equal ids are
@@ -18,13 +19,13 @@ from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from livegate.llm.common import WORD, saved
 
 MAX_REPEATS = 3
-# The flow is solved on the driver; corpora have tens of sources and few ways to combine them.
+# The flow for overlapping sources is solved on the driver, for so many ways to combine them.
 MAX_PATTERNS = 5_000
 # The seeded order is cut into this many ranges, so only the range with the cut is sorted.
 ORDER_BITS = 12
@@ -168,15 +169,62 @@ def choose(docs: DataFrame, seed: int) -> DataFrame:
     short = short.where("whole IS NULL OR whole").withColumn("chosen", F.col("whole").isNotNull()).unionByName(cut)
     units = saved(short.select(long.columns).unionByName(long), "mixing")
 
-    # One row for each pattern, of which there are MAX_PATTERNS at most.
-    gaps = units.groupBy("pattern").agg((F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("words")).otherwise(0))).alias("gap"))
-    left = units.where("NOT chosen").join(F.broadcast(gaps), "pattern").where("abs(words - gap) < gap")
+    # One row for each pattern, saved so that Spark knows whether they are few enough to broadcast.
+    gap = F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("words")).otherwise(0))
+    gaps = saved(units.groupBy("pattern").agg(gap.alias("gap")), "mixing")
+    left = units.where("NOT chosen").join(gaps, "pattern").where("abs(words - gap) < gap")
     fill = left.groupBy("pattern").agg(F.min_by("place", F.struct(F.abs(F.col("words") - F.col("gap")), "place")).alias("place"))
     more = units.where("chosen").select("pattern", "place").unionByName(fill).withColumn("more", F.lit(1))
     docs = docs.join(more, ["pattern", "place"], "left")
     return docs.withColumn("taken", (F.col("passes") + F.coalesce("more", F.lit(0))) * F.col("size"))
 
 
+def plan_by_flow(found: list[Row], weight_cycle: tuple[float, ...]) -> list[tuple]:
+    """``pattern``, its size and goal, and the first source's size and target, for overlapping sources."""
+    patterns = {tuple(row["sources"]): row["size"] for row in found}
+    sources = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
+    sizes = [sum(size for p, size in patterns.items() if s in p) for s in sources]
+    weights = [weight_cycle[i % len(weight_cycle)] for i in range(len(sources))]
+    all_words, members_words = sum(patterns.values()), sum(sizes)
+    targets = share_by_weight(sizes, weights)
+    if members_words > all_words:  # overlapping sources count shared documents more than once
+        targets = [t * all_words / members_words for t in targets]
+    taken = route(patterns, {s: round(t) for s, t in zip(sources, targets)})
+    of = {s: (size, target) for s, size, target in zip(sources, sizes, targets)}
+    return [(row["pattern"], row["size"], taken[p := tuple(row["sources"])], *(of[p[0]] if p else (0, 0.0))) for row in found]
+
+
+def plan_by_source(groups: DataFrame, weight_cycle: tuple[float, ...]) -> DataFrame:
+    """The same plan for any number of sources that do not overlap, each of which takes its target.
+
+    A source's target is its weight times a level common to all, or ``MAX_REPEATS`` times its
+    size if that is less.  The level rises until the targets add up to all words.
+    """
+    order = F.asc_nulls_last("source")
+    named = groups.where("size(sources) = 1").select("pattern", "size", F.get("sources", F.lit(0)).alias("source"))
+    named = saved(named.repartitionByRange(order).withColumn("part", F.spark_partition_id()), "mixing")
+    parts = named.groupBy("part").agg(F.count("*").alias("rows"))
+    parts = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    weight = F.get(F.array(*map(F.lit, weight_cycle)), (number % len(weight_cycle)).cast("int"))
+    named = saved(named.join(F.broadcast(parts), "part").select("pattern", "size", weight.alias("weight")), "mixing")
+
+    most, level, full = F.col("size") * MAX_REPEATS, 0.0, -1
+    while True:
+        is_full = most < F.col("weight") * level
+        words, held, weights, now_full = named.agg(
+            F.sum("size"), F.sum(F.when(is_full, most).otherwise(0)), F.sum(F.when(is_full, 0.0).otherwise(F.col("weight"))), F.count_if(is_full)
+        ).first()
+        if now_full == full:
+            break
+        level, full = (words - held) / weights, now_full
+    target = F.least(most.cast("double"), F.col("weight") * level)
+    named = named.select("pattern", F.col("size").alias("source_size"), target.alias("target"))
+    plan = groups.select("pattern", F.col("size").alias("pattern_size")).join(named, "pattern", "left")
+    plan = plan.na.fill(0, ["source_size", "target"])  # documents without any source
+    return saved(plan.select("pattern", "pattern_size", F.rint("target").cast("long").alias("goal"), "source_size", "target"), "mixing")
+
+
 def mix(docs: DataFrame, weight_cycle: tuple[float, ...], seed: int = 0, members: str = "sources") -> DataFrame:
     """How many words of each document a mix takes.
 
@@ -188,20 +236,14 @@ def mix(docs: DataFrame, weight_cycle: tuple[float, ...], seed: int = 0, members
     spark = docs.sparkSession
     docs = docs.select("doc_id", "size", F.array_sort(F.array_distinct(members)).alias("sources"))
     docs = saved(docs.withColumn("pattern", F.to_json("sources", {"ignoreNullFields": "false"})), "mixing")
-    found = docs.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources; merge sources before mixing")
-    patterns = {tuple(row["sources"]): row["size"] for row in found}
-    sources = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
-    sizes = [sum(size for p, size in patterns.items() if s in p) for s in sources]
-    weights = [weight_cycle[i % len(weight_cycle)] for i in range(len(sources))]
-    all_words, members_words = sum(patterns.values()), sum(sizes)
-    targets = share_by_weight(sizes, weights)
-    if members_words > all_words:  # overlapping sources count shared documents more than once
-        targets = [t * all_words / members_words for t in targets]
-    taken = route(patterns, {s: round(t) for s, t in zip(sources, targets)})
-    of = {s: (size, target) for s, size, target in zip(sources, sizes, targets)}
-    goals = [(row["pattern"], row["size"], taken[p := tuple(row["sources"])], *(of[p[0]] if p else (0, 0.0))) for row in found]
-    plan = spark.createDataFrame(goals, "pattern string, pattern_size long, goal long, source_size long, target double")
-    mixed = choose(docs.join(F.broadcast(plan), "pattern"), seed)
+    groups = saved(docs.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "mixing")
+    found = groups.limit(MAX_PATTERNS + 1).collect()
+    if len(found) <= MAX_PATTERNS:
+        columns = "pattern string, pattern_size long, goal long, source_size long, target double"
+        plan = F.broadcast(spark.createDataFrame(plan_by_flow(found, weight_cycle), columns))
+    elif groups.where("size(sources) > 1").isEmpty():
+        plan = plan_by_source(groups, weight_cycle)
+    else:
+        raise ValueError(f"more than {MAX_PATTERNS} combinations of overlapping sources; merge sources before mixing")
+    mixed = choose(docs.join(plan, "pattern"), seed)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")

@@ -70,3 +70,16 @@ def test_mix_meets_targets_beside_a_document_of_half_a_source(spark, weights):
     for seed in range(3):
         got = mixing.mix(docs, weights, seed).groupBy("target").agg({"taken": "sum"}).collect()
         assert len(got) == 2 and all(r["sum(taken)"] == pytest.approx(r["target"], rel=0.002) for r in got)
+
+
+def test_mix_of_many_sources_equals_the_mix_by_flow(spark, monkeypatch):
+    rows = [(i, 1 + i % 7, [f"host{i * i % 211 % 60}"]) for i in range(3000)] + [(i, 5, [None]) for i in range(3000, 3040)]
+    rows += [(9000, 0, ["empty"]), (9001, 4, []), (9002, 20_000, ["large"])]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
+    by_id = lambda mixed: sorted((r["doc_id"], r["size"], r["source_size"], round(r["target"], 6), r["taken"]) for r in mixed.collect())
+    want = by_id(mixing.mix(docs, (5.0, 2.0, 1.0)))
+    monkeypatch.setattr(mixing, "MAX_PATTERNS", 10)
+    assert by_id(mixing.mix(docs, (5.0, 2.0, 1.0))) == want
+    both = spark.createDataFrame([(9003, 1, ["host1", "host2"])], docs.schema)
+    with pytest.raises(ValueError, match="overlapping"):
+        mixing.mix(docs.unionByName(both), (5.0, 2.0, 1.0))
