@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,94 +33,131 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from livegate.llm.common import text_blocks
-from livegate.llm.word_hashes import WordHasher, text_bytes
+from livegate.llm.word_hashes import WordHasher, odd_numbers, text_bytes
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 400  # of each language, about
 SAMPLE_CHARS = 4_000_000  # of text of each language, the most one task learns from
 ROUNDS = 4
-PIECE_BYTES = 6  # the longest pieces that are used
-WORD_BYTES = 32  # longer runs of letters are read as several words, whose likelihoods stay within doubles
+RESCALE = 16  # bytes of a word after which its likelihoods are scaled anew, so that they stay within doubles
 SMOOTHING = 0.5  # times that a piece counts as seen without being seen
 BLOCK_BYTES = 2_000_000
+GROUP_BYTES = 1 << 19  # of words that are cut into pieces together
 KNOWN_WORDS = 1_000_000
 
 _ASCII_LETTERS = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
 NOT_LETTERS = ~(_ASCII_LETTERS | (np.arange(256) >= 0x80))
+_BYTE_KEYS, _BASE = odd_numbers(30, 256), int(odd_numbers(31, 1)[0])
 
 
-def vocabulary(rank_file: str) -> np.ndarray:
-    """Keys of the pieces of a rank file that can be part of a word, single bytes included."""
+class Vocabulary(NamedTuple):
+    keys: np.ndarray  # sorted 64-bit hashes of the pieces
+    longest: int  # bytes of the longest piece
+
+
+def vocabulary(rank_file: str) -> Vocabulary:
+    """The pieces of a rank file that can be part of a word, single bytes included.
+
+    A piece that begins with a space stands for the same letters without it.
+    """
     with open(rank_file, "rb") as file:
-        pieces = {base64.b64decode(line.split()[0]).lower() for line in file if line.strip()}
+        pieces = {base64.b64decode(line.split()[0]).lower().removeprefix(b" ") for line in file if line.strip()}
     pieces |= {bytes([b]) for b in range(256)}
-    kept = [p for p in pieces if len(p) <= PIECE_BYTES and not NOT_LETTERS[np.frombuffer(p, "uint8")].any()]
-    return np.unique(np.array([int.from_bytes(b"\x01" + p, "big") for p in kept], "uint64"))
-
-
-def _groups(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of equal length as rows of a matrix of bytes, with their places."""
-    lengths = ends - starts
-    order = np.argsort(lengths, kind="stable")
-    cuts = np.flatnonzero(np.diff(lengths[order])) + 1
-    for group in np.split(order, cuts) if len(order) else []:
-        length = lengths[group[0]]
-        for part in np.array_split(group, max(1, -(-len(group) * length // most))):
-            yield part, data[starts[part][:, None] + np.arange(length)]
-
-
-def _pieces(letters: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For every end and size: which rows have a piece there, and which piece."""
-    wide = letters.astype("uint64")
-    for end in range(1, letters.shape[1] + 1):
-        key, shift = np.zeros(len(letters), "uint64"), 0
-        for size in range(1, min(end, PIECE_BYTES) + 1):
-            key = key | wide[:, end - size] << np.uint64(shift)
-            shift += 8
-            asked = key | np.uint64(1 << shift)
-            at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-            rows = np.flatnonzero(keys[at] == asked)
-            if len(rows):
-                yield end, size, rows, at[rows]
-
-
-def forward(letters: np.ndarray, keys: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """Log likelihood of every row of ``letters`` under every column of ``probabilities``."""
-    totals = np.zeros((letters.shape[1] + 1, len(letters), probabilities.shape[1]))
-    totals[0] = 1
-    for end, size, rows, piece in _pieces(letters, keys):
-        totals[end, rows] += totals[end - size, rows] * probabilities[piece]
-    return np.log(totals[-1])
-
-
-def expected_counts(letters: np.ndarray, weights: np.ndarray, keys: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """How often each piece is used, over all segmentations of the words by their likelihood."""
-    length = letters.shape[1]
-    found = list(_pieces(letters, keys))
-    ahead, behind = np.zeros((2, length + 1, len(letters)))
-    ahead[0] = behind[length] = 1
-    for end, size, rows, piece in found:
-        ahead[end, rows] += ahead[end - size, rows] * probabilities[piece]
-    for end, size, rows, piece in reversed(found):
-        behind[end - size, rows] += behind[end, rows] * probabilities[piece]
-    share = weights / ahead[length]
-    counts = np.zeros(len(keys))
-    for end, size, rows, piece in found:
-        used = ahead[end - size, rows] * probabilities[piece] * behind[end, rows] * share[rows]
-        counts += np.bincount(piece, used, len(keys))
-    return counts
-
-
-def learn(texts: pa.Array, keys: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    kept = [p for p in pieces if p and not NOT_LETTERS[np.frombuffer(p, "uint8")].any()]
+    values = _BYTE_KEYS.tolist()
+    keys = [sum(values[b] * pow(_BASE, i, 1 << 64) for i, b in enumerate(reversed(p))) % (1 << 64) for p in kept]
+    return Vocabulary(np.unique(np.array(keys, "uint64")), max(map(len, kept)))
+
+
+class Lattice:
+    """All pieces that occur in a group of words, by the place where they end.
+
+    A word of n bytes has n + 1 slots, one for each place where it can be cut.
+    """
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Vocabulary):
+        self.lengths, self.longest = ends - starts, pieces.longest  # the shortest word comes first
+        self.last = np.cumsum(self.lengths + 1) - 1
+        self.first = self.last - self.lengths
+        self.slots = int(self.last[-1]) + 1
+        place = np.arange(self.slots) - np.repeat(self.first, self.lengths + 1)
+        letters = _BYTE_KEYS[data[np.maximum(np.repeat(starts, self.lengths + 1) + place - 1, 0)]]
+        end = np.flatnonzero(place)
+        key, power, found = np.zeros(len(end), "uint64"), 1, []
+        for size in range(1, pieces.longest + 1):
+            inside = place[end] >= size
+            end, key = end[inside], key[inside]
+            if not len(end):
+                break
+            key = key + letters[end - size + 1] * np.uint64(power)
+            power = power * _BASE % (1 << 64)
+            at = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
+            match = np.flatnonzero(pieces.keys[at] == key)
+            found.append((end[match], end[match] - size, at[match]))
+        ends_at, starts_at, piece = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(place[ends_at] * self.slots + ends_at, kind="stable")
+        self.ends, self.starts, self.piece = ends_at[order], starts_at[order], piece[order]
+        # The pieces that end at the n-th byte of any word, and among them the first of each word.
+        self.steps = np.searchsorted(place[self.ends], np.arange(1, self.lengths[-1] + 2))
+        self.heads = np.flatnonzero(np.diff(self.ends, prepend=-1))
+        self.head_steps = np.searchsorted(self.heads, self.steps)
+
+    def forward(self, probabilities: np.ndarray, shares: np.ndarray | None = None) -> np.ndarray:
+        """Log likelihood of every word under every column of ``probabilities``.
+
+        ``shares`` receives how likely each piece is the last one before its end.
+        """
+        totals = np.zeros((self.slots, probabilities.shape[1]))
+        totals[self.first] = 1
+        logs = np.zeros((len(self.first), probabilities.shape[1]))
+        for n in range(len(self.steps) - 1):
+            if n and n % RESCALE == 0:
+                open_ = np.searchsorted(self.lengths, n, side="right")
+                now = self.first[open_:] + n
+                scale = totals[now]
+                logs[open_:] += np.log(scale)
+                for back in range(min(n + 1, self.longest)):
+                    totals[now - back] /= scale
+            some = slice(self.steps[n], self.steps[n + 1])
+            heads = self.heads[self.head_steps[n] : self.head_steps[n + 1]]
+            ways = totals[self.starts[some]] * probabilities[self.piece[some]]
+            totals[self.ends[heads]] = np.add.reduceat(ways, heads - some.start)
+            if shares is not None:
+                shares[some] = (ways / totals[self.ends[some]])[:, 0]
+        return logs + np.log(totals[self.last])
+
+    def expected_counts(self, times: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+        """How often each piece is used, over all segmentations of the words by their likelihood."""
+        used = np.zeros(len(self.ends))
+        self.forward(probabilities[:, None], used)
+        cuts = np.zeros(self.slots)  # how often a word is cut there
+        cuts[self.last] = times
+        for n in reversed(range(len(self.steps) - 1)):
+            some = slice(self.steps[n], self.steps[n + 1])
+            used[some] *= cuts[self.ends[some]]
+            cuts[self.starts[some]] += used[some]
+        return np.bincount(self.piece, used, len(probabilities))
+
+
+def lattices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Vocabulary) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Words of similar length together, with their places."""
+    order = np.argsort(ends - starts, kind="stable")
+    group = np.cumsum((ends - starts)[order]) // GROUP_BYTES
+    for part in np.split(order, np.flatnonzero(np.diff(group)) + 1) if len(order) else []:
+        yield part, Lattice(data, starts[part], ends[part], pieces)
+
+
+def learn(texts: pa.Array, pieces: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
     """The probability of every piece in one language."""
     data, bounds = text_bytes(texts)
-    words = WordHasher(NOT_LETTERS, WORD_BYTES).words(data, bounds)
+    words = WordHasher(NOT_LETTERS).words(data, bounds)
     _, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
-    groups = [(letters, times[place]) for place, letters in _groups(data, words.starts[first], words.ends[first])]
-    probabilities = np.full(len(keys), 1 / len(keys))
+    groups = [(lattice, times[place]) for place, lattice in lattices(data, words.starts[first], words.ends[first], pieces)]
+    n = len(pieces.keys)
+    probabilities = np.full(n, 1 / n)
     for _ in range(rounds):
-        counts = sum((expected_counts(letters, n, keys, probabilities) for letters, n in groups), np.zeros(len(keys)))
-        probabilities = (counts + SMOOTHING) / (counts.sum() + SMOOTHING * len(keys))
+        counts = sum((lattice.expected_counts(seen, probabilities) for lattice, seen in groups), np.zeros(n))
+        probabilities = (counts + SMOOTHING) / (counts.sum() + SMOOTHING * n)
     return probabilities
 
 
@@ -129,7 +167,7 @@ def lower(text: Column | str) -> Column:
 
 def learn_languages(docs: DataFrame, rank_file: str, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
     """``lang`` and its piece ``probabilities``, from a sample of the rows with a language."""
-    keys = vocabulary(rank_file)
+    pieces = vocabulary(rank_file)
     known = docs.where(F.col(lang).isNotNull())
     shares = [(row[0], SAMPLE_DOCUMENTS / row[1]) for row in known.groupBy(lang).count().collect()]
     shares = docs.sparkSession.createDataFrame(shares, "lang string, share double")  # a row for each language
@@ -142,7 +180,7 @@ def learn_languages(docs: DataFrame, rank_file: str, text: str = "text", lang: s
         texts = table.column("text").combine_chunks()
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         texts = texts.slice(0, max(1, int(np.searchsorted(sizes, SAMPLE_CHARS))))
-        found = pa.array([learn(texts, keys).tolist()], pa.list_(pa.float64()))
+        found = pa.array([learn(texts, pieces).tolist()], pa.list_(pa.float64()))
         return pa.table({"lang": table.column("lang").slice(0, 1), "probabilities": found})
 
     return sample.groupBy("lang").applyInArrow(run, "lang string, probabilities array<double>")
@@ -151,9 +189,9 @@ def learn_languages(docs: DataFrame, rank_file: str, text: str = "text", lang: s
 class Scorer:
     """Log likelihoods of the words seen so far; starts anew when there are many."""
 
-    def __init__(self, keys: np.ndarray, probabilities: np.ndarray):
-        self.keys, self.probabilities = keys, probabilities
-        self.hasher = WordHasher(NOT_LETTERS, WORD_BYTES)
+    def __init__(self, pieces: Vocabulary, probabilities: np.ndarray):
+        self.pieces, self.probabilities = pieces, probabilities
+        self.hasher = WordHasher(NOT_LETTERS)
         self.clear()
 
     def clear(self) -> None:
@@ -173,8 +211,8 @@ class Scorer:
         logs = np.zeros((len(hashes), self.probabilities.shape[1]))
         logs[old] = self.logs[at[old]]
         new = np.flatnonzero(~old)
-        for group, letters in _groups(data, words.starts[first[new]], words.ends[first[new]]):
-            logs[new[group]] = forward(letters, self.keys, self.probabilities)
+        for group, lattice in lattices(data, words.starts[first[new]], words.ends[first[new]], self.pieces):
+            logs[new[group]] = lattice.forward(self.probabilities)
         self.known = np.insert(self.known, at[new], hashes[new])
         self.logs = np.insert(self.logs, at[new], logs[new], axis=0)
         text = np.repeat(np.arange(len(column)), np.diff(words.bounds))
@@ -188,10 +226,10 @@ def identify(
 
     ``models`` comes from :func:`learn_languages`.  It holds one row for each language.
     """
-    keys, found = vocabulary(rank_file), sorted(models.collect())
+    pieces, found = vocabulary(rank_file), sorted(models.collect())
     names = np.array([UNKNOWN, *(row["lang"] for row in found)], object)
-    probabilities = np.array([row["probabilities"] for row in found]).reshape(-1, len(keys)).T
-    shared = docs.sparkSession.sparkContext.broadcast((keys, probabilities))
+    probabilities = np.array([row["probabilities"] for row in found]).reshape(-1, len(pieces.keys)).T
+    shared = docs.sparkSession.sparkContext.broadcast((pieces, probabilities))
     kept = [f for f in docs.schema if f.name not in (lang, score)]
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) if len(found) else F.lit(False)
     asked = docs.select(*(f.name for f in kept), F.when(readable, lower(text)).alias("_letters"))

@@ -52,13 +52,10 @@ class Words(NamedTuple):
 
 
 class WordHasher:
-    """Keeps the powers that word hashes need from block to block.
+    """Keeps the powers that word hashes need from block to block."""
 
-    ``longest`` cuts runs of more bytes into words of that many.
-    """
-
-    def __init__(self, separators: np.ndarray = WHITE_SPACE, longest: int | None = None):
-        self.inside, self.longest = ~separators, longest
+    def __init__(self, separators: np.ndarray = WHITE_SPACE):
+        self.inside = ~separators
         self.up = self.down = np.zeros(0, "uint64")
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> Words:
@@ -70,11 +67,6 @@ class WordHasher:
         before, after = np.concatenate([[False], inside]), np.concatenate([inside, [False]])
         starts = np.flatnonzero(after & (~before | breaks))
         ends = np.flatnonzero(before & (~after | breaks))
-        if self.longest and len(starts) and (ends - starts).max() > self.longest:
-            parts = -(-(ends - starts) // self.longest)
-            number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            starts = np.repeat(starts, parts) + number * self.longest
-            ends = np.minimum(starts + self.longest, np.repeat(ends, parts))
         sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[_LOWER[data]] * self.up[: len(data)], dtype="uint64")])
         hashes = mixed((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype("uint64"))
         return Words(hashes, starts, ends, np.searchsorted(starts, bounds))

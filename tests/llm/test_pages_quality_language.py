@@ -1,5 +1,12 @@
 """Page extraction, quality, language and source mixing on small rows made up for the test."""
 
+import base64
+import math
+from fractions import Fraction
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from livegate.llm import html_text, language, mixing, quality
@@ -54,6 +61,27 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, none, pieces).collect()} == {"und"}
 
 
+def test_likelihood_sums_all_segmentations_of_words_of_any_length(scratch):
+    file = Path(scratch) / "pieces.tiktoken"
+    pieces = [b" garden", b"gar", b"den", b"enga", b" the", b"the ", "\u6771\u4eac\u90fd".encode()]
+    file.write_text("".join(f"{base64.b64encode(p).decode()} {i}\n" for i, p in enumerate(pieces)))
+    vocabulary = language.vocabulary(str(file))
+    known = {p.removeprefix(b" ") for p in pieces if p != b"the "}
+    chance = Fraction(1, 26 + 26 + 128 + len(known))  # single letters and bytes from 0x80, and the pieces
+
+    def likelihood(word):
+        totals = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            starts = [i for i in range(end) if end - i == 1 or word[i:end] in known]
+            totals.append(sum(totals[i] for i in starts) * chance)
+        return math.log(totals[-1].numerator) - math.log(totals[-1].denominator)
+
+    texts = ["garden", "the garden", "garden" * 40, "\u6771\u4eac\u90fd" * 30, "x" * 500]
+    scorer = language.Scorer(vocabulary, np.full((26 + 26 + 128 + len(known), 1), float(chance)))
+    want = [sum(likelihood(word) for word in text.encode().split()) for text in texts]
+    assert scorer.score(pa.array(texts))[:, 0] == pytest.approx(want, rel=1e-9)
+
+
 def test_mix_meets_targets_with_overlapping_sources(spark):
     rows = [(i, 1 + i % 9, ["a"] if i % 3 else ["a", "b"]) for i in range(3000)] + [(i, 5, [None]) for i in range(3000, 3400)] + [(9000, 0, ["c"])]
     docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
