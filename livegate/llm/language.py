@@ -11,7 +11,9 @@ best language when all are equally likely beforehand.  Words are scored in bulk,
 distinct word of a block of texts once.
 
 The probabilities are learned from a bounded sample of documents of each language by
-expectation and maximisation over all segmentations, one task for each language.
+expectation and maximisation over all segmentations, one task for each language.  Where the
+sampled texts are too long together, the longest give their beginnings only, so that every
+document of the sample is learned from.
 
 Text is read in lower case; ASCII characters other than letters separate words.  Defined
 results: a null text, or one without a letter, has the language ``und`` and the score 0.
@@ -161,6 +163,16 @@ def learn(texts: pa.Array, pieces: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
     return probabilities
 
 
+def even_beginnings(texts: pa.Array, most: int) -> pa.Array:
+    """Texts of ``most`` characters in total: those longer than an even share are cut to one length."""
+    sizes = np.sort(pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype("int64"))
+    if sizes.sum() <= most:
+        return texts
+    # The share if all texts before the n-th are whole and the others are cut to the same length.
+    shares = (most - np.cumsum(sizes) + sizes) // np.arange(len(sizes), 0, -1)
+    return pc.utf8_slice_codeunits(texts, 0, max(1, int(shares[np.argmax(shares < sizes)])))
+
+
 def lower(text: Column | str) -> Column:
     return F.coalesce(F.lower(text), F.lit(""))
 
@@ -178,9 +190,7 @@ def learn_languages(docs: DataFrame, rank_file: str, text: str = "text", lang: s
 
     def run(table: pa.Table) -> pa.Table:
         texts = table.column("text").combine_chunks()
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        texts = texts.slice(0, max(1, int(np.searchsorted(sizes, SAMPLE_CHARS))))
-        found = pa.array([learn(texts, pieces).tolist()], pa.list_(pa.float64()))
+        found = pa.array([learn(even_beginnings(texts, SAMPLE_CHARS), pieces).tolist()], pa.list_(pa.float64()))
         return pa.table({"lang": table.column("lang").slice(0, 1), "probabilities": found})
 
     return sample.groupBy("lang").applyInArrow(run, "lang string, probabilities array<double>")

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from livegate.llm import html_text, language, mixing, quality
 from livegate.llm.common import tokenizer_file
@@ -61,6 +62,22 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, none, pieces).collect()} == {"und"}
 
 
+def test_a_very_long_document_leaves_room_for_the_others(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_CHARS", 3000)
+    rows = [(i, ENGLISH, "en") for i in range(10)] + [(100 + i, GERMAN, "de") for i in range(10)]
+    rows += [(200 + i, "qqq zzz " * 5000, lang) for i, lang in enumerate(["en", "de"] * 3)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    pieces = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    learned = {r["lang"]: np.array(r["probabilities"]) for r in language.learn_languages(known, pieces).collect()}
+    for order in (known.orderBy("doc_id"), known.orderBy(F.desc("doc_id"))):
+        for r in language.learn_languages(order.coalesce(1), pieces).collect():
+            assert np.allclose(r["probabilities"], learned[r["lang"]])
+    docs = spark.createDataFrame([(1, "the children were quiet"), (2, "die Kinder und der Fluss")], "doc_id long, text string")
+    found = language.identify(docs, language.learn_languages(known, pieces), pieces).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found if r["score"] > 0.99} == {1: "en", 2: "de"}
+    assert language.even_beginnings(pa.array(["ab", "", "c" * 90, "d" * 9]), 20).to_pylist() == ["ab", "", "c" * 9, "d" * 9]
+
+
 def test_likelihood_sums_all_segmentations_of_words_of_any_length(scratch):
     file = Path(scratch) / "pieces.tiktoken"
     pieces = [b" garden", b"gar", b"den", b"enga", b" the", b"the ", "\u6771\u4eac\u90fd".encode()]
