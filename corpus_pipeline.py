@@ -39,10 +39,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as a mix of the sources takes them, from not at all to three times."""
-    sized = docs.select("doc_id", mixing.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))  # never null, unlike doc_id
+    sized = keyed.select(F.col("_key").alias("doc_id"), mixing.word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
     mix = mixing.mix(sized, SOURCE_WEIGHTS).where("taken > 0")
-    times = mix.groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    repeated = docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    times = mix.groupBy(F.col("doc_id").alias("_key")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    repeated = keyed.join(times, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(docs.columns)
 
 
