@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livegate.llm import bpe, embedding_links, html_text, language, mixing, near_duplicates, quality, token_counts
+from livegate.llm import (
+    bpe,
+    embedding_links,
+    exact_duplicates,
+    filter_audit,
+    html_text,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+)
 from livegate.llm.common import fold, table, tokenizer_file
 
 MAX_TOKENS = 2048
@@ -76,3 +87,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays of each group of equal texts, for every document."""
+    found = exact_duplicates.exact_duplicates(spark, f"{data_dir}/documents.parquet")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, for every language."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
