@@ -409,12 +409,6 @@ def public_settings(state: DataFrame) -> DataFrame:
     return decoded.select("customer_id", "id", *PUBLIC_SETTINGS)
 
 
-def keys_of(df: DataFrame) -> DataFrame:
-    """Distinct non-NULL customer keys of a keyed DataFrame."""
-    return df.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-
-
-
 # ------------------------------------------------------------------ history
 
 
@@ -495,6 +489,17 @@ def config_history(state: DataFrame, classified: DataFrame, table: DataFrame) ->
         "customer_id", "seq", "id", "settings_json"
     )
 
+    return entries_over_time(state, usable, refresh_setters, matched)
+
+
+def entries_over_time(state: DataFrame, upserts: DataFrame, refreshed: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The entry of every customer before and after each of its events, in ``seq`` order.
+
+    ``upserts`` and ``refreshed`` hold the entry that each event puts in place (``customer_id, seq, id,
+    settings_json``; a NULL id leaves none) and ``deletes`` the row ids that deletes name, for the
+    customers that may hold them (``customer_id, seq, _deleted_id``).  ``state`` stands at ``seq`` 0.
+    """
+
     def setter(df: DataFrame) -> DataFrame:
         return df.select(
             "customer_id", "seq", "id", "settings_json",
@@ -503,10 +508,10 @@ def config_history(state: DataFrame, classified: DataFrame, table: DataFrame) ->
 
     events = (
         setter(state.select("customer_id", F.lit(0).cast("long").alias("seq"), "id", "settings_json"))
-        .unionByName(setter(usable))
-        .unionByName(setter(refresh_setters))
+        .unionByName(setter(upserts))
+        .unionByName(setter(refreshed))
         .unionByName(
-            matched.select(
+            deletes.select(
                 "customer_id", "seq", F.lit(None).cast("long").alias("id"),
                 F.lit(None).cast("string").alias("settings_json"), F.lit(False).alias("_setter"), "_deleted_id",
             )

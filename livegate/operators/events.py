@@ -7,7 +7,7 @@ parsed once per operator by a single ``from_json`` over the members the rules ne
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
@@ -245,50 +245,16 @@ def render_events(normalized: DataFrame, style: str = "json") -> DataFrame:
     return good.select("partition", "offset", "customer_id", value.alias("value"))
 
 
-# Records of one customer that one as-of bucket should hold at most.
-AS_OF_ROWS_PER_BUCKET = 2_000_000
+def gate_by_periods(rows: DataFrame, periods: DataFrame, dropped: bool = False) -> DataFrame:
+    """Keep rows whose customer was configured at the row's ``arrival_ts``, or with ``dropped`` all others.
 
-
-def gate_as_of(rows: DataFrame, presence: DataFrame, rows_per_bucket: int = AS_OF_ROWS_PER_BUCKET) -> DataFrame:
-    """Keep rows whose customer was configured at the row's ``arrival_ts``.
-
-    ``presence`` holds the configuration's changes: ``customer_id, at, seq,
-    present`` (``at`` NULL for the state at start).  A change at the same instant
-    as a row counts as already applied.  The as-of lookup is a window per
-    customer over the union of rows and changes.  A customer with more than
-    ``rows_per_bucket`` rows is split into enough buckets by position, and its few
-    changes are copied into each bucket.  Those hot customers number at most
-    ``rows / rows_per_bucket``, which bounds the table that is broadcast to both
-    sides; every other customer keeps one bucket and its changes are not copied.
+    ``periods`` says when each customer was configured (``customer_id, since, until``; NULL means
+    without a beginning or end).  A customer's periods do not overlap and there are few of them, so
+    this is an ordinary equi-join: Spark broadcasts the periods when they are small and adaptive
+    execution splits a hot customer's rows otherwise.  Rows without a customer never match.
     """
-    keyed = rows.where(F.col("customer_id").isNotNull())
-    hot = (
-        keyed.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > rows_per_bucket)
-        .select("customer_id", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
-    )
-    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
-    records = keyed.join(F.broadcast(hot), "customer_id", "left").select(
-        *rows.columns,
-        F.col("arrival_ts").alias("_at"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_seq"),
-        F.lit(None).cast("boolean").alias("_present"),
-        F.pmod(F.xxhash64("partition", "offset"), buckets.cast("long")).cast("int").alias("_bucket"),
-    )
-    changes = presence.join(F.broadcast(hot), "customer_id", "left").select(
-        "customer_id",
-        F.coalesce(F.col("at"), F.lit("0001-01-01 00:00:00").cast("timestamp")).alias("_at"),
-        F.lit(0).alias("_kind"),
-        F.col("seq").alias("_seq"),
-        F.col("present").alias("_present"),
-        F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_bucket"),
-    )
-    both = records.unionByName(changes, allowMissingColumns=True)
-    order = Window.partitionBy("customer_id", "_bucket").orderBy("_at", "_kind", "_seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    spans = periods.select(F.col("customer_id").alias("_customer"), "since", "until")
+    within = (F.col("since").isNull() | (F.col("since") <= F.col("arrival_ts"))) & (
+        F.col("until").isNull() | (F.col("arrival_ts") < F.col("until"))
     )
-    seen = both.withColumn("_configured", F.last("_present", ignorenulls=True).over(order))
-    kept = seen.where((F.col("_kind") == 1) & F.coalesce(F.col("_configured"), F.lit(False)))
-    return kept.select(*rows.columns)
+    return rows.join(spans, (F.col("customer_id") == F.col("_customer")) & within, "left_anti" if dropped else "left_semi")

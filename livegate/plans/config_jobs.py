@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livegate.operators import config as C
+from livegate.operators import config_over_time as T
 from livegate.plans.tables import CONFIG_NOW, CONFIG_START, Tables
 
 log = logging.getLogger(__name__)
@@ -76,6 +77,12 @@ def resolve_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _resolved(Tables(spark, data_dir))
 
 
+def config_rows_at_notification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The config row named by each upsert as it was when the notification arrived, or why it could not be used."""
+    t = Tables(spark, data_dir)
+    return T.config_rows_at_notification(t.classified().where(F.col("outcome") == C.UPSERT), t.config_versions())
+
+
 def orphan_change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts whose row is gone from the table or invalid (settings not shown)."""
     resolved = _resolved(Tables(spark, data_dir))

@@ -15,7 +15,9 @@ from livegate.functions import payload as P
 from livegate.functions.timestamps import seconds_between, utc_date, utc_hour
 from livegate.operators import events as E
 from livegate.operators import config as C
+from livegate.operators import config_over_time as T
 from livegate.plans.tables import ACTIVITY_TOPIC, CONFIG_NOW, Tables
+from livegate.streaming.storage import new_work_dir, publish_tables, published_table, reliable_checkpoint
 
 # Lag limits of the late-event report, in seconds.
 LATE_AFTER_S = 3600.0
@@ -320,14 +322,43 @@ def users_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _arrivals(classified: DataFrame) -> DataFrame:
+    return classified.select("seq", F.col("arrival_ts").alias("at"))
+
+
 def events_gated_as_of_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized events whose customer was configured when the record arrived."""
     t = Tables(spark, data_dir)
     classified = t.classified()
     history = C.config_history(t.start_configuration, classified, t.config_table(CONFIG_NOW))
-    arrivals = classified.select("seq", F.col("arrival_ts").alias("at"))
-    presence = history.join(arrivals, "seq", "left").select(
-        "customer_id", "at", "seq", F.col("after_id").isNotNull().alias("present")
-    )
-    normalized = E.normalize_events(t.records(), extra=["arrival_ts"])
-    return E.gate_as_of(normalized, presence).select(*E.NORMALIZED_COLUMNS)
+    periods = T.configured_periods(history, _arrivals(classified))
+    kept = E.gate_by_periods(E.with_customer_key(t.records()), periods)
+    return E.normalize_events(kept)
+
+
+def recover_dropped_events(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Publish the events that were dropped on arrival and whose customer is configured by now.
+
+    Lookups and reloads of the configuration see the config table as it was at their time.  Good
+    events go to the table ``recovered`` of ``folder``, bad ones with their error and payload to
+    ``bad``.  Both depend on the records alone, and a run replaces the tables of the run before it,
+    so running again neither repeats nor loses an event.
+    """
+    t = Tables(spark, data_dir)
+    classified = t.classified()
+    history = reliable_checkpoint(T.config_history_as_looked_up(t.start_configuration, classified, t.config_versions()))
+    keyed = E.gate_by_config(E.with_customer_key(t.records()), T.final_entries(history))
+    dropped = E.gate_by_periods(keyed, T.configured_periods(history, _arrivals(classified)), dropped=True)
+    events = E.normalize_events(dropped, extra=["value_text"]).persist()
+    try:
+        bad = events.where("error IS NOT NULL").select("partition", "offset", "customer_id", "error", "value_text")
+        publish_tables(spark, folder, {"recovered": E.render_events(events), "bad": bad})
+    finally:
+        events.unpersist()
+
+
+def dropped_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rendered events that the live job dropped because their customer was configured only later."""
+    folder = new_work_dir(spark, "dropped_event_backfill")
+    recover_dropped_events(spark, data_dir, folder)
+    return published_table(spark, folder, "recovered")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from livegate.operators import config as C
+from livegate.operators.config_over_time import table_versions
 from livegate.session import prepare_session
 from livegate.streaming.storage import reliable_checkpoint
 from livegate.sources.topics import read_notifications, read_records, read_topic_dump, topic_records
@@ -20,11 +21,20 @@ CONFIG_SCHEMA = T.StructType(
     ]
 )
 
+VERSION_SCHEMA = T.StructType(
+    [
+        *CONFIG_SCHEMA.fields,
+        T.StructField("valid_from", T.TimestampType(), False),
+        T.StructField("deleted", T.BooleanType(), False),
+    ]
+)
+
 LOG_TOPIC = "log_records"
 ACTIVITY_TOPIC = "activity_records"
 CHANGE_TOPIC = "change_records"
 CONFIG_NOW = "customer_config"
 CONFIG_START = "customer_config_start"
+CONFIG_HISTORY = "customer_config_history"
 
 
 class Tables:
@@ -75,6 +85,10 @@ class Tables:
     def config_table(self, name: str = CONFIG_NOW) -> DataFrame:
         return self.spark.read.schema(CONFIG_SCHEMA).parquet(self.path(name))
 
+    def config_versions(self) -> DataFrame:
+        """Every version of every config row, each once."""
+        return table_versions(self.spark.read.schema(VERSION_SCHEMA).parquet(self.path(CONFIG_HISTORY)))
+
     @cached_property
     def start_configuration(self) -> DataFrame:
         """The configuration at start: a full load of the start snapshot (fails on invalid rows)."""

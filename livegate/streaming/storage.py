@@ -82,6 +82,23 @@ def write_partitions(df: DataFrame, table: str, by: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
 
 
+def publish_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> None:
+    """Write tables that belong together and make them the current ones of ``folder`` at once.
+
+    Each call writes a subfolder of its own.  Readers follow a marker that is moved at the end, so they
+    never see half of a run, and a run that fails leaves the tables of the one before in place.
+    """
+    run = f"run-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{run}/{name}")
+    write_text_marker(spark, f"{folder}/current", run)
+
+
+def published_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of the last run that was published in ``folder``."""
+    return spark.read.parquet(f"{folder}/{read_text_marker(spark, f'{folder}/current')}/{name}")
+
+
 def write_text_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a one-line marker file (overwriting), e.g. which version a batch used."""
     fs, jpath = _fs_and_path(spark, path)

@@ -211,17 +211,21 @@ def test_activity_extraction(spark):
     assert nested[1] == "n" and nested[2] is None and nested[5] == "no_user_" and nested[6] == "no_user_"
 
 
-def test_as_of_gate_splits_a_hot_customer(spark):
-    # Made-up rows: customer "h" has many records and is configured only in a middle interval.
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_gate_by_periods(spark, broadcast_limit):
+    # Made-up rows: "h" has many records and is configured twice, "c" until second 5, "n" never.
     rows = spark.createDataFrame(
-        [(0, i, "h", i) for i in range(200)] + [(1, i, "c", i) for i in range(10)],
+        [(p, i, c, i) for p, c in enumerate(["h", "c", "n", None]) for i in range(200 if c == "h" else 10)],
         "partition int, offset long, customer_id string, t long",
     ).withColumn("arrival_ts", F.timestamp_seconds("t")).drop("t")
-    presence = spark.createDataFrame(
-        [("h", 50, 1, True), ("h", 150, 2, False), ("c", None, 0, True), ("c", 5, 3, False)],
-        "customer_id string, t long, seq long, present boolean",
-    ).withColumn("at", F.timestamp_seconds("t")).drop("t")
-    for per_bucket in (1_000_000, 7):
-        kept = E.gate_as_of(rows, presence, rows_per_bucket=per_bucket)
-        got = sorted((r.customer_id, r.offset) for r in kept.collect())
-        assert got == sorted([("h", i) for i in range(50, 150)] + [("c", i) for i in range(5)])
+    periods = spark.createDataFrame(
+        [("h", 50, 150), ("h", 180, None), ("c", None, 5), (None, None, None)], "customer_id string, a long, b long"
+    ).select("customer_id", F.timestamp_seconds("a").alias("since"), F.timestamp_seconds("b").alias("until"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        kept, dropped = E.gate_by_periods(rows, periods).collect(), E.gate_by_periods(rows, periods, dropped=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    want = {("h", i) for i in [*range(50, 150), *range(180, 200)]} | {("c", i) for i in range(5)}
+    assert {(r.customer_id, r.offset) for r in kept} == want and len(kept) == len(want)
+    assert len(dropped) == 230 - len(want) and not {(r.customer_id, r.offset) for r in dropped} & want
