@@ -46,6 +46,25 @@ def _configured_flag(df: DataFrame, config: DataFrame) -> DataFrame:
     return flagged.withColumn("configured", F.coalesce(F.col("_configured"), F.lit(False))).drop("_configured")
 
 
+def gate_figures(normalized: DataFrame, config: DataFrame) -> DataFrame:
+    """One row for a batch: ``batch_start, records, kept, quarantined``.
+
+    ``normalized`` holds the batch's events with ``customer_id``, ``error`` and ``arrival_ts``.  Events of
+    configured customers are kept, and the bad ones among them are also counted as quarantined.
+    """
+    per_key = normalized.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("error").alias("bad"), F.min("arrival_ts").alias("first")
+    )
+    flagged = _configured_flag(per_key, config)
+    of = lambda column: F.coalesce(F.sum(F.when(F.col("configured"), F.col(column))), F.lit(0))
+    return flagged.agg(
+        utc_second(F.min("first")).alias("batch_start"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("records"),
+        of("n").alias("kept"),
+        of("bad").alias("quarantined"),
+    )
+
+
 def customer_batch_audit(keyed: DataFrame, config: DataFrame, by: list[str]) -> DataFrame:
     """One row per group of ``by`` and customer key: ``size``, ``configured`` and ``batch_uuid``.
 

@@ -70,6 +70,11 @@ INVALID_TABLE = "invalid_table"
 
 STATE_COLUMNS = ["customer_id", "id", "settings_json"]
 
+# How an entry of the configuration changes.
+ADDED = "added"
+REMOVED = "removed"
+REPLACED = "replaced"
+
 
 class InvalidConfigurationError(RuntimeError):
     """A full load of the config table met rows that would make the configuration invalid."""
@@ -358,6 +363,52 @@ def classified_notifications(notifications: DataFrame, refresh_requires_id: bool
     return classify_notifications(decode_notifications(notifications), refresh_requires_id)
 
 
+def how_changed(before: Column, after: Column) -> Column:
+    return F.when(~before & after, ADDED).when(before & ~after, REMOVED).otherwise(REPLACED)
+
+
+def changed_entries(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``customer_id, change, id, settings_json`` where two configurations differ.
+
+    ``change`` is ``added``, ``removed`` or ``replaced``; id and settings are those of ``after``.
+    """
+    old = before.select("customer_id", F.struct("id", "settings_json").alias("_old"))
+    new = after.select("customer_id", F.struct("id", "settings_json").alias("_new"))
+    both = old.join(new, "customer_id", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    change = how_changed(F.col("_old").isNotNull(), F.col("_new").isNotNull())
+    return both.select("customer_id", change.alias("change"), "_new.id", "_new.settings_json")
+
+
+MAX_LISTED_IDS = 1000
+
+
+def notified_rows(table: DataFrame, upserts: DataFrame) -> DataFrame:
+    """The rows of ``table`` that upserts name.
+
+    A short list of ids becomes a filter that the table's source applies itself; a longer one is joined.
+    """
+    ids = upserts.select(F.col("object_id").alias("id")).distinct()
+    listed = [r["id"] for r in ids.limit(MAX_LISTED_IDS + 1).collect()]
+    return table.where(F.col("id").isin(listed)) if len(listed) <= MAX_LISTED_IDS else table.join(ids, "id", "left_semi")
+
+
+def changes_of_batch(state: DataFrame, classified: DataFrame, table: DataFrame, reloads: bool) -> DataFrame:
+    """What a batch of notifications changes in ``state`` (see :func:`changed_entries`).
+
+    Without reloads, only the rows that upserts name are read and only the entries that the batch can
+    touch are compared.
+    """
+    if reloads:
+        return changed_entries(state, apply_config_changes(state, classified, table))
+    upserts = classified.where(F.col("outcome") == UPSERT)
+    rows = notified_rows(table, upserts)
+    deleted = classified.where(F.col("outcome") == DELETE).select(F.col("object_id").alias("id"))
+    customers = rows.where("customer_id IS NOT NULL").select("customer_id").distinct().withColumn("_upserted", F.lit(True))
+    held = deleted.distinct().withColumn("_deleted", F.lit(True))
+    touched = state.join(customers, "customer_id", "left").join(held, "id", "left").where("_upserted OR _deleted").select(*STATE_COLUMNS)
+    return changed_entries(touched, _apply_without_reloads(touched.withColumn("seq", F.lit(0).cast("long")), classified, rows))
+
+
 def apply_config_changes(
     state: DataFrame,
     classified: DataFrame,
@@ -386,7 +437,11 @@ def apply_config_changes(
             .where(last_refresh.isNotNull())
         )
     )
-    later = classified.where(F.col("seq") > since)
+    return _apply_without_reloads(base, classified.where(F.col("seq") > since), table)
+
+
+def _apply_without_reloads(base: DataFrame, later: DataFrame, table: DataFrame) -> DataFrame:
+    """Apply the upserts and deletes of ``later`` to ``base``, state rows with the ``seq`` they date from."""
     usable = resolve_changed_rows(later.where(F.col("outcome") == UPSERT), table).where(
         F.col("error").isNull()
     )
@@ -561,15 +616,10 @@ def config_change_log(state: DataFrame, classified: DataFrame, table: DataFrame)
     an entry as it was gives no row.
     """
     history = config_history(state, classified, table).where(F.col("seq") > 0)
-    before, after = F.col("before_id").isNotNull(), F.col("after_id").isNotNull()
     same = F.col("before_id").eqNullSafe(F.col("after_id")) & F.col("before_settings").eqNullSafe(
         F.col("after_settings")
     )
-    change = (
-        F.when(~before & after, F.lit("added"))
-        .when(before & ~after, F.lit("removed"))
-        .otherwise(F.lit("replaced"))
-    )
+    change = how_changed(F.col("before_id").isNotNull(), F.col("after_id").isNotNull())
     return history.where(~same).select(
         "seq", "customer_id", change.alias("change"), F.col("before_id").alias("old_id"),
         F.col("after_id").alias("new_id"),

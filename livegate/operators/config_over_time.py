@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from livegate.functions.timestamps import utc_second
 from livegate.operators import config as C
 from livegate.operators.ordered import as_of, running_total
+from livegate.streaming.storage import reliable_checkpoint
 
 RESOLVED = ["partition", "offset", "seq", "object_id", "customer_id", "settings_json", "valid_from", "error"]
 
@@ -115,3 +117,39 @@ def final_entries(history: DataFrame) -> DataFrame:
     last = history.groupBy("customer_id").agg(F.max(F.struct("seq", "after_id", "after_settings")).alias("last"))
     last = last.select("customer_id", F.col("last.after_id").alias("id"), F.col("last.after_settings").alias("settings_json"))
     return last.where("id IS NOT NULL")
+
+
+def version_changes(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What each second of notifications changed in the configuration, as numbered versions.
+
+    ``version, batch_start, customer_id, change, id, settings_json``: the entries that differ between
+    the start and the end of a second, as in :func:`~livegate.operators.config.changed_entries`.  Seconds
+    that change nothing, or put everything back, make no version.  Version 0 is the start, with a NULL
+    ``batch_start`` and all its customers ``added``.
+    """
+    entry = lambda kind: F.struct(F.col(f"{kind}_id").alias("id"), F.col(f"{kind}_settings").alias("settings_json"))
+    placed = history.join(arrivals.select("seq", utc_second(F.col("at")).alias("batch_start")), "seq", "left")
+    net = placed.groupBy("batch_start", "customer_id").agg(
+        F.min_by(entry("before"), "seq").alias("old"), F.max_by(entry("after"), "seq").alias("new")
+    )
+    net = reliable_checkpoint(net.where(~F.col("old").eqNullSafe(F.col("new"))))
+    batches = running_total(net.where("batch_start IS NOT NULL").select("batch_start").distinct(), ["batch_start"], F.lit(1), "version")
+    change = C.how_changed(F.col("old.id").isNotNull(), F.col("new.id").isNotNull())
+    numbered = net.join(batches, "batch_start", "left").withColumn("version", F.coalesce("version", F.lit(0).cast("long")))
+    return numbered.select("version", "batch_start", "customer_id", change.alias("change"), "new.id", "new.settings_json")
+
+
+def version_report(changes: DataFrame, classified: DataFrame) -> DataFrame:
+    """``version, batch_start, entries, outcomes`` of every version, from its changes and the notifications.
+
+    ``entries`` is the number of customers in the version and ``outcomes`` maps the outcomes of the
+    batch's notifications to their number.  Version 0 has a row even if it is empty.
+    """
+    none = changes.sparkSession.range(1).select(F.lit(0).cast("long").alias("version"), F.lit(None).cast("timestamp").alias("batch_start"), F.lit(0).alias("growth"))
+    growth = F.when(F.col("change") == C.ADDED, 1).when(F.col("change") == C.REMOVED, -1).otherwise(0)
+    grown = changes.select("version", "batch_start", growth.alias("growth")).unionByName(none)
+    versions = grown.groupBy("version", "batch_start").agg(F.sum("growth").alias("growth"))
+    counts = classified.groupBy(utc_second(F.col("arrival_ts")).alias("batch_start"), "outcome").agg(F.count("*").alias("n"))
+    outcomes = counts.groupBy("batch_start").agg(F.map_from_entries(F.collect_list(F.struct("outcome", "n"))).alias("outcomes"))
+    counted = running_total(versions, ["version"], F.col("growth"), "entries").join(outcomes, "batch_start", "left")
+    return counted.select("version", "batch_start", "entries", F.coalesce("outcomes", F.create_map().cast("map<string,bigint>")).alias("outcomes"))

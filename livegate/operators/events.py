@@ -7,13 +7,15 @@ parsed once per operator by a single ``from_json`` over the members the rules ne
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
 from livegate.functions.render import event_json, event_legacy_text
-from livegate.functions.timestamps import canonical_text_of, instant_of, timestamp_fields
-from livegate.sources.topics import one_per_position
+from livegate.functions.timestamps import canonical_text_of, instant_of, timestamp_fields, utc_hour, utc_second
+from livegate.operators.ordered import as_of
+from livegate.sources.topics import number_in_order, one_per_position
+from livegate.streaming.storage import reliable_checkpoint
 
 # Members of a log event payload.
 LOG_EVENT_MEMBERS = ["timestamp", "customerId", "type", "userId", "context"]
@@ -189,6 +191,70 @@ def gate_by_config(keyed: DataFrame, config: DataFrame) -> DataFrame:
     return keyed.join(keys, "customer_id", "left_semi").select(*keyed.columns)
 
 
+def user_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """``customer_id, user_id, session_start, session_end, events``: sessions cut at gaps of inactivity.
+
+    ``events`` has ``customer_id, user_id, event_ts``, none of them NULL.  An event more than ``gap`` after
+    the user's event before it starts a session; one exactly ``gap`` later does not.  Sessions are cut
+    within each hour first, so a busy user is spread over as many tasks as there are hours, and the
+    pieces are joined across the hours' edges: an hour leaves few pieces, however many its events.
+    """
+    by_user, by_hour = ["customer_id", "user_id"], ["customer_id", "user_id", "hour"]
+
+    def joined(pieces: DataFrame, by: list[str]) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy("session_start")
+        starts = F.col("session_start") > F.lag("session_end").over(order) + F.expr(f"INTERVAL {gap}")
+        cut = pieces.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int"))
+        cut = cut.withColumn("session", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        return cut.groupBy(*by, "session").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+        )
+
+    single = events.select(
+        *by_user, utc_hour(F.col("event_ts")).alias("hour"), F.col("event_ts").alias("session_start"),
+        F.col("event_ts").alias("session_end"), F.lit(1).cast("long").alias("events"),
+    )
+    return joined(joined(single, by_hour), by_user).drop("session")
+
+
+def delivery_batches(events: DataFrame, batch_size: int = 100) -> DataFrame:
+    """``customer_id, batch_no, events, body``: each customer's events packed in order of arrival.
+
+    ``events`` has ``customer_id, arrival_ts, partition, offset`` and ``value``, a JSON object as text.  A
+    body is a JSON array of up to ``batch_size`` values; only a customer's last batch may be smaller.
+    All events are numbered in one order across ranges and a customer's own numbers follow from its
+    first one, so a customer with most of the events is spread over many tasks.
+    """
+    numbered = number_in_order(events, ["customer_id", "arrival_ts", "partition", "offset"], "place")
+    first = numbered.groupBy("customer_id").agg(F.min("place").alias("first"))
+    placed = numbered.join(first, "customer_id").withColumn("place", F.col("place") - F.col("first"))
+    batch_no = F.floor(F.col("place") / batch_size) + 1
+    batches = placed.groupBy("customer_id", batch_no.alias("batch_no")).agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("sent"))
+    body = F.concat(F.lit("["), F.array_join(F.col("sent.value"), ","), F.lit("]"))
+    return batches.select("customer_id", "batch_no", F.size("sent").cast("long").alias("events"), body.alias("body"))
+
+
+def gate_figures_by_second(records: DataFrame, periods: DataFrame, versions: DataFrame) -> DataFrame:
+    """``batch_start, config_version, records, kept, quarantined`` for every second with records.
+
+    A second's records are gated by the configuration after all notifications up to the end of that
+    second: ``periods`` (see :func:`gate_by_periods`) and ``versions`` (``version, batch_start``) count
+    in whole seconds.  Records are reduced to one row per second and customer before they are gated.
+    """
+    checked = _with_log_event_columns(records, False, ["arrival_ts"])
+    checked = one_per_position(checked.select("partition", "offset", "customer_id", "error", utc_second(F.col("arrival_ts")).alias("arrival_ts")))
+    groups = checked.groupBy("arrival_ts", "customer_id").agg(F.count(F.lit(1)).alias("n"), F.count("error").alias("bad"))
+    groups = reliable_checkpoint(groups)
+    all_records = groups.groupBy("arrival_ts").agg(F.sum("n").alias("records"))
+    kept = gate_by_periods(groups, periods).groupBy("arrival_ts").agg(F.sum("n").alias("kept"), F.sum("bad").alias("quarantined"))
+    started = versions.where("batch_start IS NOT NULL").select(F.lit(0).alias("key"), "batch_start", "version").distinct()
+    seconds = as_of(all_records.withColumn("key", F.lit(0)), started, "key", "arrival_ts", "key", "batch_start", "used")
+    or_none = lambda column: F.coalesce(column, F.lit(0).cast("long")).alias(column.split(".")[-1])
+    return seconds.join(kept, "arrival_ts", "left").select(
+        F.col("arrival_ts").alias("batch_start"), or_none("used.version").alias("config_version"), "records", or_none("kept"), or_none("quarantined")
+    )
+
+
 def extract_user_activity(records: DataFrame, nested_user: bool = False) -> DataFrame:
     """``partition, offset, customer_id, timestamp_text, user_id, error`` for activity records.
 
@@ -230,8 +296,8 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
     return one_per_position(out)
 
 
-def render_events(normalized: DataFrame, style: str = "json") -> DataFrame:
-    """``partition, offset, customer_id, value``: the output text of good normalized events.
+def render_events(normalized: DataFrame, style: str = "json", extra: list[str] | None = None) -> DataFrame:
+    """``partition, offset, customer_id, value`` and ``extra``: the output text of good normalized events.
 
     ``style="json"`` gives one valid JSON object per event; ``style="legacy"`` the
     original seven-line layout.  Events with an error or without a customer are
@@ -242,7 +308,7 @@ def render_events(normalized: DataFrame, style: str = "json") -> DataFrame:
     value = render(
         F.col("customer_id"), F.col("timestamp_text"), F.col("log_type"), F.col("log_context"), F.col("user_id")
     )
-    return good.select("partition", "offset", "customer_id", value.alias("value"))
+    return good.select("partition", "offset", "customer_id", value.alias("value"), *(extra or []))
 
 
 def gate_by_periods(rows: DataFrame, periods: DataFrame, dropped: bool = False) -> DataFrame:

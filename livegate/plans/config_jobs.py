@@ -216,6 +216,22 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.config_change_log(t.start_configuration, t.classified(), t.config_table(CONFIG_NOW))
 
 
+def _version_changes(t: Tables) -> DataFrame:
+    history = C.config_history(t.start_configuration, t.classified(), t.config_table(CONFIG_NOW))
+    return T.version_changes(history, t.classified().select("seq", F.col("arrival_ts").alias("at")))
+
+
+def config_version_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that each configuration version adds, removes or replaces, with batches of one second."""
+    return _version_changes(Tables(spark, data_dir)).drop("batch_start")
+
+
+def config_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configuration version with its batch of one second, its size and the batch's outcomes."""
+    t = Tables(spark, data_dir)
+    return T.version_report(_version_changes(t), t.classified())
+
+
 # Reference SQL (DuckDB, tables as views of their names) for the queries it can state.
 CONFIG_TABLE_SCAN_SQL = "SELECT id, customer_id, settings_json FROM customer_config"
 

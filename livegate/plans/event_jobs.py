@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
-from livegate.functions.timestamps import seconds_between, utc_date, utc_hour
+from livegate.functions.timestamps import seconds_between, utc_date, utc_hour, utc_second
 from livegate.operators import events as E
 from livegate.operators import config as C
 from livegate.operators import config_over_time as T
@@ -99,6 +99,28 @@ def configured_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.render_events(configured_events(t, t.start_configuration))
 
 
+def publish_delivery_batches(spark: SparkSession, data_dir: str, folder: str, batch_size: int = 100) -> None:
+    """Publish the events of configured customers in delivery batches, and the bad ones aside.
+
+    The tables ``batches`` and ``bad`` of ``folder`` replace those of the run before.
+    """
+    t = Tables(spark, data_dir)
+    events = configured_events(t, t.start_configuration).persist()
+    try:
+        rendered = E.render_events(events, extra=["arrival_ts"])
+        bad = events.where("error IS NOT NULL").select("partition", "offset", "customer_id", "error", "value_text")
+        publish_tables(spark, folder, {"batches": E.delivery_batches(rendered, batch_size), "bad": bad})
+    finally:
+        events.unpersist()
+
+
+def forward_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rendered events of each configured customer in ordered batches of 100, ready to be sent on."""
+    folder = new_work_dir(spark, "forward_customer_events")
+    publish_delivery_batches(spark, data_dir, folder)
+    return published_table(spark, folder, "batches")
+
+
 def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad events of configured customers, with the reason and the raw payload."""
     t = Tables(spark, data_dir)
@@ -133,11 +155,19 @@ def _real_user(col: str = "user_id", placeholder: str = E.DEFAULT_USER):
     return F.when(F.col(col) != placeholder, F.col(col))
 
 
+def _user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good events that name a user."""
+    return _good_events(Tables(spark, data_dir)).where(F.col("user_id").isNotNull() & (F.col("user_id") != E.DEFAULT_USER))
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's events cut into sessions at gaps of inactivity longer than ``gap``."""
+    return E.user_sessions(_user_events(spark, data_dir), gap)
+
+
 def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good events per customer key and user, with first and last event time."""
-    good = _good_events(Tables(spark, data_dir)).where(
-        F.col("user_id").isNotNull() & (F.col("user_id") != E.DEFAULT_USER)
-    )
+    good = _user_events(spark, data_dir)
     return good.groupBy("customer_id", "user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_ts").alias("first_event_ts"),
@@ -336,6 +366,16 @@ def events_gated_as_of_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.normalize_events(kept)
 
 
+def event_job_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per second of the live event job: records, kept and bad ones, and the configuration version used."""
+    t = Tables(spark, data_dir)
+    classified = t.classified()
+    history = reliable_checkpoint(C.config_history(t.start_configuration, classified, t.config_table(CONFIG_NOW)))
+    seconds = classified.select("seq", utc_second(F.col("arrival_ts")).alias("at"))
+    versions = T.version_changes(history, seconds).select("version", "batch_start")
+    return E.gate_figures_by_second(t.records(), T.configured_periods(history, seconds), versions)
+
+
 def recover_dropped_events(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Publish the events that were dropped on arrival and whose customer is configured by now.
 

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livegate.functions import payload as P
-from livegate.functions.timestamps import HOUR_MICROS, utc_date
+from livegate.functions.timestamps import utc_date
 from livegate.operators import batches as B
 from livegate.operators import config as C
 from livegate.operators import events as E
-from livegate.sources.topics import POSITION, number_in_order, one_per_position, spread_narrow_scan
+from livegate.sources.topics import number_in_order, one_per_position, spread_narrow_scan
 from livegate.streaming import storage as S
+from livegate.streaming.config_versions import ConfigVersions
+from livegate.streaming.deliveries import first_deliveries
 from livegate.streaming.micro_batch import DEFAULT_TRIGGER, run_micro_batches
 from livegate.streaming.sinks import event_sink
 
@@ -38,69 +40,11 @@ class BadEventError(RuntimeError):
     """A micro-batch held events that cannot be normalized, and the job is set to fail on them."""
 
 
-def first_deliveries(fn: Callable[[DataFrame, int], None], folder: str) -> Callable[[DataFrame, int], None]:
-    """``fn`` on only those records of each batch whose position no earlier batch held.
-
-    Positions are kept under ``<folder>/arrival_hour=<h>/batch_id=<n>``.  Copies of a record
-    share its arrival time, so a batch is compared with the hours it touches, whatever the
-    age of the stream.  A replayed batch is compared with earlier batches only and rewrites
-    its own positions.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrival = "arrival_ts" if "arrival_ts" in batch.columns else "timestamp"
-        hour = F.floor(F.unix_micros(arrival) / F.lit(HOUR_MICROS)).cast("long").alias("arrival_hour")
-        first, last = batch.select(hour).agg(F.min("arrival_hour"), F.max("arrival_hour")).first()
-        if first is not None:
-            touched = [n for n in S.child_numbers(spark, folder, "arrival_hour=") if first <= n <= last]
-            positions = batch.select(*POSITION, hour, F.lit(batch_id).cast("long").alias("batch_id"))
-            S.write_partitions(positions, folder, ["arrival_hour", "batch_id"])
-            if touched:
-                paths = [f"{folder}/arrival_hour={n}" for n in touched]
-                seen = spark.read.schema(positions.schema).option("basePath", folder).parquet(*paths)
-                earlier = seen.where(F.col("batch_id") < batch_id).select(*POSITION)
-                batch = batch.join(earlier, POSITION, "left_anti").select(*batch.columns)
-        fn(batch, batch_id)
-
-    return process
-
-
-# ------------------------------------------------------------------ configuration
-
-
-@dataclass
-class ConfigVersions:
-    """Configuration versions saved as ``<root>/version=<n>``; version 0 is the load at start."""
-
-    spark: SparkSession
-    root: str
-
-    def folder(self, n: int) -> str:
-        return f"{self.root}/version={n}"
-
-    def complete(self) -> list[int]:
-        return [n for n in S.child_numbers(self.spark, self.root, "version=") if S.is_complete(self.spark, self.folder(n))]
-
-    def latest(self, below: int | None = None) -> int:
-        """The newest complete version, below ``below`` if given."""
-        for n in reversed(S.child_numbers(self.spark, self.root, "version=")):
-            if (below is None or n < below) and S.is_complete(self.spark, self.folder(n)):
-                return n
-        raise RuntimeError(f"no complete configuration version under {self.root}")
-
-    def read(self, n: int) -> DataFrame:
-        return self.spark.read.parquet(self.folder(n)).select(*C.STATE_COLUMNS)
-
-    def save(self, state: DataFrame, n: int) -> None:
-        S.write_batch_folder(state.select(*C.STATE_COLUMNS), self.folder(n))
-
-
 def load_start_configuration(versions: ConfigVersions, table: DataFrame) -> None:
     """Full load of the table as version 0; raises on invalid rows, so the job never starts."""
     if S.is_complete(versions.spark, versions.folder(0)):
         return
-    versions.save(C.load_configuration(table), 0)
+    versions.save_start(C.load_configuration(table))
 
 
 EFFECTIVE = [C.UPSERT, C.DELETE, C.REFRESH]
@@ -116,8 +60,8 @@ def config_sync_batch(
 ) -> Callable[[DataFrame, int], None]:
     """Batch function that applies one batch of notifications and saves a new version.
 
-    Version ``batch_id + 1`` is written only when the batch holds an upsert,
-    delete or refresh; a replay of a batch whose version is complete does nothing.
+    Version ``batch_id + 1`` is written only when the configuration differs from the one
+    before; a replay of a batch whose version is complete does nothing.
     Outcome counts per batch go to ``<root>_outcomes/batch_id=<n>``, the notifications
     themselves to ``<root>_records/batch_id=<n>``.  A batch with a notification older than
     one of an earlier batch rebuilds the configuration from version 0 and all saved
@@ -135,7 +79,7 @@ def config_sync_batch(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         n = batch_id + 1
-        if S.is_complete(spark, versions.folder(n)):
+        if versions.has(n):
             return
         records = one_per_position(batch.select("partition", "offset", "value_text", "arrival_ts"))
         S.write_batch_folder(records, f"{records_root}/batch_id={batch_id}")
@@ -149,14 +93,16 @@ def config_sync_batch(
         try:
             counts = own.groupBy("outcome").agg(F.count(F.lit(1)).alias("notifications"))
             S.write_batch_folder(counts, f"{outcomes_root}/batch_id={batch_id}")
-            if own.where(F.col("outcome").isin(*EFFECTIVE)).limit(1).count() == 0:
+            outcomes = {r["outcome"]: r["notifications"] for r in counts.collect()}
+            if not outcomes.keys() & set(EFFECTIVE):
                 return
+            state = versions.read(versions.latest(below=n))
             if late:
                 saved = spark.read.parquet(records_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
-                state = C.apply_config_changes(versions.read(0), classified(saved), read_table())
+                changes = C.changed_entries(state, C.apply_config_changes(versions.read(0), classified(saved), read_table()))
             else:
-                state = C.apply_config_changes(versions.read(versions.latest(below=n)), own, read_table())
-            versions.save(state, n)
+                changes = C.changes_of_batch(state, own, read_table(), reloads=C.REFRESH in outcomes)
+            versions.save_changes(changes, n, batch_id, outcomes)
         finally:
             own.unpersist()
 
@@ -177,6 +123,9 @@ class EventJobPaths:
         return f"{self.root}/{kind}"
 
 
+BATCH_REPORT = "batch_start timestamp, config_version long, records long, kept long, quarantined long"
+
+
 def event_batch(
     spark: SparkSession,
     paths: EventJobPaths,
@@ -185,32 +134,34 @@ def event_batch(
 ) -> Callable[[DataFrame, int], None]:
     """Batch function of the main job: count, gate, audit, validate, render and write.
 
-    Every record is counted and audited per customer key before the gate.  Only
+    The batch's figures (all records, kept and bad ones, and the configuration version
+    used) are saved as ``report``, its groups per customer key as ``audit``.  Only
     events of configured customers are checked, so a bad event of an unconfigured
     customer can never fail the job.  With ``on_error="fail"`` a bad configured
     event raises before anything of the batch's events is written; with
-    ``"quarantine"`` bad events are written aside with their reason.
+    ``"quarantine"`` bad events are written aside with their reason.  A replay replaces
+    all of a batch's tables.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         config = config_for_batch(batch_id)
-        normalized = E.normalize_events(spread_narrow_scan(batch), extra=["value_text"]).persist()
+        normalized = E.normalize_events(spread_narrow_scan(batch), extra=["value_text", "arrival_ts"]).persist()
         try:
-            counts = normalized.agg(F.count(F.lit(1)).alias("records"))
-            S.write_batch_folder(counts, paths.batch("counts", batch_id))
-            audit = B.customer_batch_audit(normalized.select("customer_id"), config, [])
-            S.write_batch_folder(audit, paths.batch("audit", batch_id))
             kept = E.gate_by_config(normalized, config)
+            figures = B.gate_figures(normalized, config).first()
             bad = kept.where(F.col("error").isNotNull())
-            if on_error == FAIL:
-                first = bad.select("partition", "offset", "customer_id", "error").limit(1).collect()
-                if first:
-                    r = first[0]
-                    raise BadEventError(
-                        f"batch {batch_id}: event at partition {r.partition} offset {r.offset} "
-                        f"of customer {r.customer_id!r} is invalid: {r.error}"
-                    )
-            else:
+            if on_error == FAIL and figures["quarantined"]:
+                r = bad.select("partition", "offset", "customer_id", "error").first()
+                raise BadEventError(
+                    f"batch {batch_id}: event at partition {r.partition} offset {r.offset} "
+                    f"of customer {r.customer_id!r} is invalid: {r.error}"
+                )
+            used = S.read_text_marker(spark, f"{paths.root}/config_used/batch_id={batch_id}")
+            report = [(figures["batch_start"], used and int(used), figures["records"], figures["kept"], figures["quarantined"])]
+            S.write_batch_folder(spark.createDataFrame(report, BATCH_REPORT).coalesce(1), paths.batch("report", batch_id))
+            audit = B.customer_batch_audit(normalized.select("customer_id"), config, [])
+            S.write_batch_folder(audit, paths.batch("audit", batch_id))
+            if on_error == QUARANTINE:
                 quarantined = bad.select("partition", "offset", "customer_id", "error", "value_text")
                 S.write_batch_folder(quarantined, paths.batch("quarantine", batch_id))
             rendered = E.render_events(kept)

@@ -14,6 +14,7 @@ from livegate.operators.ordered import as_of, running_total
 from livegate.plans import config_jobs, event_jobs
 from livegate.streaming import storage as S
 from tests import expected as X
+from tests import model
 from tests.test_reports import utc
 
 
@@ -150,3 +151,57 @@ def test_running_total_and_as_of_with_a_hot_key(spark):
     total = running_total(spark.range(5000).repartition(7), ["id"], F.col("id"), "total")
     assert [r.total for r in total.orderBy("id").collect()] == [i * (i + 1) // 2 for i in range(5000)]
     assert running_total(spark.range(0), ["id"], F.col("id"), "total").collect() == []
+
+
+def second_of(ts):
+    return ts.replace(microsecond=0)
+
+
+def saved_versions(folder):
+    """``(batch_start, configuration, outcomes)`` of each version, by replaying notifications second by second."""
+    state = X.latest(X.config_rows(folder, "customer_config_start"))
+    now = X.config_rows(folder, "customer_config")
+    errors = {r["id"]: X.settings_error(r["customer_id"], r["settings_json"]) for r in now}
+    table = {r["id"]: (r["customer_id"], r["settings_json"], errors[r["id"]] is None) for r in now}
+    versions = [(None, state, {})]
+    for second, notes in sorted(X.grouped(X.notifications(folder), lambda n: second_of(n["arrival_ts"])).items()):
+        after = model.apply_notifications(state, [(n["outcome"], n["object_id"]) for n in notes], table, not any(errors.values()))
+        if after != state:
+            versions.append((second, after, dict(X.counts(notes, lambda n: n["outcome"]))))
+        state = after
+    return versions
+
+
+@pytest.fixture(params=["sf0.001", "sf0.01"])
+def valid_folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_config_versions(spark, valid_folder):
+    want = saved_versions(valid_folder)
+    got = config_jobs.config_version_history(spark, valid_folder).collect()
+    assert {r.version: (utc(r.batch_start), r.entries, r.outcomes) for r in got} == {
+        n: (second, len(state), outcomes) for n, (second, state, outcomes) in enumerate(want)
+    }
+    assert len(got) == len(want) > 3
+    changes = X.grouped(config_jobs.config_version_deltas(spark, valid_folder).collect(), lambda r: r.version)
+    state = {}
+    for version, (_, after, _) in enumerate(want):
+        kinds = {c: "added" if c not in state else "removed" if c not in after else "replaced"
+                 for c in state.keys() | after.keys() if state.get(c) != after.get(c)}
+        assert {r.customer_id: (r.change, r.id, r.settings_json) for r in changes[version]} == {
+            c: (kind, *after.get(c, (None, None))) for c, kind in kinds.items()
+        }
+        state = after
+
+
+def test_event_job_batch_report(spark, valid_folder):
+    versions = saved_versions(valid_folder)
+    starts = [second for second, _, _ in versions[1:]]
+    want = {}
+    for second, events in X.grouped(X.normalized(valid_folder), lambda n: second_of(n["arrival_ts"])).items():
+        version = bisect.bisect_right(starts, second)
+        kept = [n for n in events if n["customer_id"] in versions[version][1]]
+        want[second] = (version, len(events), len(kept), sum(n["error"] is not None for n in kept))
+    got = event_jobs.event_job_batch_report(spark, valid_folder).collect()
+    assert {utc(r.batch_start): tuple(r)[1:] for r in got} == want and len(got) == len(want)

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from livegate.operators import config as C
 from livegate.operators import events as E
-from livegate.plans import event_jobs, stream_jobs
+from livegate.functions.timestamps import utc_second
+from livegate.plans import config_jobs, event_jobs, stream_jobs
 from livegate.plans.tables import CONFIG_NOW, CONFIG_START, Tables
 from livegate.sources.topics import TOPIC_SCHEMA, topic_stream
+from livegate.streaming import config_versions
 from livegate.streaming import jobs as J
+from livegate.streaming import storage as S
+from livegate.streaming.deliveries import first_deliveries
 
 
 def _split_dump(spark, source_path, target_dir, parts):
@@ -241,3 +245,72 @@ def test_streams_read_every_file_of_a_table_folder_in_several_batches(spark, dat
     columns = ["partition", "offset", "value"]
     assert sorted(written.select(*columns).collect()) == sorted(export.select(*columns).collect())
     assert written.select("batch_id").distinct().count() == 3
+
+
+def test_sync_job_saves_the_versions_that_the_history_lists(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(config_versions, "VERSIONS_PER_COPY", 3)
+    data_dir = scratch
+    for name in (CONFIG_NOW, CONFIG_START):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", scratch)
+    # A few seconds are enough: the first ones, which change nothing, and some that save a version.
+    changes = spark.read.parquet(f"{data_root}/sf0.001/change_records.parquet").withColumn("second", utc_second(F.col("timestamp")))
+    saving = config_jobs.config_version_history(spark, f"{data_root}/sf0.001").where("version > 0").orderBy("version").limit(7)
+    some = saving.select("batch_start").union(changes.select("second").distinct().orderBy("second").limit(3)).distinct()
+    some = [r.batch_start for r in some.collect()]
+    changes.where(F.col("second").isin(some)).drop("second").coalesce(1).write.parquet(f"{scratch}/change_records.parquet")
+    t = Tables(spark, data_dir)
+    versions = J.ConfigVersions(spark, f"{scratch}/config")
+    J.load_start_configuration(versions, t.config_table(CONFIG_START))
+    fn = J.config_sync_batch(versions, lambda: t.config_table(CONFIG_NOW))
+    records = t.distinct_records("change_records").withColumn("second", utc_second(F.col("arrival_ts"))).persist()
+    seconds = [r.second for r in records.select("second").distinct().orderBy("second").collect()]
+    for batch_id, second in enumerate(seconds):
+        fn(records.where(F.col("second") == second).drop("second"), batch_id)
+    fn(records.where(F.col("second") == seconds[0]).drop("second"), 0)  # a replay adds no version
+
+    saved = versions.report().orderBy("version").collect()
+    listed = config_jobs.config_version_history(spark, data_dir).orderBy("version").collect()
+    assert [r.batch_id is None or seconds[r.batch_id] for r in saved] == [r.batch_start or True for r in listed]
+    assert 4 < len(saved) < len(seconds) + 1
+    assert [r.outcomes for r in saved] == [r.outcomes for r in listed]
+    assert [sum(r.growth for r in saved[: n + 1]) for n in range(len(saved))] == [r.entries for r in listed]
+    deltas = config_jobs.config_version_deltas(spark, data_dir).collect()
+    state = {}
+    for n, row in enumerate(saved):  # every version can be restored, whether copied or kept as changes
+        for d in (d for d in deltas if d.version == n):
+            state[d.customer_id] = (d.customer_id, d.id, d.settings_json)
+        assert _state_rows(versions.read(row.version)) == sorted(v for v in state.values() if v[1] is not None)
+    copies = S.child_numbers(spark, versions.root, "version=")
+    assert len(copies) == 1 + (len(saved) - 1) // 3
+    written = spark.read.parquet(f"{versions.root}_changes").count()
+    assert written == sum(d.version > 0 for d in deltas)
+
+
+def test_event_batch_reports_its_figures_and_keeps_its_version(spark, scratch):
+    versions, paths = J.ConfigVersions(spark, f"{scratch}/config"), J.EventJobPaths(f"{scratch}/events")
+    versions.save(_config(spark), 0)
+    fn = J.event_batch(spark, paths, J.pinned_versions(spark, versions, paths), on_error=J.QUARANTINE)
+    batch = _batch(spark, [GOOD, BAD_CONFIGURED, BAD_UNCONFIGURED, GOOD]).persist()
+    fn(batch, 0)
+    first = spark.read.parquet(paths.table("report")).collect()
+    assert [tuple(r)[1:] for r in first] == [(0, 4, 3, 1, 0)]  # version, records, kept, quarantined, batch
+    versions.save(_config(spark).limit(0), 1)
+    fn(batch, 0)  # a replay gates as before
+    assert spark.read.parquet(paths.table("report")).collect() == first
+    fn(batch, 1)
+    assert sorted(tuple(r)[1:] for r in spark.read.parquet(paths.table("report")).collect()) == [(0, 4, 3, 1, 0), (1, 4, 0, 0, 1)]
+
+
+def test_only_first_deliveries_are_handled(spark, scratch):
+    # Made-up offsets: gaps, a batch inside a gap, a partial and a full repeat, and copies within a batch.
+    batches = [[1, 2, 3, 7, 8, 8], [5], [3, 4, 9], [1, 2, 3, 4, 5, 7, 8, 9], [], [6, 1_048_575, 1_048_576]]
+    handled = []
+    fn = first_deliveries(lambda batch, _: handled.append(sorted({r.offset for r in batch.collect()})), f"{scratch}/spans")
+    frames = [spark.createDataFrame([(0, o) for o in offsets], "partition int, offset long") for offsets in batches]
+    for n, frame in enumerate(frames):
+        fn(frame, n)
+    assert handled == [[1, 2, 3, 7, 8], [5], [4, 9], [], [], [6, 1_048_575, 1_048_576]]
+    fn(frames[2], 2)  # a replay sees what its first run saw
+    assert handled[-1] == [4, 9]
+    spans = spark.read.parquet(f"{scratch}/spans/batch_id=5").collect()
+    assert sorted(tuple(r) for r in spans) == [(0, 1, 9), (0, 1_048_575, 1_048_576)]
