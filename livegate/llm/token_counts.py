@@ -16,6 +16,7 @@ A null or empty text has no tokens.  Repeated rows each keep their count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark.sql import types as T
 
 from livegate.llm.common import saved, text_blocks
 
-BLOCK_BYTES = 2_000_000
-TABLE_WORDS = 300_000
+BLOCK_BYTES = 1 << 18
+TABLE_WORDS = 200_000  # that a worker remembers
+ENCODED_WORDS = 4_000  # in one call, as each result is held until the call ends
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
 # White space between words; other kinds may stay inside a "word", which the tokenizer then splits.
@@ -35,13 +37,33 @@ BETWEEN_WORDS = str.maketrans("\t\n\r", "   ")
 STARTS = "array<struct<at:bigint,before:bigint>>"
 
 
-def _tokenizer(tokenizer_json: str):
-    from tokenizers import Tokenizer
+class WordCounts:
+    """Tokens of single words, remembered from task to task."""
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, int] = {}
+
+    def of(self, texts: list[str]) -> list[int]:
+        """Tokens of each text."""
+        words = [text.translate(BETWEEN_WORDS).split(" ") for text in texts]
+        if len(self.known) > TABLE_WORDS:
+            self.known = {}
+        new = list(set().union(*words) - self.known.keys())
+        for at in range(0, len(new), ENCODED_WORDS):
+            some = new[at : at + ENCODED_WORDS]
+            self.known.update(zip(some, map(len, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        return [sum(map(self.known.__getitem__, own)) for own in words]
+
+
+@lru_cache(maxsize=1)
+def _worker_counts(tokenizer_json: str) -> WordCounts:
+    """One tokenizer for each worker process, whatever the number of its tasks."""
+    return WordCounts(tokenizer_json)
 
 
 def _with_counts(docs: DataFrame, shared, text: str) -> DataFrame:
@@ -50,14 +72,9 @@ def _with_counts(docs: DataFrame, shared, text: str) -> DataFrame:
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, table = _tokenizer(shared.value), {}
+        words = _worker_counts(shared.value)
         for block in text_blocks(batches, text, BLOCK_BYTES):
-            if len(table) > TABLE_WORDS:
-                table = {}
-            words = [(t or "").translate(BETWEEN_WORDS).split(" ") for t in block.column(text).to_pylist()]
-            new = list(set().union(*words) - table.keys())
-            table.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            counts = pa.array([sum(map(table.__getitem__, w)) for w in words], pa.int64())
+            counts = pa.array(words.of([t or "" for t in block.column(text).to_pylist()]), pa.int64())
             yield pa.RecordBatch.from_arrays([*(block.column(n) for n in names), counts], [*names, "n_tokens"])
 
     return docs.mapInArrow(run, T.StructType([*kept, T.StructField("n_tokens", T.LongType())]))
@@ -86,8 +103,8 @@ def _encode_chunks(chunks: DataFrame, shared, chunk: int, overlap: int) -> DataF
     """Per chunk: its tokens, and the token starts after white space in either overlap."""
 
     def run(batches):
-        tokenizer = _tokenizer(shared.value)
-        for batch in batches:
+        tokenizer = _worker_counts(shared.value).tokenizer
+        for batch in text_blocks(batches, "text", BLOCK_BYTES):
             out = {"text_key": [], "chunk": [], "last": [], "tokens": [], "head": [], "tail": []}
             for row in batch.to_pylist():
                 text, first = row["text"], row["chunk"] * chunk
