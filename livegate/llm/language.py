@@ -43,9 +43,9 @@ SAMPLE_CHARS = 4_000_000  # of text of each language, the most one task learns f
 ROUNDS = 4
 RESCALE = 16  # bytes of a word after which its likelihoods are scaled anew, so that they stay within doubles
 SMOOTHING = 0.5  # times that a piece counts as seen without being seen
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1 << 18
 GROUP_BYTES = 1 << 19  # of words that are cut into pieces together
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 
 _ASCII_LETTERS = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
 NOT_LETTERS = ~(_ASCII_LETTERS | (np.arange(256) >= 0x80))

@@ -11,9 +11,14 @@ Each chunk is therefore filed three times, each time without another of its symb
 signatures always meet under one key.  A link at exactly 0.75 is missed when it differs in 16
 symbols or more: 2 in 100,000.
 
+A sketch of 512 bits, one from the smallest shingle under each of 512 further hashes, then rejects
+most pairs that are not similar before their sets are read.  Linked sets have 448 equal bits or
+more on average; fewer than 410, the least allowed, are one in a million.
+
 Copies and large groups never become all pairs.  Equal sets count as one document from the
 start.  Each document is first compared with the smallest document under each of its keys;
-only documents of one key that this has not connected are then compared with each other.
+only documents of one key that this has not connected are then compared with each other, and
+the documents of a frequent key are split into blocks for that.
 Both times, links are confirmed on full shingle sets.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.  A text of
@@ -39,10 +44,14 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 SYMBOLS, CHUNKS = 24, 8
 MOST_DIFFERENT = 2 * CHUNKS - 1
-BLOCK_BYTES = 2_000_000
+SKETCH_BITS, LEAST_EQUAL_BITS = 512, 410
+KEY_BLOCK = 500  # documents of one key that are compared with all others in one place
+BLOCK_BYTES = 1 << 18
 
+_SKETCH = [f"k{i}" for i in range(SKETCH_BITS // 64)]
 _PARTS = [f"s{i}" for i in range(SYMBOLS // 4)]  # four symbols of 16 bits in a long
 _WORD_FACTORS, _FACTORS, _SHIFTS = odd_numbers(1, SHINGLE_WORDS + 1), odd_numbers(2, SYMBOLS), odd_numbers(3, SYMBOLS)
+_SKETCH_FACTORS = odd_numbers(4, SKETCH_BITS)
 
 
 class Shingler:
@@ -67,7 +76,7 @@ class Shingler:
 
 
 def signatures(docs: DataFrame, text: str) -> DataFrame:
-    """``doc_id``, ``n_shingles``, two hashes that stand for the whole set, and the signature."""
+    """``doc_id``, ``n_shingles``, two hashes that stand for the whole set, the signature and the sketch."""
 
     def run(batches):
         shingler = Shingler()
@@ -77,6 +86,7 @@ def signatures(docs: DataFrame, text: str) -> DataFrame:
             out = {"doc_id": block.column("doc_id"), "n_shingles": sizes}
             full = np.flatnonzero(sizes)
             symbols = np.zeros((SYMBOLS, len(sets)), "uint64")
+            sketch = np.zeros((len(_SKETCH), len(sets)), "uint64")
             whole = np.zeros((2, len(sets)), "uint64")
             if len(full):
                 hashes = np.concatenate(sets)
@@ -86,13 +96,17 @@ def signatures(docs: DataFrame, text: str) -> DataFrame:
                 for i in range(SYMBOLS):
                     least = np.minimum.reduceat(hashes * _FACTORS[i] + _SHIFTS[i], starts)
                     symbols[i, full] = mixed(least) & np.uint64(0xFFFF)
+                for i, factor in enumerate(_SKETCH_FACTORS):
+                    least = np.minimum.reduceat(hashes * factor, starts)
+                    sketch[i // 64, full] |= (mixed(least) & np.uint64(1)) << np.uint64(i % 64)
             out |= {"set_a": whole[0].view("int64"), "set_b": whole[1].view("int64")}
             for i, part in enumerate(_PARTS):
                 four = (symbols[4 * i + k] << np.uint64(16 * k) for k in range(4))
                 out[part] = reduce(np.bitwise_or, four).view("int64")
+            out |= dict(zip(_SKETCH, sketch.view("int64")))
             yield pa.RecordBatch.from_pydict(out)
 
-    parts = ", ".join(f"{part} bigint" for part in _PARTS)
+    parts = ", ".join(f"{part} bigint" for part in [*_PARTS, *_SKETCH])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text).mapInArrow(
         run, f"doc_id {kind}, n_shingles bigint, set_a bigint, set_b bigint, {parts}"
@@ -122,6 +136,13 @@ def different_symbols(a: str, b: str) -> Column:
     return reduce(add, counts)
 
 
+def similar(a: str, b: str) -> Column:
+    """Whether the sets of the aliases ``a`` and ``b`` can be linked, by size, signature and sketch."""
+    sizes = F.least(f"{a}.n_shingles", f"{b}.n_shingles") * 100 >= F.greatest(f"{a}.n_shingles", f"{b}.n_shingles") * PERCENT
+    different = reduce(add, (F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in _SKETCH))
+    return sizes & (different <= SKETCH_BITS - LEAST_EQUAL_BITS) & (different_symbols(a, b) <= MOST_DIFFERENT)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Those of the pairs ``a, b`` of ids whose full shingle sets are similar enough."""
     pairs = saved(pairs, "near-pairs")
@@ -152,7 +173,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     signed = saved(signatures(docs, text), "signatures")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = {part: F.min(part).alias(part) for part in ["n_shingles", *_PARTS]}
+    first = {part: F.min(part).alias(part) for part in ["n_shingles", *_PARTS, *_SKETCH]}
     distinct = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), *first.values())
     distinct = saved(distinct, "distinct-sets")
 
@@ -160,9 +181,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     smallest = keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     stars = keyed.join(smallest, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
     a, b = distinct.alias("a"), distinct.alias("b")
-    close = (different_symbols("a", "b") <= MOST_DIFFERENT) & (
-        F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * PERCENT
-    )
+    close = similar("a", "b")
     stars = stars.alias("p").join(a, F.col("p.a") == F.col("a.id")).join(b, (F.col("p.b") == F.col("b.id")) & close)
     links = saved(confirmed(stars.select("p.a", "p.b"), docs, text), "near-links")
 
@@ -170,10 +189,15 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     joined = distinct.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     joined = saved(joined, "near-components")
     keyed = joined.select("*", F.explode(chunk_keys()).alias("key"))
-    apart = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    keyed = keyed.join(apart.select("key"), "key", "left_semi")
-    other = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    rest = keyed.alias("a").join(keyed.alias("b"), other & close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    apart = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    blocks = F.ceil(F.col("n") / KEY_BLOCK).cast("int").alias("blocks")
+    keyed = keyed.join(apart.where("low < high").select("key", blocks), "key")
+    # Each document stands in one block of its key on the one side and in every block on the other.
+    ones = keyed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    others = keyed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
+    other = met & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    rest = ones.alias("a").join(others.alias("b"), other & close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     rest = rest.distinct().join(stars.select("p.a", "p.b"), ["a", "b"], "left_anti")
     links = links.unionByName(confirmed(rest, docs, text))
 
