@@ -87,8 +87,15 @@ def json_kind(member: Column) -> Column:
 
 
 def member_text(member: Column) -> Column:
-    """Text of a string (unescaped) or number member; NULL for JSON null or absent."""
-    return F.try_variant_get(member, "$", "string")
+    """Text of a string (unescaped) or number member; NULL for JSON null or absent.
+
+    An integer gives its digits, any other number the shortest text of the nearest 64-bit float.
+    """
+    # A short decimal without a scale was written like 2.0: integers of that length are BIGINT.
+    fraction = F.schema_of_variant(member).rlike(r"^DECIMAL\((\d+,[1-9]|(\d|1[0-8]),0)")
+    return F.when(fraction, F.try_variant_get(member, "$", "double").cast("string")).otherwise(
+        F.try_variant_get(member, "$", "string")
+    )
 
 
 def scalar_or_default(member: Column, kind: Column, default: str) -> Column:

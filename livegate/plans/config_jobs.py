@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from livegate.operators import config as C
 from livegate.operators import config_over_time as T
 from livegate.plans.tables import CONFIG_NOW, CONFIG_START, Tables
+from livegate.streaming.config_versions import ConfigVersions
+from livegate.streaming.storage import new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +40,10 @@ def latest_config_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The configuration at start; raises when the start snapshot has an invalid row."""
-    return Tables(spark, data_dir).start_configuration
+    """The configuration at start, saved as version 0; raises when the start snapshot has an invalid row."""
+    versions = ConfigVersions(spark, f"{new_work_dir(spark, 'config_snapshot_load')}/config")
+    versions.save_start(Tables(spark, data_dir).start_configuration)
+    return versions.read(0)
 
 
 def config_snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:

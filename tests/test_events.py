@@ -229,3 +229,12 @@ def test_gate_by_periods(spark, broadcast_limit):
     want = {("h", i) for i in [*range(50, 150), *range(180, 200)]} | {("c", i) for i in range(5)}
     assert {(r.customer_id, r.offset) for r in kept} == want and len(kept) == len(want)
     assert len(dropped) == 230 - len(want) and not {(r.customer_id, r.offset) for r in dropped} & want
+
+
+def test_numbers_read_as_text(spark):
+    # Made-up payloads whose members are numbers written in several ways.
+    want = {"7": "7", "1.50": "1.5", "2.0": "2.0", "-0.10": "-0.1", "1e3": "1000.0", "12345678.5": "1.23456785E7", "0.00012": "1.2E-4",
+            "0.001": "0.001", "12345678901234567890123": "12345678901234567890123"}
+    recs = _records(spark, [f'{{"timestamp":"2026-10-01T00:00:00Z","customerId":{n},"type":{n},"userId":{n}}}' for n in want])
+    got = E.normalize_events(recs).orderBy("offset").collect()
+    assert [(r.customer_id, r.log_type, r.user_id) for r in got] == [(text,) * 3 for text in want.values()]
