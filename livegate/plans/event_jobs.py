@@ -99,17 +99,16 @@ def configured_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.render_events(configured_events(t, t.start_configuration))
 
 
-def publish_delivery_batches(spark: SparkSession, data_dir: str, folder: str, batch_size: int = 100) -> None:
+def publish_delivery_batches(t: Tables, folder: str, batch_size: int = 100) -> None:
     """Publish the events of configured customers in delivery batches, and the bad ones aside.
 
     The tables ``batches`` and ``bad`` of ``folder`` replace those of the run before.
     """
-    t = Tables(spark, data_dir)
     events = configured_events(t, t.start_configuration).persist()
     try:
         rendered = E.render_events(events, extra=["arrival_ts"])
         bad = events.where("error IS NOT NULL").select("partition", "offset", "customer_id", "error", "value_text")
-        publish_tables(spark, folder, {"batches": E.delivery_batches(rendered, batch_size), "bad": bad})
+        publish_tables(t.spark, folder, {"batches": E.delivery_batches(rendered, batch_size), "bad": bad})
     finally:
         events.unpersist()
 
@@ -117,7 +116,7 @@ def publish_delivery_batches(spark: SparkSession, data_dir: str, folder: str, ba
 def forward_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rendered events of each configured customer in ordered batches of 100, ready to be sent on."""
     folder = new_work_dir(spark, "forward_customer_events")
-    publish_delivery_batches(spark, data_dir, folder)
+    publish_delivery_batches(Tables(spark, data_dir), folder)
     return published_table(spark, folder, "batches")
 
 
@@ -376,7 +375,7 @@ def event_job_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.gate_figures_by_second(t.records(), T.configured_periods(history, seconds), versions)
 
 
-def recover_dropped_events(spark: SparkSession, data_dir: str, folder: str) -> None:
+def recover_dropped_events(t: Tables, folder: str) -> None:
     """Publish the events that were dropped on arrival and whose customer is configured by now.
 
     Lookups and reloads of the configuration see the config table as it was at their time.  Good
@@ -384,7 +383,6 @@ def recover_dropped_events(spark: SparkSession, data_dir: str, folder: str) -> N
     ``bad``.  Both depend on the records alone, and a run replaces the tables of the run before it,
     so running again neither repeats nor loses an event.
     """
-    t = Tables(spark, data_dir)
     classified = t.classified()
     history = reliable_checkpoint(T.config_history_as_looked_up(t.start_configuration, classified, t.config_versions()))
     keyed = E.gate_by_config(E.with_customer_key(t.records()), T.final_entries(history))
@@ -392,7 +390,7 @@ def recover_dropped_events(spark: SparkSession, data_dir: str, folder: str) -> N
     events = E.normalize_events(dropped, extra=["value_text"]).persist()
     try:
         bad = events.where("error IS NOT NULL").select("partition", "offset", "customer_id", "error", "value_text")
-        publish_tables(spark, folder, {"recovered": E.render_events(events), "bad": bad})
+        publish_tables(t.spark, folder, {"recovered": E.render_events(events), "bad": bad})
     finally:
         events.unpersist()
 
@@ -400,5 +398,5 @@ def recover_dropped_events(spark: SparkSession, data_dir: str, folder: str) -> N
 def dropped_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rendered events that the live job dropped because their customer was configured only later."""
     folder = new_work_dir(spark, "dropped_event_backfill")
-    recover_dropped_events(spark, data_dir, folder)
+    recover_dropped_events(Tables(spark, data_dir), folder)
     return published_table(spark, folder, "recovered")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from livegate.operators import config_over_time as T
 from livegate.operators.ordered import as_of, running_total
 from livegate.plans import config_jobs, event_jobs
+from livegate.plans.tables import Tables
 from livegate.streaming import storage as S
 from tests import expected as X
 from tests import model
@@ -94,7 +95,7 @@ def test_dropped_event_backfill(spark, folder, scratch):
     want = {(n["partition"], n["offset"]): n for n in dropped}
     rendered = {(r.partition, r.offset): r.value for r in event_jobs.render_events(spark, folder).collect()}
     for _ in range(2):  # a second run replaces what the first one published
-        event_jobs.recover_dropped_events(spark, folder, scratch)
+        event_jobs.recover_dropped_events(Tables(spark, folder), scratch)
         good, bad = S.published_table(spark, scratch, "recovered").collect(), S.published_table(spark, scratch, "bad").collect()
         assert {(r.partition, r.offset): (r.customer_id, r.value) for r in good} == {
             place: (n["customer_id"], rendered[place]) for place, n in want.items() if n["error"] is None
