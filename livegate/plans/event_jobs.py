@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from livegate.functions import payload as P
 from livegate.functions.timestamps import seconds_between, utc_date, utc_hour, utc_second
+from livegate.operators import batches as B
 from livegate.operators import events as E
 from livegate.operators import config as C
 from livegate.operators import config_over_time as T
 from livegate.plans.tables import ACTIVITY_TOPIC, CONFIG_NOW, Tables
+from livegate.streaming.jobs import FAIL, QUARANTINE, raise_bad_event
 from livegate.streaming.storage import new_work_dir, publish_tables, published_table, reliable_checkpoint
 
 # Lag limits of the late-event report, in seconds.
@@ -93,10 +95,39 @@ def configured_events(t: Tables, config: DataFrame) -> DataFrame:
     return E.gate_by_config(normalized, config)
 
 
+def export_configured_events(t: Tables, folder: str, on_error: str = FAIL) -> None:
+    """Publish the events of customers configured at start, rendered, as one run of the main job.
+
+    With ``on_error="fail"`` a bad event of a configured customer raises before anything is written;
+    with ``"quarantine"`` such events are published aside.  The tables ``events``, ``bad``, ``counts``
+    (all records by second) and ``audit`` (groups by second and customer) of ``folder`` replace those
+    of the run before.
+    """
+    config = t.start_configuration
+    normalized = E.normalize_events(t.records(), extra=["value_text", "arrival_ts"]).persist()
+    try:
+        events = E.gate_by_config(normalized, config)
+        bad = events.where("error IS NOT NULL").select("partition", "offset", "customer_id", "error", "value_text")
+        if on_error == FAIL:
+            raise_bad_event(bad, "export")
+        tables = {
+            "events": E.render_events(events),
+            "bad": bad,
+            "counts": B.batch_record_count(normalized.withColumnRenamed("arrival_ts", "timestamp")),
+            "audit": B.customer_batch_audit(
+                normalized.select("customer_id", utc_second(F.col("arrival_ts")).alias("batch_start")), config, ["batch_start"]
+            ),
+        }
+        publish_tables(t.spark, folder, tables)
+    finally:
+        normalized.unpersist()
+
+
 def configured_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the main job, quarantine mode: rendered good events of configured customers."""
-    t = Tables(spark, data_dir)
-    return E.render_events(configured_events(t, t.start_configuration))
+    """Rendered good events of configured customers, exported with the bad ones set aside."""
+    folder = new_work_dir(spark, "configured_event_export")
+    export_configured_events(Tables(spark, data_dir), folder, QUARANTINE)
+    return published_table(spark, folder, "events")
 
 
 def publish_delivery_batches(t: Tables, folder: str, batch_size: int = 100) -> None:

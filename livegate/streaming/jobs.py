@@ -40,6 +40,15 @@ class BadEventError(RuntimeError):
     """A micro-batch held events that cannot be normalized, and the job is set to fail on them."""
 
 
+def raise_bad_event(bad: DataFrame, where: str) -> None:
+    """Raise for the first of the ``bad`` events, if there is one."""
+    r = bad.select("partition", "offset", "customer_id", "error").first()
+    if r:
+        raise BadEventError(
+            f"{where}: event at partition {r.partition} offset {r.offset} of customer {r.customer_id!r} is invalid: {r.error}"
+        )
+
+
 def load_start_configuration(versions: ConfigVersions, table: DataFrame) -> None:
     """Full load of the table as version 0; raises on invalid rows, so the job never starts."""
     if S.is_complete(versions.spark, versions.folder(0)):
@@ -151,11 +160,7 @@ def event_batch(
             figures = B.gate_figures(normalized, config).first()
             bad = kept.where(F.col("error").isNotNull())
             if on_error == FAIL and figures["quarantined"]:
-                r = bad.select("partition", "offset", "customer_id", "error").first()
-                raise BadEventError(
-                    f"batch {batch_id}: event at partition {r.partition} offset {r.offset} "
-                    f"of customer {r.customer_id!r} is invalid: {r.error}"
-                )
+                raise_bad_event(bad, f"batch {batch_id}")
             used = S.read_text_marker(spark, f"{paths.root}/config_used/batch_id={batch_id}")
             report = [(figures["batch_start"], used and int(used), figures["records"], figures["kept"], figures["quarantined"])]
             S.write_batch_folder(spark.createDataFrame(report, BATCH_REPORT).coalesce(1), paths.batch("report", batch_id))
@@ -266,6 +271,16 @@ def audit_batch(spark: SparkSession, paths: EventJobPaths, config: DataFrame) ->
     return process
 
 
+def records_batch(table: str) -> Callable[[DataFrame, int], None]:
+    """Batch function that saves a topic's records as they are, one row per position."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        records = one_per_position(batch.select("partition", "offset", "value_text", "arrival_ts"))
+        S.write_batch_folder(records, f"{table}/batch_id={batch_id}")
+
+    return process
+
+
 def archive_batch(table: str, key: str, with_utf8_flag: bool) -> Callable[[DataFrame, int], None]:
     """Batch function that lands raw topic rows into a table partitioned by arrival date.
 

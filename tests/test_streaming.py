@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -314,3 +315,43 @@ def test_only_first_deliveries_are_handled(spark, scratch):
     assert handled[-1] == [4, 9]
     spans = spark.read.parquet(f"{scratch}/spans/batch_id=5").collect()
     assert sorted(tuple(r) for r in spans) == [(0, 1, 9), (0, 1_048_575, 1_048_576)]
+
+
+def test_saved_records_go_on_after_a_restart(spark, scratch):
+    at = datetime.datetime(2026, 10, 1)
+
+    def deliver(name, offsets):
+        rows = [("t", 0, o, None, f"text {o}".encode() if o else None, at, 0) for o in offsets]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/incoming/{name}")
+
+    deliver("one", [0, 1, 1, 2])
+    first = stream_jobs.saved_records(spark, _stream(spark, f"{scratch}/incoming"), f"{scratch}/work").collect()
+    assert sorted(r.offset for r in first) == [0, 1, 2]
+    deliver("two", [2, 3, 5])
+    deliver("three", [1, 4, 3])
+    records = stream_jobs.saved_records(spark, _stream(spark, f"{scratch}/incoming"), f"{scratch}/work")
+    assert sorted((r.offset, r.value_text) for r in records.collect()) == [(0, None), *((o, f"text {o}") for o in range(1, 6))]
+
+
+def test_topic_sources_equal_the_dumps(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    rows = lambda df, columns: sorted(map(repr, df.select(*columns).collect()))
+    t = Tables(spark, data_dir)
+    logs = stream_jobs.log_stream_source(spark, data_dir)
+    assert rows(logs, logs.columns) == rows(t.distinct_records(), logs.columns)
+    changes = stream_jobs.change_stream_source(spark, data_dir)
+    assert rows(changes, changes.columns) == rows(t.notifications(), changes.columns)
+
+
+def test_export_fails_before_writing_unless_bad_events_go_aside(spark, data_root, scratch):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    with pytest.raises(J.BadEventError):
+        event_jobs.export_configured_events(t, f"{scratch}/export")
+    assert not os.path.exists(f"{scratch}/export")
+    event_jobs.export_configured_events(t, f"{scratch}/export", J.QUARANTINE)
+    table = lambda name: S.published_table(spark, f"{scratch}/export", name)
+    kept = E.gate_by_config(E.normalize_events(t.records()), t.start_configuration)
+    assert table("events").count() == kept.where("error IS NULL").count()
+    assert table("bad").count() == kept.where("error IS NOT NULL").count() > 0
+    total = t.distinct_records().count()
+    assert table("counts").agg(F.sum("record_count")).first()[0] == table("audit").agg(F.sum("size")).first()[0] == total
