@@ -17,8 +17,8 @@ more on average; fewer than 410, the least allowed, are one in a million.
 
 Copies and large groups never become all pairs.  Equal sets count as one document from the
 start.  Each document is first compared with the smallest document under each of its keys;
-only documents of one key that this has not connected are then compared with each other, and
-the documents of a frequent key are split into blocks for that.
+only documents of one key that this has not connected are then compared with each other, block
+against block, and each block returns no more links than it has documents.
 Both times, links are confirmed on full shingle sets.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.  A text of
@@ -28,11 +28,13 @@ empty set and no link.  Rows without an id are kept and have no component.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ PERCENT = 75
 SYMBOLS, CHUNKS = 24, 8
 MOST_DIFFERENT = 2 * CHUNKS - 1
 SKETCH_BITS, LEAST_EQUAL_BITS = 512, 410
-KEY_BLOCK = 500  # documents of one key that are compared with all others in one place
+KEY_BLOCK = 2000  # documents of one key that are compared with as many others in one place
+SET_BLOCK = 500_000  # shingles of the same on full sets
 BLOCK_BYTES = 1 << 18
 
 _SKETCH = [f"k{i}" for i in range(SKETCH_BITS // 64)]
@@ -143,9 +146,8 @@ def similar(a: str, b: str) -> Column:
     return sizes & (different <= SKETCH_BITS - LEAST_EQUAL_BITS) & (different_symbols(a, b) <= MOST_DIFFERENT)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """Those of the pairs ``a, b`` of ids whose full shingle sets are similar enough."""
-    pairs = saved(pairs, "near-pairs")
+def shingle_sets(docs: DataFrame, text: str, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the documents whose ``id`` is among ``ids``."""
 
     def run(batches):
         shingler = Shingler()
@@ -156,16 +158,136 @@ def confirmed(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
             yield pa.RecordBatch.from_pydict({"id": block.column("doc_id"), "shingles": lists})
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    asked = docs.select("doc_id", text).join(ids, "doc_id", "left_semi")
+    asked = docs.select("doc_id", text).join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = saved(asked.mapInArrow(run, f"id {kind}, shingles array<bigint>"), "near-sets")
+    return asked.mapInArrow(run, f"id {kind}, shingles array<bigint>")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """Those of the pairs ``a, b`` of ids whose full shingle sets are similar enough."""
+    pairs = saved(pairs, "near-pairs")
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = saved(shingle_sets(docs, text, ids), "near-sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     both = both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
     union = F.size("set_a") + F.size("set_b") - F.col("common")
     return both.where(F.col("common") * 100 >= union * PERCENT).select("a", "b")
 
 
+def in_cells(rows: DataFrame, group: str) -> DataFrame:
+    """Bring the rows of each ``group`` together in cells, so that every two of them meet in one.
+
+    A group is dealt into ``blocks`` blocks and has a cell for every two blocks and one for each block
+    alone.  ``side`` tells the two blocks of a cell apart and is 2 in the cell of one block.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    met = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
+    cell = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
+    met = met.withColumn("cell", cell).withColumn("side", side).drop("own", "other", "blocks", group)
+    return met.repartition("cell").sortWithinPartitions("cell")
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted rows anew, so that the rows of a cell are never apart."""
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            cells = rows.column("cell").to_numpy()
+            cut = int(np.searchsorted(cells, cells[-1]))
+            if cut:
+                yield rows.slice(0, cut)
+            rest = rows.slice(cut)
+    if rest:
+        yield rest
+
+
+def close_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all rows of one cell and different components that can be linked, by size, sketch and signature."""
+    cells, side, component, sizes = (rows.column(c).to_numpy() for c in ("cell", "side", "component", "n_shingles"))
+    sketch, symbols = (np.stack([rows.column(c).to_numpy() for c in part], 1) for part in (_SKETCH, _PARTS))
+    ends = np.searchsorted(cells, cells, "right")
+    at, step, found = np.arange(len(cells)), 0, [np.zeros((2, 0), "int64")]
+    while len(at):
+        step += 1  # compares every row with the one so many rows further on
+        at = at[at + step < ends[at]]
+        to = at + step
+        able = (component[at] != component[to]) & ((side[at] != side[to]) | (side[at] == 2))
+        able &= np.minimum(sizes[at], sizes[to]) * 100 >= np.maximum(sizes[at], sizes[to]) * PERCENT
+        a, b = at[able], to[able]
+        near = np.bitwise_count((sketch[a] ^ sketch[b]).view("uint64")).sum(1, "int64") <= SKETCH_BITS - LEAST_EQUAL_BITS
+        a, b = a[near], b[near]
+        near = np.count_nonzero((symbols[a] ^ symbols[b]).view("uint16"), axis=1) <= MOST_DIFFERENT
+        found.append(np.stack([a[near], b[near]]))
+    a, b = np.concatenate(found, 1)
+    order = np.argsort(a, kind="stable")
+    return a[order], b[order]
+
+
+def joined_up(ids: pa.ChunkedArray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the same rows as ``a`` with ``b``, at most one for each row."""
+    least, before = np.arange(len(ids)), None
+    while before is None or (least != before).any():
+        before, low = least.copy(), np.minimum(least[a], least[b])
+        np.minimum.at(least, a, low)
+        np.minimum.at(least, b, low)
+        least = least[least]
+    moved = np.flatnonzero(least != np.arange(len(ids)))
+    ends = (ids.take(pa.array(places)).combine_chunks() for places in (least[moved], moved))
+    return pa.RecordBatch.from_arrays([e.chunk(0) if isinstance(e, pa.ChunkedArray) else e for e in ends], ["a", "b"])
+
+
+def links_between(joined: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """Links ``a, b`` that connect the different components of ``joined`` wherever sets are similar enough.
+
+    Sets that share a key and pass the sketch are gathered into groups of suspects.  Only these groups
+    are compared on full sets, block against block, so a set travels once for a block and not for a pair.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    looks = joined.withColumn("component", F.xxhash64("component")).select("id", "component", "n_shingles", *_PARTS, *_SKETCH)
+
+    def suspects(batches):
+        for rows in whole_cells(batches):
+            yield joined_up(rows.column("id"), *close_pairs(rows))
+
+    def links(batches):
+        for rows in whole_cells(batches):
+            cells = rows.column("cell").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+            for start, end in zip(cuts, cuts[1:]):
+                cell = rows.slice(start, end - start)
+                a, b = close_pairs(cell)
+                sets = cell.column("shingles").combine_chunks()
+                sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+                bounds = np.cumsum([0, *pc.list_value_length(sets).to_numpy(zero_copy_only=False)])
+                known, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+                inside, now, linked = np.zeros(len(known), bool), None, np.zeros(len(a), bool)
+                for n, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+                    if x != now:
+                        inside[:] = False
+                        inside[codes[bounds[x] : bounds[x + 1]]] = True
+                        now = x
+                    common = np.count_nonzero(inside[codes[bounds[y] : bounds[y + 1]]])
+                    union = bounds[x + 1] - bounds[x] + bounds[y + 1] - bounds[y] - common
+                    linked[n] = common * 100 >= union * PERCENT
+                yield joined_up(cell.column("id"), a[linked], b[linked])
+
+    keyed = joined.select("id", "component", F.explode(chunk_keys()).alias("key"))
+    apart = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    apart = apart.where("low < high").select("key", F.ceil(F.col("n") / KEY_BLOCK).alias("blocks"))
+    met = saved(keyed.drop("component").join(apart, "key"), "keys-apart")
+    pairs = in_cells(met.join(looks, "id"), "key").mapInArrow(suspects, f"a {kind}, b {kind}")
+    groups = components(pairs)
+    groups = saved(groups.union(groups.select("component", "component").distinct()).toDF("id", "suspects"), "suspects")
+    looks = groups.join(looks, "id")
+    blocks = looks.groupBy("suspects").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("blocks"))
+    whole = looks.join(blocks, "suspects").join(shingle_sets(docs, text, groups), "id")
+    return in_cells(whole, "suspects").mapInArrow(links, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -188,18 +310,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     # What the first comparison left apart under a common key.
     joined = distinct.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     joined = saved(joined, "near-components")
-    keyed = joined.select("*", F.explode(chunk_keys()).alias("key"))
-    apart = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / KEY_BLOCK).cast("int").alias("blocks")
-    keyed = keyed.join(apart.where("low < high").select("key", blocks), "key")
-    # Each document stands in one block of its key on the one side and in every block on the other.
-    ones = keyed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    others = keyed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
-    other = met & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    rest = ones.alias("a").join(others.alias("b"), other & close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    rest = rest.distinct().join(stars.select("p.a", "p.b"), ["a", "b"], "left_anti")
-    links = links.unionByName(confirmed(rest, docs, text))
+    links = links.unionByName(links_between(joined, docs, text))
 
     classes = distinct.select("set_a", "set_b", "id").join(components(links), "id", "left")
     classes = classes.select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
