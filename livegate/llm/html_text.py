@@ -70,6 +70,10 @@ NOISE_NAMES = frozenset(
 ARTICLE_NAMES = frozenset("article articlebody body content entry main post story text".split())
 # These say what a page has or lacks, as in "has-sidebar", not what the element is.
 ABOUT_THE_PAGE = frozenset("closed has is no open with without".split())
+# Some publishing systems name an article's topics in its classes, as in "tag-privacy".
+TOPIC_PREFIXES = ("tag-", "category-")
+# The ids that ASP.NET gives to the form around a whole page.
+PAGE_FORMS = frozenset(["aspnetform", "form1"])
 _NAME = re.compile(r"[A-Za-z]+")
 
 # A comment, a declaration, an end tag, or a start tag and its attributes; each may be cut off by the page's end.
@@ -91,12 +95,16 @@ class Element:
     def __init__(self, tag: str, attributes: list, parent: Element | None):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
-        self.noise = bool(parent and parent.noise) or tag in HIDDEN or tag in AROUND
+        around_page = tag == "form" and parent is not None and parent.tag == "body"
+        around_page = around_page and any(name == "id" and value.lower() in PAGE_FORMS for name, value in attributes)
+        self.noise = bool(parent and parent.noise) or tag in HIDDEN or tag in AROUND and not around_page
         inside = parent is not None and parent.article
         self.article, label = tag in ("article", "main"), tag
         for name, value in attributes:
             if name in ("class", "id", "role", "itemprop") and value:
                 for word in value.lower().split():
+                    if tag == "article" and word.startswith(TOPIC_PREFIXES):
+                        continue
                     parts = set(_NAME.findall(word))
                     if tag not in ("html", "body") and parts & NOISE_NAMES and not parts & ABOUT_THE_PAGE:
                         # An article's own header holds its title.

@@ -33,6 +33,12 @@ def test_article_without_its_surroundings(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around", ['<form id="aspnetForm">%s</form>', '<article class="post tag-privacy category-social">%s</article>'])
+def test_article_inside_what_only_looks_like_noise(around):
+    page = html_text.Page(f"<body>{around % '<nav>Home</nav><p>The text</p><form id=search>Find</form>'}</body>")
+    assert [segment["text"] for segment in page.segments()] == ["The text"]
+
+
 def test_quality_learns_from_labelled_rows_only(spark):
     words = ENGLISH.split()
     good = [" ".join(words[i % 7 :] + words[: i % 11]).capitalize() + "." for i in range(60)]
