@@ -10,10 +10,12 @@ A document's likelihood is the product over its words, and its score is the prob
 best language when all are equally likely beforehand.  Words are scored in bulk, every
 distinct word of a block of texts once.
 
+A place in a word that no piece spans cuts the sum into two factors, so the parts on both sides are
+summed side by side.  Texts without spaces, which are one long word, gain most from that.
+
 The probabilities are learned from a bounded sample of documents of each language by
-expectation and maximisation over all segmentations, one task for each language.  Where the
-sampled texts are too long together, the longest give their beginnings only, so that every
-document of the sample is learned from.
+expectation and maximisation over all segmentations.  Spark counts the words of the sampled
+documents' whole texts; one task for each language learns from its distinct words and their counts.
 
 Text is read in lower case; ASCII characters other than letters separate words.  Defined
 results: a null text, or one without a letter, has the language ``und`` and the score 0.
@@ -29,7 +31,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,6 @@ from livegate.llm.word_hashes import WordHasher, odd_numbers, text_bytes
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 400  # of each language, about
-SAMPLE_CHARS = 4_000_000  # of text of each language, the most one task learns from
 ROUNDS = 4
 RESCALE = 16  # bytes of a word after which its likelihoods are scaled anew, so that they stay within doubles
 SMOOTHING = 0.5  # times that a piece counts as seen without being seen
@@ -49,6 +49,7 @@ KNOWN_WORDS = 200_000
 
 _ASCII_LETTERS = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
 NOT_LETTERS = ~(_ASCII_LETTERS | (np.arange(256) >= 0x80))
+SEPARATORS = r"[\x00-\x60\x7B-\x7F]+"  # the same in lower-case text
 _BYTE_KEYS, _BASE = odd_numbers(30, 256), int(odd_numbers(31, 1)[0])
 
 
@@ -74,20 +75,19 @@ def vocabulary(rank_file: str) -> Vocabulary:
 class Lattice:
     """All pieces that occur in a group of words, by the place where they end.
 
-    A word of n bytes has n + 1 slots, one for each place where it can be cut.
+    Words are cut into parts where no piece spans the cut.  A part of n bytes has n + 1 slots, one
+    for each place where it can be cut.
     """
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Vocabulary):
-        self.lengths, self.longest = ends - starts, pieces.longest  # the shortest word comes first
-        self.last = np.cumsum(self.lengths + 1) - 1
-        self.first = self.last - self.lengths
-        self.slots = int(self.last[-1]) + 1
-        place = np.arange(self.slots) - np.repeat(self.first, self.lengths + 1)
-        letters = _BYTE_KEYS[data[np.maximum(np.repeat(starts, self.lengths + 1) + place - 1, 0)]]
-        end = np.flatnonzero(place)
-        key, power, found = np.zeros(len(end), "uint64"), 1, []
+        sizes, self.longest = ends - starts, pieces.longest
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(first, sizes)  # of each byte in its word
+        letters = _BYTE_KEYS[data[np.repeat(starts, sizes) + place]]
+        end, key, power, found = np.arange(len(place)), np.zeros(len(place), "uint64"), 1, []
+        spans = np.zeros(len(place) + 1, "int64")  # pieces that begin less those that end to span the place before a byte
         for size in range(1, pieces.longest + 1):
-            inside = place[end] >= size
+            inside = place[end] >= size - 1
             end, key = end[inside], key[inside]
             if not len(end):
                 break
@@ -95,12 +95,25 @@ class Lattice:
             power = power * _BASE % (1 << 64)
             at = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
             match = np.flatnonzero(pieces.keys[at] == key)
-            found.append((end[match], end[match] - size, at[match]))
-        ends_at, starts_at, piece = (np.concatenate(part) for part in zip(*found))
-        order = np.argsort(place[ends_at] * self.slots + ends_at, kind="stable")
-        self.ends, self.starts, self.piece = ends_at[order], starts_at[order], piece[order]
-        # The pieces that end at the n-th byte of any word, and among them the first of each word.
-        self.steps = np.searchsorted(place[self.ends], np.arange(1, self.lengths[-1] + 2))
+            found.append((end[match], np.full(len(match), size), at[match]))
+            spans[end[match] - size + 2] += 1  # each place once, as sizes are equal
+            spans[end[match] + 1] -= 1
+        heads = np.flatnonzero(np.cumsum(spans[:-1]) == 0)  # includes the beginning of every word
+        self.lengths = np.diff(heads, append=len(place))
+        self.word_parts = np.searchsorted(heads, first)
+        self.by_length = np.argsort(self.lengths, kind="stable")
+        self.first = heads + np.arange(len(heads))
+        self.last = self.first + self.lengths
+        self.slots = int(self.last[-1]) + 1
+        part = np.repeat(np.arange(len(heads)), self.lengths)
+
+        byte, size, piece = (np.concatenate(each) for each in zip(*found))
+        step = byte - heads[part[byte]]  # bytes of the part before the piece's last one
+        order = np.lexsort((byte, step))
+        self.ends, self.piece = (byte + part[byte] + 1)[order], piece[order]
+        self.starts = self.ends - size[order]
+        # The pieces that end at the n-th byte of any part, and among them the first of each part.
+        self.steps = np.searchsorted(step[order], np.arange(self.lengths.max() + 1))
         self.heads = np.flatnonzero(np.diff(self.ends, prepend=-1))
         self.head_steps = np.searchsorted(self.heads, self.steps)
 
@@ -112,12 +125,13 @@ class Lattice:
         totals = np.zeros((self.slots, probabilities.shape[1]))
         totals[self.first] = 1
         logs = np.zeros((len(self.first), probabilities.shape[1]))
+        lengths = self.lengths[self.by_length]
         for n in range(len(self.steps) - 1):
             if n and n % RESCALE == 0:
-                open_ = np.searchsorted(self.lengths, n, side="right")
-                now = self.first[open_:] + n
+                open_ = self.by_length[np.searchsorted(lengths, n, side="right") :]
+                now = self.first[open_] + n
                 scale = totals[now]
-                logs[open_:] += np.log(scale)
+                logs[open_] += np.log(scale)
                 for back in range(min(n + 1, self.longest)):
                     totals[now - back] /= scale
             some = slice(self.steps[n], self.steps[n + 1])
@@ -126,14 +140,14 @@ class Lattice:
             totals[self.ends[heads]] = np.add.reduceat(ways, heads - some.start)
             if shares is not None:
                 shares[some] = (ways / totals[self.ends[some]])[:, 0]
-        return logs + np.log(totals[self.last])
+        return np.add.reduceat(logs + np.log(totals[self.last]), self.word_parts)
 
     def expected_counts(self, times: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations of the words by their likelihood."""
         used = np.zeros(len(self.ends))
         self.forward(probabilities[:, None], used)
-        cuts = np.zeros(self.slots)  # how often a word is cut there
-        cuts[self.last] = times
+        cuts = np.zeros(self.slots)  # how often a part is cut there
+        cuts[self.last] = np.repeat(times, np.diff(self.word_parts, append=len(self.last)))
         for n in reversed(range(len(self.steps) - 1)):
             some = slice(self.steps[n], self.steps[n + 1])
             used[some] *= cuts[self.ends[some]]
@@ -149,30 +163,20 @@ def lattices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Voc
         yield part, Lattice(data, starts[part], ends[part], pieces)
 
 
-def learn(texts: pa.Array, pieces: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """The probability of every piece in one language."""
-    data, bounds = text_bytes(texts)
-    words = WordHasher(NOT_LETTERS).words(data, bounds)
-    _, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
-    groups = [(lattice, times[place]) for place, lattice in lattices(data, words.starts[first], words.ends[first], pieces)]
+def learn(words: pa.Array, times: np.ndarray, pieces: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
+    """The probability of every piece in a language whose distinct ``words`` occur so many ``times``."""
+    data, bounds = text_bytes(words)
+    full = np.flatnonzero(np.diff(bounds))
+    starts, ends, times = bounds[full], bounds[full + 1], times[full]
     n = len(pieces.keys)
     probabilities = np.full(n, 1 / n)
-    for _ in range(rounds):
-        counts = sum((lattice.expected_counts(seen, probabilities) for lattice, seen in groups), np.zeros(n))
+    for _ in range(rounds):  # lattices are built anew each time, as those of all words may not fit in memory
+        groups = lattices(data, starts, ends, pieces)
+        counts = sum((lattice.expected_counts(times[place], probabilities) for place, lattice in groups), np.zeros(n))
         probabilities = (counts + SMOOTHING) / (counts.sum() + SMOOTHING * n)
     return probabilities
 
 
-def even_beginnings(texts: pa.Array, most: int) -> pa.Array:
-    """Texts of ``most`` characters in total: those longer than an even share are cut to one length."""
-    sizes = np.sort(pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype("int64"))
-    if sizes.sum() <= most:
-        return texts
-    # The share if all texts before the n-th are whole and the others are cut to the same length.
-    shares = (most - np.cumsum(sizes) + sizes) // np.arange(len(sizes), 0, -1)
-    return pc.utf8_slice_codeunits(texts, 0, max(1, int(shares[np.argmax(shares < sizes)])))
-
-
 def lower(text: Column | str) -> Column:
     return F.coalesce(F.lower(text), F.lit(""))
 
@@ -187,13 +191,16 @@ def learn_languages(docs: DataFrame, rank_file: str, text: str = "text", lang: s
     sample = known.select(F.col(lang).alias("lang"), F.col(text).alias("text"), place.alias("place"))
     sample = sample.join(F.broadcast(shares), "lang").where("place < share")
     sample = sample.groupBy("lang", "place").agg(lower(F.min("text")).alias("text"))  # repeated rows count once
+    words = sample.select("lang", F.explode(F.split("text", SEPARATORS)).alias("word"))
+    words = words.groupBy("lang", "word").agg(F.count("*").alias("times"))  # "" keeps a language without words
 
     def run(table: pa.Table) -> pa.Table:
-        texts = table.column("text").combine_chunks()
-        found = pa.array([learn(even_beginnings(texts, SAMPLE_CHARS), pieces).tolist()], pa.list_(pa.float64()))
-        return pa.table({"lang": table.column("lang").slice(0, 1), "probabilities": found})
+        words = table.column("word").cast(pa.large_string()).combine_chunks()
+        words = words.chunk(0) if isinstance(words, pa.ChunkedArray) else words
+        found = learn(words, table.column("times").to_numpy(), pieces)
+        return pa.table({"lang": table.column("lang").slice(0, 1), "probabilities": pa.array([found.tolist()], pa.list_(pa.float64()))})
 
-    return sample.groupBy("lang").applyInArrow(run, "lang string, probabilities array<double>")
+    return words.groupBy("lang").applyInArrow(run, "lang string, probabilities array<double>")
 
 
 class Scorer:

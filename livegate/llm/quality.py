@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from livegate.llm.common import text_blocks
-from livegate.llm.word_hashes import WordHasher, text_bytes
+from livegate.llm.word_hashes import WordHasher, sections, text_bytes
 
 SAMPLE_DOCUMENTS = 1_500  # with each label, at most
 DIMENSIONS = 64
@@ -57,7 +57,7 @@ TERMS = SHAPE_TERMS + WORD_TERMS + 3  # the last ones: new word, repeated word,
 
 
 class TermCounter:
-    """Weighs the terms of a block of texts with array operations."""
+    """Weighs the terms of a block of texts with array operations, a long text section by section."""
 
     def __init__(self):
         self.hasher = WordHasher()
@@ -65,11 +65,34 @@ class TermCounter:
     def rows(self, column: pa.Array) -> np.ndarray:
         """One row of term weights for each text."""
         data, bounds = text_bytes(column)
-        many = len(column)
+        runs, words = np.zeros(0, "int64"), np.zeros(0, "uint64")
+        if len(column) > 1:
+            shapes, buckets, repeats, _, _ = self.times(data, bounds, runs, words)
+        else:
+            shapes = buckets = repeats = 0
+            for start, end in sections(data):
+                *more, runs, words = self.times(data[start:end], np.array([0, end - start]), runs, words)
+                shapes, buckets, repeats = shapes + more[0], buckets + more[1], repeats + more[2]
+
+        def shares(times: np.ndarray) -> np.ndarray:
+            return np.sqrt(times / np.maximum(times.sum(axis=1, keepdims=True), 1), dtype="float32")
+
+        no_word = repeats.sum(axis=1, keepdims=True) == 0
+        return np.concatenate([shares(shapes), shares(buckets) * WORD_WEIGHT, shares(repeats), no_word], axis=1, dtype="float32")
+
+    def times(self, data: np.ndarray, bounds: np.ndarray, runs: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How often each text has each shape, word bucket, and new or repeated word.
+
+        ``runs`` and ``last`` are the kinds of the two runs and the word before ``data`` where it
+        continues a text.  Those that the next section needs are returned after the counts.
+        """
+        many = len(bounds) - 1
         kinds, text = CLASSES[data], np.repeat(np.arange(many), np.diff(bounds))
         new = np.ones(len(data), bool)
         new[1:] = (kinds[1:] != kinds[:-1]) | (text[1:] != text[:-1])
-        kinds, run_text = kinds[new], text[new]
+        if len(runs):
+            new[:1] = kinds[:1] != runs[-1]
+        kinds, run_text = np.concatenate([runs, kinds[new]]), np.concatenate([np.zeros(len(runs), "int64"), text[new]])
         shapes = (kinds[:-2] * CLASS_COUNT + kinds[1:-1]) * CLASS_COUNT + kinds[2:]
         whole = run_text[:-2] == run_text[2:]
 
@@ -78,17 +101,14 @@ class TermCounter:
         buckets = (words.hashes % np.uint64(WORD_TERMS)).astype("int64")
         same = np.zeros(len(word_text), "int64")
         same[1:] = (words.hashes[1:] == words.hashes[:-1]) & (word_text[1:] == word_text[:-1])
+        if len(last):
+            same[:1] = words.hashes[:1] == last
 
-        def shares(text: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
-            times = np.bincount(text * terms + term, minlength=many * terms).reshape(many, terms)
-            return np.sqrt(times / np.maximum(times.sum(axis=1, keepdims=True), 1), dtype="float32")
+        def count(text: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
+            return np.bincount(text * terms + term, minlength=many * terms).reshape(many, terms)
 
-        return np.concatenate([
-            shares(run_text[:-2][whole], shapes[whole], SHAPE_TERMS),
-            shares(word_text, buckets, WORD_TERMS) * WORD_WEIGHT,
-            shares(word_text, same, 2),
-            (np.diff(words.bounds) == 0)[:, None],
-        ], axis=1, dtype="float32")
+        counts = count(run_text[:-2][whole], shapes[whole], SHAPE_TERMS), count(word_text, buckets, WORD_TERMS), count(word_text, same, 2)
+        return *counts, kinds[-2:], words.hashes[-1:] if len(words.hashes) else last
 
 
 def term_blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from livegate.llm import html_text, language, mixing, quality
+from livegate.llm import html_text, language, mixing, near_duplicates, quality, word_hashes
 from livegate.llm.common import tokenizer_file
 
 ENGLISH = "the old house near the river was quiet and the children were playing with their friends in the garden"
@@ -68,20 +68,20 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, none, pieces).collect()} == {"und"}
 
 
-def test_a_very_long_document_leaves_room_for_the_others(spark, monkeypatch):
-    monkeypatch.setattr(language, "SAMPLE_CHARS", 3000)
+def test_languages_are_learned_from_whole_texts_beside_very_long_ones(spark):
     rows = [(i, ENGLISH, "en") for i in range(10)] + [(100 + i, GERMAN, "de") for i in range(10)]
-    rows += [(200 + i, "qqq zzz " * 5000, lang) for i, lang in enumerate(["en", "de"] * 3)]
+    late = {"en": "whither thou goest", "de": "wohin du gehst"}  # at the end of long texts only
+    rows += [(200 + i, "qqq zzz " * 5000 + late[lang], lang) for i, lang in enumerate(["en", "de"] * 3)]
     known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     pieces = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     learned = {r["lang"]: np.array(r["probabilities"]) for r in language.learn_languages(known, pieces).collect()}
     for order in (known.orderBy("doc_id"), known.orderBy(F.desc("doc_id"))):
         for r in language.learn_languages(order.coalesce(1), pieces).collect():
             assert np.allclose(r["probabilities"], learned[r["lang"]])
-    docs = spark.createDataFrame([(1, "the children were quiet"), (2, "die Kinder und der Fluss")], "doc_id long, text string")
+    texts = ["the children were quiet", "die Kinder und der Fluss", "whither goest thou", "wohin gehst du"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
     found = language.identify(docs, language.learn_languages(known, pieces), pieces).collect()
-    assert {r["doc_id"]: r["lang_pred"] for r in found if r["score"] > 0.99} == {1: "en", 2: "de"}
-    assert language.even_beginnings(pa.array(["ab", "", "c" * 90, "d" * 9]), 20).to_pylist() == ["ab", "", "c" * 9, "d" * 9]
+    assert {r["doc_id"]: r["lang_pred"] for r in found if r["score"] > 0.99} == {1: "en", 2: "de", 3: "en", 4: "de"}
 
 
 def test_likelihood_sums_all_segmentations_of_words_of_any_length(scratch):
@@ -105,6 +105,19 @@ def test_likelihood_sums_all_segmentations_of_words_of_any_length(scratch):
     assert scorer.score(pa.array(texts))[:, 0] == pytest.approx(want, rel=1e-9)
 
 
+def test_long_texts_give_the_same_terms_and_words_in_sections(monkeypatch):
+    texts = ["One two two, three!  \n\n " * 30 + "x" * 90 + " x\x01\x01 \x01 end end", "", "a b", "  ", "\u00e9t\u00e9 " * 40]
+    whole = [(quality.TermCounter().rows(pa.array([t])), near_duplicates.Shingler().sets(pa.array([t]))[0]) for t in texts]
+    together = near_duplicates.Shingler().sets(pa.array(texts))
+    for size in (1, 7, 40):
+        monkeypatch.setattr(word_hashes, "SECTION_BYTES", size)
+        for text, (terms, shingles) in zip(texts, whole):
+            assert np.array_equal(quality.TermCounter().rows(pa.array([text])), terms)
+            assert np.array_equal(near_duplicates.Shingler().sets(pa.array([text]))[0], shingles)
+        assert all(map(np.array_equal, near_duplicates.Shingler().sets(pa.array(texts)), together))
+    assert np.allclose(quality.TermCounter().rows(pa.array(texts)), np.concatenate([terms for terms, _ in whole]))
+
+
 def test_mix_meets_targets_with_overlapping_sources(spark):
     rows = [(i, 1 + i % 9, ["a"] if i % 3 else ["a", "b"]) for i in range(3000)] + [(i, 5, [None]) for i in range(3000, 3400)] + [(9000, 0, ["c"])]
     docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
