@@ -12,6 +12,9 @@ in it.  Text is not readable inside menus, headers, footers, sidebars, notices,
 forms, scripts, styles and reader comments, and where links fill most of a block.  Elements
 that say they hold the article (``article``, ``main``, a class such as ``content``) score more.
 
+Some names of notices are also given to articles.  They hide nothing on a page that has hardly any
+text outside of them.
+
 A block's white space becomes one space, and blocks are joined in page order by one space.
 Defined results: null and empty pages, and pages without readable text, give an empty text.
 Pages without a host form one group.  Everything else is kept; a column named as the result is
@@ -39,7 +42,8 @@ SAYS_ARTICLE = 1.25
 LOOSE_TEXT = 0.25  # how much text counts that stands in a container without a paragraph
 PATH_DEPTH = 24  # deeper containers share the path of the one above
 BLOCK_BYTES = 4_000_000
-MOST_NESTED = 500  # tags of elements nested deeper are skipped, as browsers do
+# Doubtful names hide nothing on a page that has so many blocks under them, and so many times its other text.
+DOUBTED_BLOCKS, DOUBTED_TIMES = 3, 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -67,6 +71,8 @@ NOISE_NAMES = frozenset(
     "respond search share sharing shoutbox sidebar signup skip social sponsor sponsored subscribe subscription "
     "tags teaser toolbar tooltip tracking widget".split()
 )
+# Of these, the ones that some pages also give to what holds their article, as in "print-area" or "legal-notice".
+DOUBTFUL_NAMES = frozenset("notice print privacy social".split())
 ARTICLE_NAMES = frozenset("article articlebody body content entry main post story text".split())
 # These say what a page has or lacks, as in "has-sidebar", not what the element is.
 ABOUT_THE_PAGE = frozenset("closed has is no open with without".split())
@@ -88,47 +94,59 @@ _RAW_END = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.IGNORECASE) for tag in "sc
 
 
 class Element:
-    """An open element; ``own_block`` is false for inline elements, whose text runs on."""
+    """An open element; ``own_block`` is false for inline elements, whose text runs on.
+
+    ``doubt`` marks noise that only doubtful names make.  ``block``, ``container`` and ``paragraph``
+    are the nearest elements, this one included, with a block, a path and an open ``p`` of their own.
+    """
 
-    __slots__ = ("tag", "parent", "depth", "path", "noise", "article", "says_article", "own_block")
+    __slots__ = ("tag", "parent", "depth", "path", "noise", "doubt", "article", "says_article", "own_block", "block", "container", "paragraph")
 
-    def __init__(self, tag: str, attributes: list, parent: Element | None):
+    def __init__(self, tag: str, attributes: list, parent: Element | None, noise_names: frozenset[str] = NOISE_NAMES):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         around_page = tag == "form" and parent is not None and parent.tag == "body"
         around_page = around_page and any(name == "id" and value.lower() in PAGE_FORMS for name, value in attributes)
-        self.noise = bool(parent and parent.noise) or tag in HIDDEN or tag in AROUND and not around_page
+        noise = tag in HIDDEN or tag in AROUND and not around_page
         inside = parent is not None and parent.article
-        self.article, label = tag in ("article", "main"), tag
+        self.article, label, doubted = tag in ("article", "main"), tag, False
         for name, value in attributes:
             if name in ("class", "id", "role", "itemprop") and value:
                 for word in value.lower().split():
                     if tag == "article" and word.startswith(TOPIC_PREFIXES):
                         continue
                     parts = set(_NAME.findall(word))
-                    if tag not in ("html", "body") and parts & NOISE_NAMES and not parts & ABOUT_THE_PAGE:
-                        # An article's own header holds its title.
-                        self.noise = self.noise or not (inside and parts & NOISE_NAMES == {"header"})
+                    if tag not in ("html", "body") and (names := parts & noise_names) and not parts & ABOUT_THE_PAGE:
+                        if names <= DOUBTFUL_NAMES:
+                            doubted = True
+                        elif not (inside and names == {"header"}):  # an article's own header holds its title
+                            noise = True
                     self.article = self.article or bool(parts & ARTICLE_NAMES)
                     if name == "class":
                         label += "." + re.sub(r"\d+", "", word)
             elif name == "hidden" or name == "aria-hidden" and value == "true":
-                self.noise = True
-        if tag == "header" and not inside:
-            self.noise = True
+                noise = True
+        noise = noise or tag == "header" and not inside or parent is not None and parent.noise and not parent.doubt
+        self.doubt = not noise and (doubted or parent is not None and parent.doubt)
+        self.noise = noise or self.doubt
         self.says_article = self.article and not self.noise
         self.article = (self.article or inside) and not self.noise
         self.own_block = parent is None or tag not in INLINE or self.noise != parent.noise
-        self.path = label
-        if parent:
-            self.path = f"{parent.path}>{label}" if tag in CONTAINERS and self.depth <= PATH_DEPTH else parent.path
+        self.block = self if self.own_block else parent.block
+        self.paragraph = self if tag == "p" else parent.paragraph if parent and tag not in ("table", "button") else None
+        if parent and (tag not in CONTAINERS or self.depth > PATH_DEPTH):
+            self.path, self.container = parent.path, parent.container
+        else:
+            self.path, self.container = f"{parent.path}>{label}" if parent else label, self
 
 
 class Page:
     """Reads a page into ``blocks`` of text: the innermost block element, its text, its link text."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, noise_names: frozenset[str] = NOISE_NAMES):
+        self.noise_names = noise_names
         self.here = self.block = Element("html", [], None)
+        self.open_tags = Counter()
         self.links = 0
         self.blocks: list[tuple[Element, str, int]] = []
         self.parts: list[str] = []
@@ -171,15 +189,15 @@ class Page:
         node = self.here
         while node is not element.parent:
             self.links -= node.tag == "a"
+            self.open_tags[node.tag] -= 1
             if node.own_block:
                 self.end_block()
             node = node.parent
-        self.here = node
-        while not node.own_block:
-            node = node.parent
-        self.block = node
+        self.here, self.block = node, node.block
 
     def opened(self, tags: Collection[str], until: Collection[str]) -> Element | None:
+        if not any(self.open_tags[tag] for tag in tags):
+            return None
         node = self.here
         while node.parent and node.tag not in until:
             if node.tag in tags:
@@ -192,15 +210,16 @@ class Page:
             if tag in ("br", "hr"):
                 self.parts.append(" ")
             return
-        if tag == "html" or self.here.depth >= MOST_NESTED:
+        if tag == "html":
             return
-        if tag in CLOSES_PARAGRAPH and (paragraph := self.opened(("p",), ("table", "button"))):
-            self.leave(paragraph)
+        if tag in CLOSES_PARAGRAPH and self.here.paragraph:
+            self.leave(self.here.paragraph)
         if tag in SIBLINGS and (sibling := self.opened(*SIBLINGS[tag])):
             self.leave(sibling)
         if tag == "body" and (head := self.opened(("head",), ())):
             self.leave(head)
-        self.here = Element(tag, attributes, self.here)
+        self.here = Element(tag, attributes, self.here, self.noise_names)
+        self.open_tags[tag] += 1
         if self.here.own_block:
             self.end_block()
             self.block = self.here
@@ -219,14 +238,12 @@ class Page:
             if element.noise:
                 continue
             weight = 0.0 if 2 * linked > len(text) else LOOSE_TEXT if element.tag in CONTAINERS else 1.0
-            seen = set()
+            element = element.container
             while element:
-                if element.tag in CONTAINERS and element.path not in seen:
-                    seen.add(element.path)
-                    readable[element.path] += weight * len(text)
-                    whole[element.path] += len(text)
-                    bonus[element.path] = SAYS_ARTICLE if element.says_article else 1.0
-                element = element.parent
+                readable[element.path] += weight * len(text)
+                whole[element.path] += len(text)
+                bonus[element.path] = SAYS_ARTICLE if element.says_article else 1.0
+                element = element.parent and element.parent.container
         total = max(readable.values(), default=0)
         if not total:
             return None
@@ -238,6 +255,17 @@ class Page:
         return [{"path": path, "text": " ".join(text for _, text, _ in run)} for path, run in runs]
 
 
+def read_page(html: str) -> Page:
+    """Read a page, again without doubtful names where these hide nearly all of its text."""
+    page = Page(html)
+    running = [(element, len(text)) for element, text, linked in page.blocks if 2 * linked <= len(text)]
+    doubted = [size for element, size in running if element.doubt]
+    others = sum(size for element, size in running if not element.noise)
+    if len(doubted) >= DOUBTED_BLOCKS and sum(doubted) > DOUBTED_TIMES * others:
+        return Page(html, NOISE_NAMES - DOUBTFUL_NAMES)
+    return page
+
+
 def host_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit(""))
 
@@ -250,7 +278,7 @@ def read_pages(pages: DataFrame, html: str = "html", url: str = "url") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "_html", BLOCK_BYTES):
-            read = [Page(page.as_py() or "") for page in block.column("_html")]
+            read = [read_page(page.as_py() or "") for page in block.column("_html")]
             found = [pa.array([page.segments() for page in read], segment), pa.array([page.nomination() for page in read], pa.string())]
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(n) for n in names), block.column("_host"), *found], [*names, "_host", "_segments", "_nominated"]

@@ -39,6 +39,21 @@ def test_article_inside_what_only_looks_like_noise(around):
     assert [segment["text"] for segment in page.segments()] == ["The text"]
 
 
+@pytest.mark.parametrize("start", ['<div class="content print-area">', '<section id="legal-notice">'])
+def test_doubtful_names_hide_notices_but_not_articles(start):
+    article = "<h1>Title</h1><p>The first part</p><p>The second part</p>"
+    texts = lambda html: " ".join(segment["text"] for segment in html_text.read_page(html).segments())
+    comments = "<div class=comments><p>A reader writes more than the whole article has to say</p></div>"
+    close = f"</{start[1:].split()[0]}>"
+    assert texts(f"<body><nav>Home</nav>{start}{article}{comments}{close}</body>") == "Title The first part The second part"
+    assert texts(f"<body><div>{article}</div>{start}<p>One</p><p>Two</p><p>Three</p>{close}</body>") == "Title The first part The second part"
+
+
+def test_menus_nested_very_deeply_stay_out_and_cost_little():
+    deep = "<div>" * 30_000 + "<p>Text<nav>Menu</nav></zz>" + "<div><p>More</p><aside>Aside</aside>" * 10_000
+    assert [segment["text"] for segment in html_text.read_page(deep).segments()] == ["Text" + " More" * 10_000]
+
+
 def test_quality_learns_from_labelled_rows_only(spark):
     words = ENGLISH.split()
     good = [" ".join(words[i % 7 :] + words[: i % 11]).capitalize() + "." for i in range(60)]
