@@ -24,6 +24,8 @@ OBJECT = "object"
 ARRAY = "array"
 
 _MARK = "_end_of_payload"
+# A JSON string, or a number outside of strings.
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
 
 
 def utf8_text(value: Column) -> Column:
@@ -112,6 +114,18 @@ def scalar_text(member: Column, kind: Column) -> Column:
     return F.when(kind.isin(STRING, NUMBER), member_text(member))
 
 
+def text_as_written(member: Column, kind: Column, text: Column, name: str) -> Column:
+    """Like ``scalar_text`` for the member ``name`` of ``text``, but numbers keep every character.
+
+    Only numbers that their value does not show exactly, such as ``1.50``, are read from the text again,
+    with all numbers in quotes.  The marks that become quotes are not allowed inside JSON strings.
+    """
+    marked = F.replace(F.regexp_replace(text, _STRING_OR_NUMBER, "$1\u0001$2\u0002"), F.lit("\u0001\u0002"), F.lit(""))
+    written = member_text(parse_object(F.translate(marked, "\u0001\u0002", '""'), [name]).getField(name))
+    whole = (F.schema_of_variant(member) == "BIGINT") & (F.try_variant_get(member, "$", "bigint") != 0)
+    return F.when((kind == NUMBER) & ~whole, written).otherwise(scalar_text(member, kind))
+
+
 def json_value_or_string(text: Column) -> Column:
     """A VARIANT holding ``text`` parsed as one standard JSON value, else the text as a string."""
     wrapped = F.try_parse_json(_wrapped(text, F.concat(F.lit('"'), _mark(text), F.lit('"'))))

@@ -32,10 +32,10 @@ DEFAULT_USER = "NA"
 DEFAULT_ACTIVITY_USER = "no_user_"
 
 
-def key_from(obj: Column, member: str) -> Column:
-    """Routing key: a string member as is, a number as its text, anything else NULL."""
+def key_from(obj: Column, member: str, text: Column) -> Column:
+    """Routing key of the object ``obj`` read from ``text``: a string as is, a number as written, else NULL."""
     field = obj.getField(member)
-    return P.scalar_text(field, P.json_kind(field))
+    return P.text_as_written(field, P.json_kind(field), text, member)
 
 
 def with_customer_key(df: DataFrame, key: str = "customerId", text: str = "value_text") -> DataFrame:
@@ -50,7 +50,7 @@ def with_customer_key(df: DataFrame, key: str = "customerId", text: str = "value
     parsed = df.select("*", P.parse_object(F.col(text), [key]).getField(key).alias("_key"))
     kinded = parsed.select("*", P.json_kind(F.col("_key")).alias("_key_kind"))
     return kinded.select(
-        *df.columns, P.scalar_text(F.col("_key"), F.col("_key_kind")).alias("customer_id")
+        *df.columns, P.text_as_written(F.col("_key"), F.col("_key_kind"), F.col(text), key).alias("customer_id")
     )
 
 
@@ -80,7 +80,7 @@ def _with_log_event_columns(records: DataFrame, keep_object_context: bool, extra
     kinds = parsed.select(
         "*",
         *[P.json_kind(members[m]).alias(f"_k_{m}") for m in ("timestamp", "type", "context", "userId")],
-        key_from(obj, "customerId").alias("customer_id"),
+        key_from(obj, "customerId", text).alias("customer_id"),
     )
     ts_text = F.when(F.col("_k_timestamp") == P.STRING, P.member_text(members["timestamp"]))
     checked = (
@@ -265,7 +265,7 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
     ``data.user_id``; members of the wrong kind give ``no_user_``.
     """
     parsed = records.select(
-        "partition", "offset", P.parse_object(F.col("value_text"), ACTIVITY_MEMBERS).alias("_obj")
+        "partition", "offset", "value_text", P.parse_object(F.col("value_text"), ACTIVITY_MEMBERS).alias("_obj")
     )
     obj = F.col("_obj")
     if nested_user:
@@ -288,7 +288,7 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
     out = checked.select(
         "partition",
         "offset",
-        key_from(obj, "customer_id").alias("customer_id"),
+        key_from(obj, "customer_id", F.col("value_text")).alias("customer_id"),
         F.when(good, P.scalar_text(obj.getField("timestamp"), ts_kind)).alias("timestamp_text"),
         F.when(good, user_id).alias("user_id"),
         "error",

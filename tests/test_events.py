@@ -237,4 +237,13 @@ def test_numbers_read_as_text(spark):
             "0.001": "0.001", "12345678901234567890123": "12345678901234567890123"}
     recs = _records(spark, [f'{{"timestamp":"2026-10-01T00:00:00Z","customerId":{n},"type":{n},"userId":{n}}}' for n in want])
     got = E.normalize_events(recs).orderBy("offset").collect()
-    assert [(r.customer_id, r.log_type, r.user_id) for r in got] == [(text,) * 3 for text in want.values()]
+    assert [(r.customer_id, r.log_type, r.user_id) for r in got] == [(written, text, text) for written, text in want.items()]
+
+
+def test_customer_keys_keep_numbers_as_written(spark):
+    # Made-up payloads; strings around the key hold digits, quotes and many escapes.
+    numbers = ["7", "0", "-0", "1.50", "-0.10", "1e3", "1E+400", "0.0", "1" * 60, "2.5000000000000000000001"]
+    around = '"a 1.5 \\" 2 \\\\":[1,"' + '\\\\n 1 ' * 20_000 + '",{"%s":3}]'
+    for key, read in (("customerId", E.extract_customer_key), ("customerId", E.normalize_events), ("customer_id", E.extract_user_activity)):
+        recs = _records(spark, [f'{{{around % key},"{key}": {n} ,"timestamp":1.5}}' for n in numbers])
+        assert [r.customer_id for r in read(recs).orderBy("offset").collect()] == numbers
