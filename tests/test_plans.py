@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from livegate.plans import config_jobs, event_jobs, stream_jobs, topic_jobs
+from livegate.sources import topics
 from livegate.sources.topics import number_in_order
 
 
@@ -46,6 +47,22 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
 
 
+def test_records_are_parsed_in_short_tasks_however_they_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(topics, "RECORDS_PER_TASK", 1000)
+    position = [F.lit(0).alias("partition"), F.col("id").alias("offset")]
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(0, 40_000, 1, 2 * cores).select(*position)
+    one_large = spark.range(0, 20_000, 1, 1).union(spark.range(20_000, 40_000, 1, 400)).select(*position)
+    for records in (even, one_large):
+        spread = topics.spread_narrow_scan(records)
+        tasks = spread.groupBy(F.spark_partition_id()).count()
+        total, longest = tasks.agg(F.sum("count"), F.max("count")).first()
+        assert total == 40_000 and longest < 1500
+    small = spark.range(0, 1000, 1, 2 * cores).select(*position)
+    assert topics.spread_narrow_scan(small) is small
+    assert topics.spread_narrow_scan(small.limit(0)).count() == 0
+
+
 def test_numbers_in_order_are_unique_at_a_million_rows(spark):
     rows = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("place"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
     numbered = number_in_order(rows, ["place"])
