@@ -28,7 +28,7 @@ from livegate.llm.common import saved, text_blocks
 
 BLOCK_BYTES = 1 << 18
 TABLE_WORDS = 200_000  # that a worker remembers
-ENCODED_WORDS = 4_000  # in one call, as each result is held until the call ends
+ENCODED_WORDS = 4_000  # in one call, as its result is held until the call ends
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
 # White space between words; other kinds may stay inside a "word", which the tokenizer then splits.
@@ -56,9 +56,16 @@ class WordCounts:
         new = list(set().union(*words) - self.known.keys())
         for at in range(0, len(new), ENCODED_WORDS):
             some = new[at : at + ENCODED_WORDS]
-            self.known.update(zip(some, map(len, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+            self.known.update(zip(some, self._encoded(some)))
         return [sum(map(self.known.__getitem__, own)) for own in words]
 
+    def _encoded(self, words: list[str]) -> list[int]:
+        """Tokens of each word, all encoded as one text, which costs far less than a text for each."""
+        begins = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
+        tokens = self.tokenizer.encode(" ".join(words), add_special_tokens=False).offsets
+        places = np.searchsorted(begins, np.array([begin for begin, _ in tokens], "int64"), "right") - 1
+        return np.bincount(places, minlength=len(words)).tolist()
+
 
 @lru_cache(maxsize=1)
 def _worker_counts(tokenizer_json: str) -> WordCounts:

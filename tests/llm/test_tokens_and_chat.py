@@ -66,6 +66,16 @@ def test_token_counts_equal_the_library(spark):
         assert wrong == []
 
 
+def test_words_are_counted_alike_alone_and_together():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        counts = token_counts.WordCounts(file.read())
+    # Made-up words: control strings, marks that combine, other white space, letters that change length.
+    words = ["", "it's", "'s", "<|endoftext|>", "a<|startoftext|>b", "\u0301", "e\u0301", "x\x85y\xa0", "\x1cz", "İstanbul", "漢字", "👩‍👩‍👧", "\x00", "9" * 50]
+    alone = [len(counts.tokenizer.encode(word, add_special_tokens=False).ids) for word in words]
+    assert counts._encoded(words) == alone
+    assert counts.of(words) == alone and counts.of([" ".join(words)] * 2) == [sum(alone)] * 2
+
+
 def test_chat_turns_come_back_whatever_they_hold(spark):
     # Made-up turns with control strings, escapes and empty parts.
     parts = ["<s>", "</s>", "&lt;", "&amp;lt;", "&", "<", "\n", "user", "hello", "&#10;", "</s", ">", "<s>user\nhi</s>"]
