@@ -14,6 +14,7 @@ from livegate.streaming.storage import new_work_dir
 
 # White space that separates words: space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
+ARROW_BATCH_BYTES = 1 << 20  # of rows that go to a Python process together
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -27,7 +28,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder."""
+    """The Parquet table ``name`` of a data folder.
+
+    Batches of rows for Python processes are limited by their size from then on: by number alone, a
+    batch of long texts takes a large part of an executor's memory, several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -44,7 +44,7 @@ ROUNDS = 4
 RESCALE = 16  # bytes of a word after which its likelihoods are scaled anew, so that they stay within doubles
 SMOOTHING = 0.5  # times that a piece counts as seen without being seen
 BLOCK_BYTES = 1 << 18
-GROUP_BYTES = 1 << 19  # of words that are cut into pieces together
+GROUP_BYTES = 1 << 16  # of words that are cut into pieces together; takes some 500 times as much memory
 KNOWN_WORDS = 200_000
 
 _ASCII_LETTERS = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])

@@ -2,7 +2,11 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from livegate.llm.common import table
 
 
 def test_documents_without_an_id_pass_all_stages(spark, scratch):
@@ -15,3 +19,14 @@ def test_documents_without_an_id_pass_all_stages(spark, scratch):
     got = corpus_pipeline.run(spark, scratch).collect()
     assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in got) == sorted((r[0] is None, r[0] or 0) for r in rows)
     assert all(r["exact"] for r in got)
+
+
+def test_long_texts_go_to_python_in_small_batches(spark, scratch):
+    spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text")).write.parquet(f"{scratch}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes], "n": [batch.num_rows]})
+
+    got = table(spark, scratch, "documents").mapInArrow(sizes, "size long, n long").collect()
+    assert sum(r["n"] for r in got) == 2000 and max(r["size"] for r in got) < 2_000_000

@@ -2,6 +2,7 @@
 
 import base64
 import math
+import tracemalloc
 from fractions import Fraction
 from pathlib import Path
 
@@ -83,6 +84,19 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, none, pieces).collect()} == {"und"}
 
 
+def test_learning_a_language_of_many_words_takes_little_memory():
+    letters = np.random.default_rng(0).choice(list("etaoinshrdlu"), (100_000, 9))
+    words = pa.array(sorted({"".join(row) for row in letters}))  # made up for the test
+    pieces = language.vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    tracemalloc.start()
+    try:
+        learned = language.learn(words, np.ones(len(words)), pieces, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert math.isclose(learned.sum(), 1) and peak < 80e6
+
+
 def test_languages_are_learned_from_whole_texts_beside_very_long_ones(spark):
     rows = [(i, ENGLISH, "en") for i in range(10)] + [(100 + i, GERMAN, "de") for i in range(10)]
     late = {"en": "whither thou goest", "de": "wohin du gehst"}  # at the end of long texts only
