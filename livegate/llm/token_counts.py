@@ -1,40 +1,72 @@
 """Token counts of whole documents, however long, under a tokenizer that drops white space.
 
-Documents up to ``chunk_chars`` are counted where they are, word by word: white space always
-ends a word for such a tokenizer, so each distinct word is encoded once per task.
-
-Longer documents are cut into overlapping chunks that any executor can encode.  Each chunk
-reports the token starts inside its overlaps, with the number of tokens before them.  Two
-neighbours are spliced at the first start that both report and that follows white space: the
-tokenizer begins afresh there, so both encodings agree from that place on.  Documents whose
-neighbours share no such place (a run of letters longer than the overlap) are encoded again
-with chunks and overlaps eight times as long, until everything is spliced.
+White space always ends a word for such a tokenizer, so the tokens of a text are those of its words,
+and each distinct word is encoded once per task.  Documents longer than ``chunk_chars`` are cut at
+white space into chunks that any executor can count, and the counts are added up.
 
 A null or empty text has no tokens.  Repeated rows each keep their count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from livegate.llm.common import saved, text_blocks
+from livegate.llm.bpe import byte_letters
+from livegate.llm.common import text_blocks
 
-BLOCK_BYTES = 1 << 18
-TABLE_WORDS = 200_000  # that a worker remembers
+BLOCK_BYTES = 1 << 19
+TABLE_CHARS = 1 << 22  # of words that a worker remembers
 ENCODED_WORDS = 4_000  # in one call, as its result is held until the call ends
+MERGED_CHARS = 500  # of a word; merging takes time by the square of its length
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
-# White space between words; other kinds may stay inside a "word", which the tokenizer then splits.
-BETWEEN_WORDS = str.maketrans("\t\n\r", "   ")
+WHITE_SPACE = regex.compile(r"\p{White_Space}")
+WORDS = regex.compile(r"\P{White_Space}+")
+NOT_WHITE_SPACE = "\x1c\x1d\x1e\x1f"  # though ``str.split`` takes them for it
+
 
-STARTS = "array<struct<at:bigint,before:bigint>>"
+def _words(text: str) -> list[str]:
+    return WORDS.findall(text) if any(c in text for c in NOT_WHITE_SPACE) else text.split()
+
+
+def word_merger(tokenizer_json: str) -> Callable[[str], np.ndarray] | None:
+    """A function that counts the tokens of normalized words, given as lines of one text.
+
+    It merges the bytes of all words in one call, without the places and texts of tokens that the
+    tokenizer itself returns.  None for a tokenizer other than byte pairs with a mark at the end of words.
+    """
+    from tiktoken import Encoding
+
+    spec = json.loads(tokenizer_json)
+    model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    suffix = model.get("end_of_word_suffix")
+    if not (spec["normalizer"] and suffix and [step["type"] for step in steps] == ["Split", "ByteLevel"]):
+        return None
+    # No word holds a space, so a space can stand for the mark.  Merges are made in the order of the
+    # ids they lead to, so ids serve as ranks.
+    letters, added = byte_letters(), {token["content"] for token in spec["added_tokens"]}
+    ranks = {
+        bytes(letters[c] for c in piece.removesuffix(suffix)) + b" " * piece.endswith(suffix): i
+        for piece, i in model["vocab"].items()
+        if piece not in added
+    }
+    merge = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+    pattern = steps[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+    pieces, line_end = regex.compile(f"\n|{pattern}").findall, ranks[b"\n "]
+
+    def count(lines: str) -> np.ndarray:
+        return np.diff(np.flatnonzero(merge(" ".join(pieces(lines)) + " ") == line_end), prepend=-1) - 1
+
+    return count
 
 
 class WordCounts:
@@ -46,19 +78,33 @@ class WordCounts:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merged = word_merger(tokenizer_json)
         self.known: dict[str, int] = {}
+        self.known_chars = 0
 
     def of(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
-        words = [text.translate(BETWEEN_WORDS).split(" ") for text in texts]
-        if len(self.known) > TABLE_WORDS:
-            self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        for at in range(0, len(new), ENCODED_WORDS):
-            some = new[at : at + ENCODED_WORDS]
-            self.known.update(zip(some, self._encoded(some)))
+        words = [_words(text) for text in texts]
+        if self.known_chars > TABLE_CHARS:
+            self.known, self.known_chars = {}, 0
+        new = [word for word in set().union(*words) if word not in self.known]
+        whole = [word for word in new if not self._can_be_merged(word)]
+        for some, count in ((whole, self._encoded), ([*set(new).difference(whole)], self._merged)):
+            for at in range(0, len(some), ENCODED_WORDS):
+                part = some[at : at + ENCODED_WORDS]
+                self.known.update(zip(part, count(part)))
+        self.known_chars += sum(map(len, new))
         return [sum(map(self.known.__getitem__, own)) for own in words]
 
+    def _can_be_merged(self, word: str) -> bool:
+        return self.merged is not None and len(word) <= MERGED_CHARS and not any(token in word for token in self.added)
+
+    def _merged(self, words: list[str]) -> list[int]:
+        """Tokens of each word, for words without white space and added tokens."""
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(words))
+        return self.merged(normal.replace(" ", "\n") + "\n").tolist()
+
     def _encoded(self, words: list[str]) -> list[int]:
         """Tokens of each word, all encoded as one text, which costs far less than a text for each."""
         begins = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
@@ -88,61 +134,23 @@ def _with_counts(docs: DataFrame, shared, text: str) -> DataFrame:
 
 
 def _cut(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """Chunks of ``chunk`` characters, each followed by the first ``overlap`` of the next."""
+    """Chunks of about ``chunk`` characters that end where white space is.
+
+    A chunk without white space in the ``overlap`` characters after its end goes on to the next end.
+    """
 
     def run(batches):
         for batch in batches:
             for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist()):
-                starts = range(0, max(1, len(text)), chunk)
-                for at in range(0, len(starts), 64):
-                    part = starts[at : at + 64]
-                    yield pa.RecordBatch.from_pydict({
-                        "text_key": [key] * len(part),
-                        "chunk": pa.array(range(at, at + len(part)), pa.int64()),
-                        "text": [text[s : s + chunk + overlap] for s in part],
-                        "last": [s + chunk >= len(text) for s in part],
-                    })
-
-    return texts.select("text_key", "text").mapInArrow(run, "text_key string, chunk bigint, text string, last boolean")
+                start = number = 0
+                for end in range(chunk, len(text) + chunk, chunk):
+                    found = WHITE_SPACE.search(text, end, end + overlap)
+                    if found or end >= len(text):
+                        cut = found.start() if found else len(text)
+                        yield pa.RecordBatch.from_pydict({"text_key": [key], "chunk": [number], "text": [text[start:cut]]})
+                        start, number = cut, number + 1
 
-
-def _encode_chunks(chunks: DataFrame, shared, chunk: int, overlap: int) -> DataFrame:
-    """Per chunk: its tokens, and the token starts after white space in either overlap."""
-
-    def run(batches):
-        tokenizer = _worker_counts(shared.value).tokenizer
-        for batch in text_blocks(batches, "text", BLOCK_BYTES):
-            out = {"text_key": [], "chunk": [], "last": [], "tokens": [], "head": [], "tail": []}
-            for row in batch.to_pylist():
-                text, first = row["text"], row["chunk"] * chunk
-                starts = np.array([a for a, _ in tokenizer.encode(text, add_special_tokens=False).offsets], "int64")
-                safe = [(p, i) for i, p in enumerate(starts.tolist()) if p and (p <= overlap or p > chunk) and text[p - 1].isspace()]
-                out["head"].append([{"at": first + p, "before": i} for p, i in safe if p < overlap and row["chunk"]])
-                out["tail"].append([{"at": first + p, "before": i} for p, i in safe if p > chunk and not row["last"]])
-                out["tokens"].append(len(starts))
-                for name in ("text_key", "chunk", "last"):
-                    out[name].append(row[name])
-            kind = pa.list_(pa.struct([("at", pa.int64()), ("before", pa.int64())]))
-            yield pa.RecordBatch.from_pydict(out | {"head": pa.array(out["head"], kind), "tail": pa.array(out["tail"], kind)})
-
-    return chunks.mapInArrow(
-        run, f"text_key string, chunk bigint, last boolean, tokens bigint, head {STARTS}, tail {STARTS}"
-    )
-
-
-def _splice(encoded: DataFrame) -> DataFrame:
-    """Tokens of each text, or null when two of its chunks share no stable start."""
-    order = Window.partitionBy("text_key").orderBy("chunk")
-    before = lambda starts: F.get(F.filter(starts, lambda s: s["at"] == F.col("splice")), F.lit(0))["before"]
-    found = (
-        encoded.withColumn("next_head", F.lead("head").over(order))
-        .withColumn("splice", F.array_min(F.array_intersect(F.col("tail.at"), F.col("next_head.at"))))
-        .withColumn("end", F.when(F.col("last"), F.col("tokens")).otherwise(before(F.col("tail"))))
-        .withColumn("begin_next", before(F.col("next_head")))
-    )
-    return found.groupBy("text_key").agg(
-        F.when(F.count("end") == F.count("*"), F.sum("end") - F.coalesce(F.sum("begin_next"), F.lit(0))).alias("n_tokens")
-    )
+    return texts.mapInArrow(run, "text_key string, chunk bigint, text string")
 
 
 def count_tokens(
@@ -154,26 +162,18 @@ def count_tokens(
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, without begin, end or padding tokens.
 
-    ``tokenizer`` is the path of a tokenizers file whose pre-tokenizer drops white space.
+    ``tokenizer`` is the path of a tokenizers file whose pre-tokenizer drops white space.  A chunk of a
+    long text can be ``overlap_chars`` longer than ``chunk_chars`` to end at white space.
     """
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     long = F.length(text) > chunk_chars
     short = _with_counts(docs.where(~F.coalesce(long, F.lit(False))), shared, text)
 
-    texts = docs.where(long).select(F.sha2(text, 256).alias("text_key"), F.col(text).alias("text"))
-    counted, chunk, overlap = None, chunk_chars, overlap_chars
-    while True:
-        chunks = _cut(texts, chunk, overlap).dropDuplicates(["text_key", "chunk"])
-        spliced = saved(_splice(_encode_chunks(chunks, shared, chunk, overlap)), "token-counts")
-        done = spliced.where("n_tokens IS NOT NULL")
-        counted = done if counted is None else counted.unionByName(done)
-        failed = spliced.where("n_tokens IS NULL").select("text_key")
-        if failed.isEmpty():
-            break
-        texts = texts.join(failed, "text_key", "left_semi")
-        chunk, overlap = chunk * 8, overlap * 8
+    key = F.sha2(text, 256)
+    texts = docs.where(long).select(key.alias("text_key"), F.col(text).alias("text"))
+    chunks = _cut(texts, chunk_chars, overlap_chars).dropDuplicates(["text_key", "chunk"])
+    counted = _with_counts(chunks, shared, "text").groupBy(F.col("text_key").alias("_text_key")).agg(F.sum("n_tokens").alias("n_tokens"))
     names = [c for c in docs.columns if c not in (text, "n_tokens")]
-    keyed = docs.where(long).select(*names, F.sha2(text, 256).alias("_text_key"))
-    spliced = keyed.join(counted.withColumnRenamed("text_key", "_text_key"), "_text_key")
-    return short.unionByName(spliced.select(*names, "n_tokens"))
+    keyed = docs.where(long).select(*names, key.alias("_text_key"))
+    return short.unionByName(keyed.join(counted, "_text_key").select(*names, "n_tokens"))

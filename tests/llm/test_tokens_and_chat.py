@@ -76,6 +76,19 @@ def test_words_are_counted_alike_alone_and_together():
     assert counts.of(words) == alone and counts.of([" ".join(words)] * 2) == [sum(alone)] * 2
 
 
+def test_ordinary_words_are_counted_without_the_places_of_their_tokens(monkeypatch):
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        counts = token_counts.WordCounts(file.read())
+    # Made-up text: accents apart from their letters, white space of every kind, scripts, control characters.
+    rng = random.Random(5)
+    parts = ["the", "Don't", "WE'LL", "e\u0301t\u00e9", "\u0301", "ΟΔΟΣ", "İz", "Straße", "漢字仮名", "Привет", "한국", "👩‍👧", "42", "½", "--", "'", "\x1c", "\x1fa", "\x00"]
+    spaces = ["", "", " ", "\t", "\r\n", "\x0b", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"]
+    texts = ["".join(rng.choice(parts) + rng.choice(spaces) for _ in range(40)) for _ in range(300)]
+    want = [len(counts.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    monkeypatch.setattr(counts, "_encoded", None)  # lists every token's place
+    assert counts.of(texts) == want
+
+
 def test_chat_turns_come_back_whatever_they_hold(spark):
     # Made-up turns with control strings, escapes and empty parts.
     parts = ["<s>", "</s>", "&lt;", "&amp;lt;", "&", "<", "\n", "user", "hello", "&#10;", "</s", ">", "<s>user\nhi</s>"]
