@@ -231,6 +231,18 @@ def test_gate_by_periods(spark, broadcast_limit):
     assert len(dropped) == 230 - len(want) and not {(r.customer_id, r.offset) for r in dropped} & want
 
 
+def test_events_are_rendered_before_customers_are_brought_together(spark):
+    payload = '{"timestamp":"2026-01-01T00:00:00Z","type":"a","customerId":%s}'
+    records = _records(spark, [payload % key for key in ('"a"', '"b"', "null", '"a"', '"c"')] + ['{"customerId":"a"}', None])
+    config = spark.createDataFrame([("a",), ("c",), ("d",), (None,)], "customer_id string")
+    normalized = E.normalize_events(records)
+    output = E.configured_output(normalized, config)
+    wanted = E.render_events(E.gate_by_config(normalized, config))
+    assert sorted(output.collect()) == sorted(wanted.collect()) and output.count() == 3
+    plan = output._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("LeftSemi") < plan.index("customerId, customer_id")  # the object that is written
+
+
 def test_numbers_read_as_text(spark):
     # Made-up payloads whose members are numbers written in several ways.
     want = {"7": "7", "1.50": "1.5", "2.0": "2.0", "-0.10": "-0.1", "1e3": "1000.0", "12345678.5": "1.23456785E7", "0.00012": "1.2E-4",

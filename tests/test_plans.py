@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from livegate.plans import config_jobs, event_jobs, stream_jobs, topic_jobs
+from livegate.plans.tables import Tables
 from livegate.sources import topics
 from livegate.sources.topics import number_in_order
 
@@ -63,6 +64,17 @@ def test_records_are_parsed_in_short_tasks_however_they_are_stored(spark, monkey
     assert topics.spread_narrow_scan(small.limit(0)).count() == 0
 
 
+def test_settings_are_parsed_in_short_tasks_however_they_are_stored(spark, scratch, monkeypatch):
+    monkeypatch.setattr(topics, "RECORDS_PER_TASK", 1000)
+    rows = spark.range(20_000).select("id", F.lit("a").alias("customer_id"), F.lit("{}").alias("settings_json"))
+    for name, n in (("large", 20_000), ("small", 500), ("empty", 0)):
+        rows.where(F.col("id") < n).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+        table = Tables(spark, scratch).config_table(name)
+        tasks = table.groupBy(F.spark_partition_id()).count()
+        total, longest = tasks.agg(F.sum("count"), F.max("count")).first()
+        assert (total or 0) == n and (longest or 0) < 1500
+
+
 def test_numbers_in_order_are_unique_at_a_million_rows(spark):
     rows = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("place"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
     numbered = number_in_order(rows, ["place"])
