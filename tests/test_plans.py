@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -48,6 +49,11 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
 
 
+def test_timestamp_text_is_taken_from_the_payload_once(spark, small_tables):
+    plan = event_jobs.normalize_events(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"try_variant_get\(_obj#\d+\.timestamp, \$, StringType", plan)) == 1
+
+
 def test_records_are_parsed_in_short_tasks_however_they_are_stored(spark, monkeypatch):
     monkeypatch.setattr(topics, "RECORDS_PER_TASK", 1000)
     position = [F.lit(0).alias("partition"), F.col("id").alias("offset")]
