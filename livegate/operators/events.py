forward_customer_events: render each event once

Symptom: Every event of a configured customer was rendered twice on its way into a delivery batch.
Evidence: Ordering runs the plan below it twice, once to find the ranges and once to move the rows, and rendering stood between the kept events and that step.
Fix: Events are rendered before they are kept. Kept are the output text and, of bad events only, the payload.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1889 -> 1134 s, shuffle 3.13 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 5.27 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8004 -> 4016 s, shuffle 19.48 -> 19.02 GB, spill 4.04 -> 3.87 GB, read 36.91 -> 28.03 GB, longest task 116 -> 90 s, peak JVM execution memory of a task 537 -> 605 MB; with hot keys, at 1 GB of input CPU 1582 -> 1175 s, shuffle 3.13 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 5.27 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -298,19 +298,22 @@ def extract_user_activity(records: DataFrame, nested_user: bool = False) -> Data
     return one_per_position(out)
 
 
-def render_events(normalized: DataFrame, style: str = "json", extra: list[str] | None = None) -> DataFrame:
+def render_events(
+    normalized: DataFrame, style: str = "json", extra: list[str | Column] | None = None, only_good: bool = True
+) -> DataFrame:
     """``partition, offset, customer_id, value`` and ``extra``: the output text of good normalized events.
 
     ``style="json"`` gives one valid JSON object per event; ``style="legacy"`` the
     original seven-line layout.  Events with an error or without a customer are
-    left out.
+    left out; with ``only_good=False`` they stay, and the text of a bad one has NULL members.
     """
     render = {"json": event_json, "legacy": event_legacy_text}[style]
-    good = normalized.where(F.col("error").isNull() & F.col("customer_id").isNotNull())
+    if only_good:
+        normalized = normalized.where(F.col("error").isNull() & F.col("customer_id").isNotNull())
     value = render(
         F.col("customer_id"), F.col("timestamp_text"), F.col("log_type"), F.col("log_context"), F.col("user_id")
     )
-    return good.select("partition", "offset", "customer_id", value.alias("value"), *(extra or []))
+    return normalized.select("partition", "offset", "customer_id", value.alias("value"), *(extra or []))
 
 
 def configured_output(normalized: DataFrame, config: DataFrame) -> DataFrame:

@@ -134,13 +134,17 @@ def publish_delivery_batches(t: Tables, folder: str, batch_size: int = 100) -> N
 
     The tables ``batches`` and ``bad`` of ``folder`` replace those of the run before.
     """
-    events = configured_events(t, t.start_configuration).persist()
+    events = configured_events(t, t.start_configuration)
+    # Putting events in order reads them twice, first to find the ranges, so what is kept is their output
+    # text.  The payload is needed of bad events only.
+    payload = F.when(F.col("error").isNotNull(), F.col("value_text")).alias("value_text")
+    rendered = E.render_events(events, extra=["arrival_ts", "error", payload], only_good=False).persist()
     try:
-        rendered = E.render_events(events, extra=["arrival_ts"])
-        bad = events.where("error IS NOT NULL").select("partition", "offset", "customer_id", "error", "value_text")
-        publish_tables(t.spark, folder, {"batches": E.delivery_batches(rendered, batch_size), "bad": bad})
+        good = rendered.where("error IS NULL").drop("error", "value_text")
+        bad = rendered.where("error IS NOT NULL").select("partition", "offset", "customer_id", "error", "value_text")
+        publish_tables(t.spark, folder, {"batches": E.delivery_batches(good, batch_size), "bad": bad})
     finally:
-        events.unpersist()
+        rendered.unpersist()
 
 
 def forward_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
