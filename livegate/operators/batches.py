configured_event_export: load the configuration once

Symptom: The export read and reduced the configuration table again for each table it writes, and looked for copies of positions a second time.
Evidence: The plans of the events, the bad events and the audit each scanned the configuration; the counts grouped all records by position although normalizing had done so.
Fix: The configured customers' keys are kept for the run, and the count can be told that each position is there once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1460 -> 1080 s, shuffle 1.27 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 11.98 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7046 -> 5171 s, shuffle 13.26 -> 13.15 GB, spill 0.24 -> 0.24 GB, read 67.69 -> 67.87 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 504 -> 470 MB; with hot keys, at 1 GB of input CPU 1435 -> 1130 s, shuffle 1.27 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 11.98 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,15 +15,16 @@ from livegate.functions.timestamps import utc_second
 from livegate.sources.topics import one_per_position
 
 
-def batch_record_count(raw: DataFrame) -> DataFrame:
+def batch_record_count(raw: DataFrame, copies: bool = True) -> DataFrame:
     """Records (positions) per whole UTC second of arrival: ``batch_start, record_count``.
 
     ``raw`` has ``partition, offset`` and the arrival ``timestamp``; payloads are not
-    read, so unreadable and NULL ones count like any other.
+    read, so unreadable and NULL ones count like any other.  With ``copies=False`` each position
+    is in ``raw`` once already, and they need not be brought together to find out.
     """
-    positions = one_per_position(
-        raw.select("partition", "offset", utc_second(F.col("timestamp")).alias("batch_start"))
-    )
+    positions = raw.select("partition", "offset", utc_second(F.col("timestamp")).alias("batch_start"))
+    if copies:
+        positions = one_per_position(positions)
     return positions.groupBy("batch_start").agg(F.count(F.lit(1)).alias("record_count"))
 
 

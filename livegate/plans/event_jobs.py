@@ -103,7 +103,7 @@ def export_configured_events(t: Tables, folder: str, on_error: str = FAIL) -> No
     (all records by second) and ``audit`` (groups by second and customer) of ``folder`` replace those
     of the run before.
     """
-    config = t.start_configuration
+    config = t.start_configuration.select("customer_id").persist()  # three of the tables ask who is configured
     normalized = E.normalize_events(t.records(), extra=["value_text", "arrival_ts"]).persist()
     try:
         bad = E.gate_by_config(normalized.where("error IS NOT NULL"), config).select("partition", "offset", "customer_id", "error", "value_text")
@@ -112,7 +112,7 @@ def export_configured_events(t: Tables, folder: str, on_error: str = FAIL) -> No
         tables = {
             "events": E.configured_output(normalized, config),
             "bad": bad,
-            "counts": B.batch_record_count(normalized.withColumnRenamed("arrival_ts", "timestamp")),
+            "counts": B.batch_record_count(normalized.withColumnRenamed("arrival_ts", "timestamp"), copies=False),
             "audit": B.customer_batch_audit(
                 normalized.select("customer_id", utc_second(F.col("arrival_ts")).alias("batch_start")), config, ["batch_start"]
             ),
@@ -120,6 +120,7 @@ def export_configured_events(t: Tables, folder: str, on_error: str = FAIL) -> No
         publish_tables(t.spark, folder, tables)
     finally:
         normalized.unpersist()
+        config.unpersist()
 
 
 def configured_event_export(spark: SparkSession, data_dir: str) -> DataFrame:

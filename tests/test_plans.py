@@ -15,6 +15,7 @@ from livegate.plans import config_jobs, event_jobs, stream_jobs, topic_jobs
 from livegate.plans.tables import Tables
 from livegate.sources import topics
 from livegate.sources.topics import number_in_order
+from livegate.streaming.storage import published_table
 
 
 def _plan(df) -> str:
@@ -54,6 +55,27 @@ def test_timestamp_text_is_taken_from_the_payload_once(spark, small_tables):
     assert len(re.findall(r"try_variant_get\(_obj#\d+\.timestamp, \$, StringType", plan)) == 1
 
 
+def test_export_reads_its_tables_once(spark, small_tables, scratch, monkeypatch):
+    plans, publish = {}, event_jobs.publish_tables
+
+    def watched(session, folder, tables):
+        plans.update({name: df._jdf.queryExecution().optimizedPlan().toString() for name, df in tables.items()})
+        publish(session, folder, tables)
+
+    monkeypatch.setattr(event_jobs, "publish_tables", watched)
+    event_jobs.export_configured_events(Tables(spark, small_tables), scratch, on_error="quarantine")
+    for name, plan in plans.items():
+        assert "InMemoryRelation" in plan and "Relation [" not in plan.replace("InMemoryRelation [", ""), name
+    assert plans["counts"].count("Aggregate [") == 1  # positions are known to be there once
+
+    read = lambda name: published_table(spark, scratch, name)
+    assert sorted(r.offset for r in read("events").collect()) == [0, 1, 2, 4, 5, 6, 8, 9, 10, 18]
+    assert [(r.offset, r.customer_id, r.error) for r in read("bad").collect()] == [(16, "a", "bad_timestamp")]
+    assert [r.record_count for r in read("counts").orderBy("batch_start").collect()] == [3, 2, 3, 2, 3, 2, 3, 1]
+    audit = read("audit").groupBy("customer_id", "configured").agg(F.sum("size").alias("n")).collect()
+    assert {(r.customer_id, r.configured, r.n) for r in audit} == {("a", True, 8), ("b", True, 3), ("z", False, 4), (None, False, 4)}
+
+
 def test_records_are_parsed_in_short_tasks_however_they_are_stored(spark, monkeypatch):
     monkeypatch.setattr(topics, "RECORDS_PER_TASK", 1000)
     position = [F.lit(0).alias("partition"), F.col("id").alias("offset")]
